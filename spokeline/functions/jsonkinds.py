@@ -43,7 +43,7 @@ def is_integer(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The variant value of a top-level field (SQL null when absent)."""
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def string_field(v: Column, name: str) -> Column:
