@@ -166,3 +166,15 @@ SELECT a.area, a.batch_date, a.attempts, coalesce(k.pages_ok, 0) AS pages_ok,
        CASE WHEN coalesce(k.k IS NOT NULL AND u.pages_upto = k.k, false) THEN CAST(u.recs AS BIGINT) END AS records
 FROM a LEFT JOIN k USING (area, batch_date) LEFT JOIN u USING (area, batch_date)
 """
+
+
+def feed_windows(ledger: DataFrame, areas: list[str]) -> DataFrame:
+    """Every unfetched ledger day for every area: ``area, batch_date, occurred_after, occurred_before``.
+
+    ``areas`` is the configured list of feed areas; the ledger has one row per day.
+    """
+    days = ledger.where(~F.col("fetched")).select(
+        "batch_date", F.col("window_start").alias("occurred_after"),
+        F.col("window_end").alias("occurred_before"))
+    area = F.explode(F.array(*[F.lit(a) for a in areas])) if areas else F.lit(None).cast("string")
+    return days.select(area.alias("area"), "*").where(F.col("area").isNotNull())

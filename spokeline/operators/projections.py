@@ -98,3 +98,25 @@ OCCURRED_BETWEEN_SQL = """
 SELECT id, occurred_at, updated_at, batch_date FROM incident_versions
 WHERE occurred_at >= 1741564800 AND occurred_at < 1742169600
 """
+
+
+def epoch_texts(df: DataFrame, cols: tuple[str, ...] = ("occurred_at", "updated_at")) -> DataFrame:
+    """Every distinct non-null epoch value of ``cols`` with its UTC text."""
+    values = None
+    for c in cols:
+        part = df.select(F.col(c).alias("epoch"))
+        values = part if values is None else values.unionByName(part)
+    distinct = values.where(F.col("epoch").isNotNull()).distinct()
+    return distinct.select("epoch", format_epoch("epoch").alias("text"))
+
+
+def run_format_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC text of every distinct incident time."""
+    return epoch_texts(read_table(spark, tables_dir, "incident_versions"))
+
+
+FORMAT_EPOCH_SQL = """
+SELECT epoch, strftime(make_timestamp(epoch * 1000000), '%Y-%m-%d %H:%M:%S') AS text
+FROM (SELECT occurred_at AS epoch FROM incident_versions UNION SELECT updated_at FROM incident_versions)
+WHERE epoch IS NOT NULL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spokeline.functions.timefmt import date_from_parts, parse_epoch
 from spokeline.operators.ledger import eligible_days
-from spokeline.operators.lines import read_records
+from spokeline.operators.lines import JSON_SCAN_SQL, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.reports import layer_report
 from spokeline.operators.versions import latest_records
@@ -117,3 +117,16 @@ def refine_pending(spark: SparkSession, lake: LY.Lake, ledger: LedgerLog, lines:
     if on_write:
         on_write("ledger")
     return days
+
+
+# Reference SQL (DuckDB): the final layer of every landed but unloaded day's non-blank lines.
+REFINE_PENDING_SQL = f"""
+WITH scan AS ({JSON_SCAN_SQL})
+SELECT id, type, title, description, location_description, image_url,
+       strftime(make_timestamp(occurred_at * 1000000), '%Y-%m-%d %H:%M:%S') AS occurred_at,
+       strftime(make_timestamp(updated_at * 1000000), '%Y-%m-%d %H:%M:%S') AS updated_at,
+       strftime(batch_date, '%Y') AS year, strftime(batch_date, '%m') AS month,
+       strftime(batch_date, '%d') AS day
+FROM scan
+WHERE batch_date IN (SELECT batch_date FROM ledger_entries WHERE fetched AND landed AND NOT loaded)
+"""

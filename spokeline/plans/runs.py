@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from spokeline.operators.feed import feed_windows
 from spokeline.operators.ledger import import_documents, mark_stages
 from spokeline.operators.lines import bad_lines, quarantine_counts
 from spokeline.operators.reports import daily_report
@@ -22,6 +23,7 @@ from spokeline.plans.refine import raw_layer, read_final_days, refine_pending
 from spokeline.schema import LATEST_COLUMNS, LEDGER_COLUMNS, RECORD_FIELDS, REPORT_COLUMNS
 from spokeline.session import read_table
 from spokeline.sources import layers as LY
+from spokeline.sources.feed_source import scan_feed
 from spokeline.sources.landing import encode_record, land_lines, read_landed
 from spokeline.sources.ledger_store import LedgerLog
 
@@ -143,3 +145,11 @@ def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = spark.createDataFrame([], "batch_date date, file_path string, line_no bigint, line string")
     return drain_backlog(spark, lake, log, read_table(spark, tables_dir, "feed_responses"),
                          staged).select(*LEDGER_COLUMNS)
+
+
+def run_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page through the feed for every pending day and area, answered from the recorded responses."""
+    ledger = read_table(spark, tables_dir, "ledger_entries")
+    recorded = f"{tables_dir.rstrip('/')}/feed_responses.parquet"
+    areas = sorted(r["area"] for r in spark.read.parquet(recorded).select("area").distinct().collect())
+    return scan_feed(spark, feed_windows(ledger, areas), replay=recorded)
