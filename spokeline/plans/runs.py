@@ -129,7 +129,7 @@ def run_ingest_pending(spark: SparkSession, tables_dir: str, run_date: dt.date =
 
 def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The daily chain over the replayed feed and staged lines; returns the ledger after it."""
-    lake = LY.fresh_lake(spark, "nightly")
+    lake = LY.fresh_lake(spark, "nightly", zones=True)
     log = open_ledger(spark, lake, tables_dir)
     return nightly_run(spark, lake, log, read_table(spark, tables_dir, "feed_responses"),
                        read_table(spark, tables_dir, "landed_lines"), run_date).select(*LEDGER_COLUMNS)
@@ -140,7 +140,7 @@ def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Days fetched earlier but never staged land with zero rows.
     """
-    lake = LY.fresh_lake(spark, "drain")
+    lake = LY.fresh_lake(spark, "drain", zones=True)
     log = open_ledger(spark, lake, tables_dir)
     staged = spark.createDataFrame([], "batch_date date, file_path string, line_no bigint, line string")
     return drain_backlog(spark, lake, log, read_table(spark, tables_dir, "feed_responses"),

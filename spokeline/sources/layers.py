@@ -215,8 +215,9 @@ def replace_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> s
 
 def write_report(spark: SparkSession, lake: Lake, report: DataFrame) -> str:
     """Store daily report rows, replacing the reported days."""
-    return write_days(spark, lake.report_table, lake.report_path,
-                      report.select("type", "count", *PARTITION_COLUMNS), replace=True)
+    # Report rows are few per day: gather each day's rows into one task, one file per day.
+    rows = report.select("type", "count", *PARTITION_COLUMNS).repartition(*PARTITION_COLUMNS)
+    return write_days(spark, lake.report_table, lake.report_path, rows, replace=True)
 
 
 def create_zones(spark: SparkSession, lake: Lake) -> None:
@@ -229,9 +230,10 @@ def create_zones(spark: SparkSession, lake: Lake) -> None:
     empty_lines.write.mode("append").partitionBy("batch_date").parquet(lake.raw_zone_path)
 
 
-def fresh_lake(spark: SparkSession, name: str) -> Lake:
-    """A new lake with its namespaces and zones created."""
+def fresh_lake(spark: SparkSession, name: str, zones: bool = False) -> Lake:
+    """A new lake with its namespaces (and, when asked, its empty landing and raw zones) created."""
     lake = Lake(fresh_dir(spark, name), fresh_prefix(name))
     create_namespaces(spark, lake)
-    create_zones(spark, lake)
+    if zones:
+        create_zones(spark, lake)
     return lake
