@@ -94,8 +94,14 @@ class ReplayTransport:
         table = ds.dataset(path, format="parquet").to_table(
             columns=["page", "status", "body", "received_at", "response_id"],
             filter=(ds.field("area") == window.area) & (ds.field("batch_date") == day))
+        rows = table.to_pylist()
+        for row in rows:
+            # Parquet timestamps without a zone are UTC instants.
+            ts = row["received_at"]
+            if ts is not None and ts.tzinfo is None:
+                row["received_at"] = ts.replace(tzinfo=dt.timezone.utc)
         answers: dict[int, list] = {}
-        for row in sorted(table.to_pylist(), key=lambda r: (r["received_at"], r["response_id"])):
+        for row in sorted(rows, key=lambda r: (r["received_at"], r["response_id"])):
             answers.setdefault(row["page"], []).append(row)
         self.answers = answers
 
