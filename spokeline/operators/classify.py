@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokeline.functions.text import normalize_type
-from spokeline.session import read_table
+from spokeline.session import read_table, spread
 
 # Tokens are runs of letters or digits (any script), lower-cased.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
@@ -43,7 +43,7 @@ def train(df: DataFrame) -> tuple[list[dict], DataFrame]:
     seen with the label). ``token_log_probs`` is a DataFrame of
     ``token, label, log_prob``.
     """
-    texts = labelled_texts(df)
+    texts = labelled_texts(spread(df))
     spelled = (df.where(normalize_type("type").isNotNull())
                .groupBy(normalize_type("type").alias("label"), F.col("type").alias("spelling"))
                .agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokeline.session import read_table
+from spokeline.session import read_table, spread
 
 ENVELOPE_SCHEMA = "struct<incidents: array<string>>"
 
@@ -31,7 +31,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
                .when(status != 200, "http_error")
                .when(records.isNull(), "bad_body")
                .otherwise("ok"))
-    return responses.select("*", outcome.alias("outcome"),
+    return spread(responses).select("*", outcome.alias("outcome"),
                             F.when(status == 200, F.size(records)).alias("n_records"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokeline.functions import jsonkinds as J
-from spokeline.session import read_table
+from spokeline.session import read_table, spread
 
 # A line of nothing but (Unicode) white space carries no record.
 BLANK_LINE = r"(?U)^\s*$"
@@ -48,7 +48,7 @@ def read_records(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     (``media`` as a struct). ``keep`` defaults to every other input column.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parsed = lines.where(~is_blank(line_col)).select(*keep, J.parse(line_col).alias("_v"))
+    parsed = spread(lines.where(~is_blank(line_col))).select(*keep, J.parse(line_col).alias("_v"))
     v = F.col("_v")
     return parsed.select(*keep, (~J.is_object(v)).alias("corrupt"), *record_columns(v))
 
@@ -75,7 +75,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     non-null value that is not a JSON integer).
     """
     v = J.parse("line")
-    parsed = lines.select("file_path", "line_no", "batch_date", "line", v.alias("_v"))
+    parsed = spread(lines).select("file_path", "line_no", "batch_date", "line", v.alias("_v"))
     pv = F.col("_v")
     reason = (F.when(is_blank("line"), "blank")
               .when(~J.is_object(pv), "malformed")
@@ -92,7 +92,7 @@ def quarantine_counts(bad: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per batch day, the top-level fields of complete JSON objects and their JSON kinds."""
-    parsed = lines.select("batch_date", J.parse("line").alias("_v")).where(J.is_object(F.col("_v")))
+    parsed = spread(lines).select("batch_date", J.parse("line").alias("_v")).where(J.is_object(F.col("_v")))
     fields = parsed.select("batch_date", F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "value"))
     return (fields.groupBy("batch_date", "field", J.kind(F.col("value")).alias("kind"))
             .agg(F.count(F.lit(1)).alias("lines")))

@@ -53,3 +53,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, when the scan yields too few splits.
+
+    A Parquet file with one large row group is read by one task; JSON parsing
+    of such input would then run on one core. On a real dataset of many
+    files the scan already has enough splits and this returns ``df``
+    unchanged, so no shuffle is added. Streaming frames are returned as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spokeline.schema import LANDED_LINE_SCHEMA
+from spokeline.session import spread
 
 
 def encode_record(df: DataFrame, fields: list[str]) -> DataFrame:
     """Each row as one JSON object text ``json`` holding ``fields``, null fields written as null."""
-    return df.select("*", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
+    return spread(df).select("*", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
