@@ -6,6 +6,12 @@ layers are derived from the raw layer's Parquet, not from the JSON again.
 Every write replaces whole day partitions and the ledger's ``loaded`` flag
 is set last, after the report and the latest table exist, so a job stopped
 after any write can simply be run again.
+
+The latest table is maintained incrementally when a run only adds days:
+latest(history + new) == latest(latest(history) + new), so the run reads the
+current latest table and the new days, not all history. When any refined
+day already had a partition (a reload, or a rerun after a stop), the table
+is rebuilt from the whole final layer instead.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from spokeline.operators.ledger import eligible_days
 from spokeline.operators.lines import JSON_SCAN_SQL, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.reports import layer_report
-from spokeline.operators.versions import latest_records
+from spokeline.operators.versions import latest_records, merge_latest
 from spokeline.schema import FINAL_COLUMNS, INITIAL_COLUMNS, RAW_COLUMNS
 from spokeline.sources import layers as LY
 from spokeline.sources.ledger_store import LedgerLog
@@ -52,13 +58,29 @@ def raw_layer(lines: DataFrame) -> DataFrame:
     return stamp_partitions(rows).select(*RAW_COLUMNS)
 
 
-def latest_from_final(final: DataFrame) -> DataFrame:
-    """The latest table over final-layer history (text times parsed back to epoch seconds)."""
-    rows = final.select(
+def final_as_versions(final: DataFrame) -> DataFrame:
+    """Final-layer rows in latest-table columns (text times parsed back to epoch seconds)."""
+    return final.select(
         "id", "type", "title", "description", "location_description", "image_url",
         parse_epoch("occurred_at").alias("occurred_at"), parse_epoch("updated_at").alias("updated_at"),
         date_from_parts().alias("batch_date"))
-    return latest_records(rows)
+
+
+def latest_from_final(final: DataFrame) -> DataFrame:
+    """The latest table over final-layer history."""
+    return latest_records(final_as_versions(final))
+
+
+def table_days(spark: SparkSession, name: str) -> set[dt.date]:
+    """Batch days that have a partition in a day-partitioned table (empty when it does not exist)."""
+    if not spark.catalog.tableExists(name):
+        return set()
+    parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    days = set()
+    for row in parts:
+        kv = dict(p.split("=", 1) for p in row[0].split("/"))
+        days.add(dt.date(int(kv["year"]), int(kv["month"]), int(kv["day"])))
+    return days
 
 
 def read_final_days(spark: SparkSession, lake: LY.Lake, days: Sequence[dt.date]) -> DataFrame:
@@ -75,6 +97,9 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     """
     hook = on_write or (lambda name: None)
     LY.create_namespaces(spark, lake)
+    # New days can be merged into the latest table; replacing a day needs a rebuild.
+    merge = spark.catalog.tableExists(lake.latest_table) and not (
+        set(days) & table_days(spark, lake.table("final")))
     todo = lines.where(day_filter(days))
 
     LY.write_layer(spark, lake, "raw", raw_layer(todo))
@@ -98,8 +123,12 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     LY.write_report(spark, lake, layer_report(read_final_days(spark, lake, days)))
     hook("report")
 
-    LY.replace_table(spark, lake.latest_table, lake.latest_path,
-                     latest_from_final(spark.table(lake.table("final"))))
+    if merge:
+        latest = merge_latest(spark.table(lake.latest_table),
+                              final_as_versions(read_final_days(spark, lake, days)))
+    else:
+        latest = latest_from_final(spark.table(lake.table("final")))
+    LY.replace_table(spark, lake.latest_table, lake.latest_path, latest)
     hook("latest")
 
 
