@@ -49,17 +49,26 @@ def unnest_envelope(responses: DataFrame) -> DataFrame:
                        F.posexplode(envelope_records("body")).alias("position", "record"))
 
 
-def counted_pages(responses: DataFrame) -> DataFrame:
+def response_status(responses: DataFrame) -> DataFrame:
+    """One narrow row per response (no body): ids, page, arrival, status, outcome and record count.
+
+    Bodies are parsed once here; completeness is judged on this table alone.
+    """
+    return classify_responses(responses).select(
+        "response_id", "area", "batch_date", "page", "received_at", "status", "outcome", "n_records")
+
+
+def counted_pages(status: DataFrame) -> DataFrame:
     """Per area, day and page, the earliest good response: its id and record count."""
-    good = classify_responses(responses).where(F.col("outcome") == "ok")
+    good = status.where(F.col("outcome") == "ok")
     first = F.min_by(F.struct("response_id", "n_records"), F.struct("received_at", "response_id"))
     return (good.groupBy("area", "batch_date", "page").agg(first.alias("c"))
             .select("area", "batch_date", "page", "c.response_id", "c.n_records"))
 
 
-def area_completeness(responses: DataFrame) -> DataFrame:
+def area_completeness(status: DataFrame) -> DataFrame:
     """Per area and day: attempts, good pages, completeness, last page ``k`` and record total."""
-    pages = counted_pages(responses)
+    pages = counted_pages(status)
     k = pages.groupBy("area", "batch_date").agg(
         F.count(F.lit(1)).alias("pages_ok"),
         F.min(F.when(F.col("n_records") == 0, F.col("page"))).alias("k"))
@@ -67,7 +76,7 @@ def area_completeness(responses: DataFrame) -> DataFrame:
             .where(F.col("page").between(F.lit(1), F.col("k")))
             .groupBy("area", "batch_date")
             .agg(F.count(F.lit(1)).alias("pages_upto"), F.sum("n_records").alias("records_upto")))
-    attempts = responses.groupBy("area", "batch_date").agg(F.count(F.lit(1)).alias("attempts"))
+    attempts = status.groupBy("area", "batch_date").agg(F.count(F.lit(1)).alias("attempts"))
     joined = (attempts.join(k, ["area", "batch_date"], "left")
               .join(upto, ["area", "batch_date"], "left"))
     complete = F.coalesce(F.col("k").isNotNull() & (F.col("pages_upto") == F.col("k")), F.lit(False))
@@ -80,28 +89,33 @@ def area_completeness(responses: DataFrame) -> DataFrame:
 
 def fetch_completeness(responses: DataFrame) -> DataFrame:
     """Per area and batch day: were all pages fetched, and how many records they held."""
-    return area_completeness(responses).select(
+    return area_completeness(response_status(responses)).select(
         "area", "batch_date", "attempts", "pages_ok", "complete", "records")
 
 
-def day_completeness(responses: DataFrame) -> DataFrame:
+def day_completeness(status: DataFrame) -> DataFrame:
     """Per batch day with responses: complete when every area of that day is complete."""
-    return (area_completeness(responses).groupBy("batch_date")
+    return (area_completeness(status).groupBy("batch_date")
             .agg(F.bool_and("complete").alias("complete"),
                  F.count(F.when(~F.col("complete"), True)).alias("incomplete_areas")))
 
 
-def complete_day_records(responses: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def complete_day_records(responses: DataFrame, status: DataFrame | None = None,
+                         days: DataFrame | None = None) -> DataFrame:
     """Records of the counted pages ``1..k`` of complete batch days (optionally only ``days``).
 
-    Returns ``batch_date, area, page, position, line``, one row per record.
+    ``status`` is :func:`response_status` of ``responses`` when already
+    computed. Returns ``batch_date, area, page, position, line``, one row per record.
     """
     if days is not None:
-        responses = responses.join(F.broadcast(days.select("batch_date")), "batch_date", "left_semi")
-    areas = area_completeness(responses)
-    done = (day_completeness(responses).where("complete").select("batch_date"))
-    last = areas.join(F.broadcast(done), "batch_date", "left_semi").select("area", "batch_date", "k")
-    keep = (counted_pages(responses).join(last, ["area", "batch_date"])
+        only = F.broadcast(days.select("batch_date"))
+        responses = responses.join(only, "batch_date", "left_semi")
+        status = status.join(only, "batch_date", "left_semi") if status is not None else None
+    status = status if status is not None else response_status(responses)
+    done = day_completeness(status).where("complete").select("batch_date")
+    last = area_completeness(status).join(F.broadcast(done), "batch_date", "left_semi").select(
+        "area", "batch_date", "k")
+    keep = (counted_pages(status).join(last, ["area", "batch_date"])
             .where(F.col("page") <= F.col("k")).select("response_id"))
     bodies = responses.join(keep, "response_id", "left_semi")
     return bodies.select("batch_date", "area", "page",

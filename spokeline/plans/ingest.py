@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from spokeline.operators.feed import complete_day_records, day_completeness
+from spokeline.operators.feed import complete_day_records, day_completeness, response_status
 from spokeline.operators.ledger import eligible_days, utc_day_entries
 from spokeline.plans.refine import collect_days, day_filter
 from spokeline.sources.landing import land_lines
@@ -39,7 +39,9 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
         register_run_day(spark, ledger, run_date)
     todo = collect_days(eligible_days(ledger.read(), "fetch"))
     asked = responses.where(day_filter(todo))
-    status = day_completeness(asked)
+    # One narrow row per response, parsed once and kept for the two uses below.
+    status_rows = cut_lineage(response_status(asked))
+    status = day_completeness(status_rows)
     todo_df = spark.createDataFrame([(d,) for d in todo], "batch_date date")
     judged = todo_df.join(F.broadcast(status), "batch_date", "left")
     failed = judged.where(~F.coalesce(F.col("complete"), F.lit(False))).select(
@@ -49,9 +51,36 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
          .alias("reason"))
     landed_days = collect_days(judged.where(F.col("complete")))
     days_df = spark.createDataFrame([(d,) for d in landed_days], "batch_date date")
-    records = cut_lineage(complete_day_records(asked, days_df))
+    records = cut_lineage(complete_day_records(asked, status_rows, days_df))
     if landed_days:
         land_lines(records, landing)
         ledger.mark(days_df, "fetch")
         ledger.mark(days_df, "land")
     return records, failed, landed_days
+
+
+# Reference SQL (DuckDB): records of every unfetched day (the run day 2025-03-30 included when
+# absent) whose areas all completed, from the earliest good response of pages 1..k.
+INGEST_PENDING_SQL = """
+WITH todo AS (SELECT batch_date FROM ledger_entries WHERE NOT fetched
+              UNION SELECT DATE '2025-03-30' WHERE DATE '2025-03-30' NOT IN (SELECT batch_date FROM ledger_entries)),
+r AS (SELECT * FROM feed_responses WHERE batch_date IN (SELECT batch_date FROM todo)),
+g AS (SELECT *, json_array_length(body, '$.incidents') AS n FROM r
+      WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                                  AND json_type(body, '$.incidents') = 'ARRAY' ELSE false END),
+p AS (SELECT area, batch_date, page, arg_min(response_id, (received_at, response_id)) AS rid,
+             arg_min(n, (received_at, response_id)) AS n FROM g GROUP BY ALL),
+k AS (SELECT area, batch_date, min(page) FILTER (WHERE n = 0) AS k FROM p GROUP BY ALL),
+u AS (SELECT p.area, p.batch_date, count(*) AS pages FROM p JOIN k USING (area, batch_date)
+      WHERE p.page BETWEEN 1 AND k.k GROUP BY ALL),
+areas AS (SELECT DISTINCT area, batch_date FROM r),
+ac AS (SELECT a.area, a.batch_date, coalesce(k.k IS NOT NULL AND u.pages = k.k, false) AS complete, k.k
+       FROM areas a LEFT JOIN k USING (area, batch_date) LEFT JOIN u USING (area, batch_date)),
+days AS (SELECT batch_date FROM ac GROUP BY batch_date HAVING bool_and(complete)),
+keep AS (SELECT p.rid FROM p JOIN ac USING (area, batch_date)
+         WHERE p.batch_date IN (SELECT batch_date FROM days) AND p.page <= ac.k)
+SELECT r.batch_date, r.area, r.page, CAST(i AS INTEGER) AS position,
+       CAST(json_extract(r.body, '$.incidents[' || i || ']') AS VARCHAR) AS line
+FROM r JOIN keep ON r.response_id = keep.rid,
+     range(CAST(json_array_length(r.body, '$.incidents') AS BIGINT)) AS t(i)
+"""

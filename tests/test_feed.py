@@ -59,13 +59,13 @@ def test_a_failed_page_lands_nothing(spark):
             (3, "b", DAY, 1, 200, '{"incidents": []}')]
     resp = _responses(spark, rows)
     assert FD.complete_day_records(resp).count() == 0
-    day = FD.day_completeness(resp).collect()[0]
+    day = FD.day_completeness(FD.response_status(resp)).collect()[0]
     assert (day.complete, day.incomplete_areas) == (False, 1)
 
 
 def test_empty_day_is_complete_with_no_rows(spark):
     resp = _responses(spark, [(1, "a", DAY, 1, 200, '{"incidents": []}')])
-    assert FD.day_completeness(resp).collect()[0].complete
+    assert FD.day_completeness(FD.response_status(resp)).collect()[0].complete
     assert FD.complete_day_records(resp).count() == 0
 
 

@@ -11,6 +11,7 @@ from spokeline.operators import projections as PJ
 from spokeline.operators import quality as QA
 from spokeline.operators import reports as RP
 from spokeline.operators import versions as VS
+from spokeline.plans import ingest as IN
 from spokeline.plans import refine as RF
 from spokeline.plans import runs as RU
 from tests.compare import assert_same
@@ -62,6 +63,7 @@ CASES = {
 JSON_CASES = {
     "unnest_envelope": (FD.run_unnest_envelope, FD.UNNEST_ENVELOPE_SQL, ("record",)),
     "json_scan": (LN.run_json_scan, LN.JSON_SCAN_SQL, ("type_properties",)),
+    "ingest_pending": (RU.run_ingest_pending, IN.INGEST_PENDING_SQL, ("line",)),
 }
 
 
@@ -81,3 +83,9 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, name):
 def test_json_outputs(spark, sf01, name):
     fn, sql, json_cols = JSON_CASES[name]
     assert_same(fn(spark, sf01), sf01, sql, json_cols)
+
+
+@pytest.mark.parametrize("name", sorted(JSON_CASES))
+def test_json_outputs_on_odd_tables(spark, odd, name):
+    fn, sql, json_cols = JSON_CASES[name]
+    assert_same(fn(spark, odd), odd, sql, json_cols)
