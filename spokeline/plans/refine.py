@@ -28,6 +28,7 @@ from spokeline.operators.projections import final_projection, initial_projection
 from spokeline.operators.reports import layer_report
 from spokeline.operators.versions import latest_records, merge_latest
 from spokeline.schema import FINAL_COLUMNS, INITIAL_COLUMNS, RAW_COLUMNS
+from spokeline.session import use_utc
 from spokeline.sources import layers as LY
 from spokeline.sources.ledger_store import LedgerLog
 
@@ -96,6 +97,7 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     dropped, every other line becomes one row in each layer.
     """
     hook = on_write or (lambda name: None)
+    use_utc(spark)
     LY.create_namespaces(spark, lake)
     # New days can be merged into the latest table; replacing a day needs a rebuild.
     merge = spark.catalog.tableExists(lake.latest_table) and not (

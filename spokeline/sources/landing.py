@@ -51,3 +51,13 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.schema("value string, batch_date date").text(path)
     return text.select("batch_date", F.col("_metadata.file_path").alias("file_path"),
                        F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
+def read_landing_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Landing files read with Spark's JSON schema inference, for exploring a day's fields.
+
+    Inference runs per read and follows whatever the files hold (a day
+    without any ``media`` object infers no struct for it), so jobs use the
+    declared schema instead; this reader is for looking at new or drifting data.
+    """
+    return spark.read.json(path)

@@ -22,6 +22,7 @@ from spokeline.operators.projections import final_projection, initial_projection
 from spokeline.operators.versions import latest_rows, with_image_url
 from spokeline.schema import (FEED_RESPONSE_SCHEMA, FINAL_COLUMNS, LANDED_LINE_SCHEMA, LATEST_COLUMNS,
                               RECORD_SCHEMA)
+from spokeline.session import use_utc
 from spokeline.sources.layers import read_partitioned
 from spokeline.streaming import changelog as CL
 
@@ -29,6 +30,7 @@ VERSION_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("batch_date"
 
 
 def _read(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -38,3 +38,17 @@ def test_rank_windows_only_see_distinct_versions(spark, sf01):
     plan = _plan(VS.rank_versions(read_table(spark, sf01, "incident_versions")))
     window_part = plan.split("Window")[1]
     assert "HashAggregate" in window_part
+
+
+def test_without_broadcast_the_hot_id_spreads_by_time(spark, sf01):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(VS.latest_rows(read_table(spark, sf01, "incident_versions")))
+    finally:
+        spark.conf.set(key, old)
+    assert "SortMergeJoin" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    big_side = [line for line in exchanges if "updated_at" in line and "coalesce(id" in line]
+    assert big_side, exchanges

@@ -77,3 +77,14 @@ def test_landing_a_day_again_replaces_it(spark, tmp_path):
     land_lines(lines, path)
     land_lines(lines.where(F.col("batch_date") == dt.date(2025, 3, 2)), path)
     assert read_landed(spark, path).count() == 2
+
+
+def test_inferred_reading_follows_the_files(spark, tmp_path):
+    from spokeline.sources.landing import read_landing_inferred
+
+    path = str(tmp_path / "day")
+    lines = spark.createDataFrame([(dt.date(2025, 3, 1), '{"id": 1, "media": {"image_url": "u"}}')],
+                                  "batch_date date, line string")
+    land_lines(lines, path)
+    df = read_landing_inferred(spark, path)
+    assert "media" in df.columns and "batch_date" in df.columns
