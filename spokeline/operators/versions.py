@@ -10,9 +10,11 @@ Rules kept throughout:
 Skew: one id may hold a large share of all rows. No operator here sends all
 rows of an id to one task. Per-id maxima are two-phase aggregates, and rows
 are matched back on the pair ``(id, updated_at)``, so a hot id's rows spread
-over partitions by their times. Window functions run only over the distinct
-``(id, updated_at)`` versions, which a map-side aggregate has already
-collapsed.
+over partitions by their times. Ordered work (ranks, next versions) runs on
+the distinct versions only, split into value buckets per id (see
+:func:`version_index`). Attaching a per-id value to that id's versions is an
+equi-join on the id against one row per id, which adaptive execution splits
+when one id's partition is skewed.
 """
 
 from __future__ import annotations
@@ -62,23 +64,50 @@ def merge_latest(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_rows(latest.unionByName(new_rows.select(*latest.columns)))
 
 
-def version_index(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+# Each id's version range is split into at most this many value buckets, so that
+# ordered work (ranks, next versions) runs per (id, bucket), never per whole id.
+VERSION_BUCKETS = 4096
+
+
+def version_index(df: DataFrame, key: str = "id", version: str = "updated_at",
+                  buckets: int = VERSION_BUCKETS) -> DataFrame:
     """One row per distinct ``(key, version)``: its row count, dense rank and neighbours.
 
     ``rank`` is the dense rank by version descending with nulls last;
     ``newest`` is the key's greatest non-null version; ``next_version`` the
     next greater non-null version of the key.
+
+    A hot key is split: its versions fall into at most ``buckets`` equal-width
+    value ranges; ranks and neighbours are computed inside each
+    ``(key, bucket)`` and offset by the counts of the higher buckets, whose
+    per-key prefix sums see at most ``buckets + 1`` rows. Bucket bounds come
+    from per-key minimum and maximum, so the split is deterministic.
     """
     pairs = df.groupBy(key, version).agg(F.count(F.lit(1)).alias("rows"))
-    by_key = Window.partitionBy(key)
-    newest_first = by_key.orderBy(F.col(version).desc_nulls_last())
-    oldest_first = by_key.orderBy(F.col(version).asc_nulls_first())
-    return pairs.select(
+    stats = pairs.groupBy(F.col(key).alias("_k")).agg(
+        F.min(version).alias("_lo"), F.max(version).alias("newest"))
+    width = F.expr(f"((newest - _lo) div {buckets}) + 1")
+    bucket = F.when(F.col(version).isNull(), F.lit(-1).cast("bigint")).otherwise(
+        F.expr(f"({version} - _lo)") / width).cast("bigint")
+    placed = (pairs.join(stats, F.col(key).eqNullSafe(F.col("_k")))
+              .select(key, version, "rows", "newest", F.floor(bucket).alias("_b")))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(F.col(version).desc_nulls_last())
+    local = placed.select("*", F.row_number().over(in_bucket).alias("_local"),
+                          F.lag(version).over(in_bucket).alias("_next_here"))
+    hist = placed.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_hb")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min(version).alias("_bmin"))
+    higher_first = Window.partitionBy("_k").orderBy(F.col("_hb").desc())
+    offsets = hist.select(
+        "_k", "_hb",
+        F.coalesce(F.sum("_c").over(higher_first.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_above"),
+        F.lag("_bmin").over(higher_first).alias("_next_above"))
+    same = F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b") == F.col("_hb"))
+    return local.join(offsets, same).select(
         key, version, "rows",
-        F.dense_rank().over(newest_first).cast("bigint").alias("rank"),
-        F.max(version).over(by_key).alias("newest"),
-        F.when(F.col(version).isNotNull(), F.lead(version).over(oldest_first)).alias("next_version"),
-    )
+        (F.col("_above") + F.col("_local")).cast("bigint").alias("rank"),
+        "newest",
+        F.when(F.col(version).isNotNull(), F.coalesce("_next_here", "_next_above")).alias("next_version"))
 
 
 def _attach_index(df: DataFrame, index: DataFrame, key: str, version: str, cols: list[str]) -> DataFrame:

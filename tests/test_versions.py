@@ -93,3 +93,24 @@ def test_ties(spark):
 def test_latest_join_spreads_a_hot_id_by_time(spark):
     plan = latest_rows(version_rows(spark, _random_rows(6)))._jdf.queryExecution().executedPlan().toString()
     assert "updated_at" in plan and "PythonUDF" not in plan
+
+
+def test_version_index_with_few_buckets_matches_brute_force(spark):
+    from spokeline.operators.versions import version_index
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 1, 2, 7]), "t", rnd.choice([None, *range(0, 400, 7)]), D) for _ in range(300)]
+    for buckets in (1, 2, 3):
+        idx = version_index(version_rows(spark, rows), buckets=buckets).collect()
+        by_key = defaultdict(set)
+        counts = Counter((r[0], r[2]) for r in rows)
+        for r in rows:
+            by_key[r[0]].add(r[2])
+        assert len(idx) == len(counts)
+        for r in idx:
+            known = sorted((t for t in by_key[r.id] if t is not None), reverse=True)
+            want_rank = known.index(r.updated_at) + 1 if r.updated_at is not None else len(known) + 1
+            greater = [t for t in known if r.updated_at is not None and t > r.updated_at]
+            assert (r["rank"], r.rows, r.newest) == (want_rank, counts[(r.id, r.updated_at)],
+                                                     known[0] if known else None)
+            assert r.next_version == (min(greater) if greater else None)
