@@ -8,18 +8,15 @@ how a scheduler runs a stream as a resumable batch job.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spokeline.functions import jsonkinds as J
-from spokeline.operators.feed import classify_responses, envelope_records
+from spokeline.operators.feed import area_completeness, classify_responses, counted_pages, envelope_records
 from spokeline.operators.lines import is_blank, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.versions import latest_rows, with_image_url
+from spokeline.plans.refine import collect_days, day_filter
 from spokeline.schema import (FEED_RESPONSE_SCHEMA, FINAL_COLUMNS, LANDED_LINE_SCHEMA, LATEST_COLUMNS,
                               RECORD_SCHEMA)
 from spokeline.session import use_utc
@@ -151,56 +148,86 @@ def stream_event_time_counts(spark: SparkSession, source: str, out: str, checkpo
     return _start(writer, checkpoint, available_now).start(out)
 
 
-# Per area-day state of the feed landing: landed flag and the counted page per page number.
-_FEED_STATE = T.StructType([T.StructField("landed", T.BooleanType()),
-                            T.StructField("pages", T.StringType())])
-_FEED_OUT = T.StructType([T.StructField("area", T.StringType()), T.StructField("batch_date", T.DateType()),
-                          T.StructField("page", T.IntegerType()), T.StructField("body", T.StringType())])
-
-
-def _land_when_complete(key, batches, state):
-    area, batch_date = key
-    landed, pages = False, {}
-    if state.exists:
-        landed, raw = state.get
-        pages = json.loads(raw) if raw else {}
-    if landed:
-        return
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            page, order = str(int(row.page)), [int(row.received_us), int(row.response_id)]
-            if page not in pages or order < pages[page][0]:
-                pages[page] = [order, int(row.n_records), row.body]
-    empty = [int(p) for p, v in pages.items() if v[1] == 0]
-    k = min(empty) if empty else None
-    if k is not None and all(str(p) in pages for p in range(1, k + 1)):
-        state.update((True, None))
-        yield pd.DataFrame({"area": [area] * k, "batch_date": [batch_date] * k,
-                            "page": list(range(1, k + 1)),
-                            "body": [pages[str(p)][2] for p in range(1, k + 1)]})
-    else:
-        state.update((False, json.dumps(pages)))
+FEED_STAGING_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_RESPONSE_SCHEMA.fields)
+FEED_PAGE_SCHEMA = ("response_id bigint, area string, batch_date date, page int, "
+                    "received_at timestamp, status int, outcome string, n_records int")
+FEED_LANDED_SCHEMA = "area string, batch_date date, k int"
+FEED_RECORD_SCHEMA = "area string, batch_date date, page int, position int, record string"
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int, days: list) -> DataFrame:
+    # Rows of earlier micro-batches for the given days only: a replayed batch never
+    # sees its own first attempt, and day partitions prune the scan.
+    log = CL.read_log(spark, path, schema)
+    return log.where((F.col("batch_id") < batch_id) & day_filter(days)).drop("batch_id")
+
+
+def _land_complete_area_days(root: str):
+    """``foreachBatch`` body of the feed landing: stage, judge touched area-days, land the complete ones."""
+    staging, pages_log, landed_log, out = (f"{root}/{n}" for n in ("staging", "pages", "landed", "records"))
+
+    def write(df: DataFrame, path: str, batch_id: int) -> None:
+        df.write.mode("overwrite").partitionBy("batch_date").parquet(f"{path}/batch_id={batch_id}")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classified = classify_responses(batch).persist()
+        try:
+            _land_batch(spark, classified, batch_id)
+        finally:
+            classified.unpersist()
+
+    def _land_batch(spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
+        write(classified.where(F.col("outcome") == "ok")
+              .select(*[f.name for f in FEED_RESPONSE_SCHEMA.fields]), staging, batch_id)
+        write(classified.select(*[c.split()[0] for c in FEED_PAGE_SCHEMA.split(", ")]), pages_log, batch_id)
+        current = CL.read_log(spark, pages_log, FEED_PAGE_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+        days = collect_days(current)
+        touched = current.select("area", "batch_date").distinct()
+        todo = touched.join(_earlier(spark, landed_log, FEED_LANDED_SCHEMA, batch_id, days).drop("k"),
+                            ["area", "batch_date"], "left_anti")
+        status = (_earlier(spark, pages_log, FEED_PAGE_SCHEMA, batch_id, days).unionByName(current)
+                  .join(todo, ["area", "batch_date"], "left_semi"))
+        write(area_completeness(status).where("complete").select("area", "batch_date", "k"), landed_log, batch_id)
+        landed = CL.read_log(spark, landed_log, FEED_LANDED_SCHEMA).where(F.col("batch_id") == batch_id)
+        keep = (counted_pages(status).join(landed.drop("batch_id"), ["area", "batch_date"])
+                .where(F.col("page") <= F.col("k")).select("response_id"))
+        bodies = CL.read_log(spark, staging, FEED_STAGING_SCHEMA).where(
+            (F.col("batch_id") <= batch_id) & day_filter(days))
+        records = (bodies.join(keep, "response_id", "left_semi")
+                   .select("area", "batch_date", "page",
+                           F.posexplode(envelope_records("body")).alias("position", "record")))
+        write(records, out, batch_id)
+
+    return run
 
 
 def stream_feed_landing(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Land each area-day's records once all of its pages have arrived.
 
-    Good responses (status 200 with an ``incidents`` array) are kept per
-    area-day in state, earliest response per page; when pages ``1..k`` are
-    there and page ``k`` is empty, their records are emitted once and later
-    responses for that area-day change nothing.
+    Every micro-batch stages its good responses (bodies) and one narrow row
+    per response, then judges completeness of the area-days it touched from
+    their narrow rows so far, with the batch operators: pages ``1..k`` all
+    good (earliest good response per page) and page ``k`` empty. Newly
+    complete area-days are recorded as landed and their counted pages'
+    records written; later responses for a landed area-day change nothing.
+    No per-group state is held in memory, so one very large area-day is
+    still aggregated in parallel. Each micro-batch writes only its own
+    ``batch_id`` folders and reads only earlier ones, so a replay after a
+    restart rewrites the same output.
     """
     responses = _read(spark, source, FEED_RESPONSE_SCHEMA, max_files)
-    good = (classify_responses(responses).where(F.col("outcome") == "ok")
-            .select("area", "batch_date", "page", "response_id", "n_records", "body",
-                    F.unix_micros("received_at").alias("received_us")))
-    landed = good.groupBy("area", "batch_date").applyInPandasWithState(
-        _land_when_complete, _FEED_OUT, _FEED_STATE, "append", GroupStateTimeout.NoTimeout)
-    records = landed.select("area", "batch_date", "page",
-                            F.posexplode(envelope_records("body")).alias("position", "record"))
-    writer = records.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(out)
+    for name, schema in (("staging", FEED_STAGING_SCHEMA), ("pages", FEED_PAGE_SCHEMA),
+                         ("landed", FEED_LANDED_SCHEMA), ("records", FEED_RECORD_SCHEMA)):
+        CL.start_empty(spark, f"{out}/{name}", schema)
+    writer = responses.writeStream.foreachBatch(_land_complete_area_days(out))
+    return _start(writer, checkpoint, available_now).start()
+
+
+def read_feed_landing(spark: SparkSession, out: str) -> DataFrame:
+    """Records landed by :func:`stream_feed_landing`."""
+    return CL.read_log(spark, f"{out}/records", FEED_RECORD_SCHEMA).drop("batch_id")
 
 
 def read_parquet_sink(spark: SparkSession, out: str, schema: str) -> DataFrame:

@@ -80,6 +80,7 @@ def test_feed_landing_lands_complete_area_days_once(spark, tmp_path):
         df.where(F.col("response_id") == i).coalesce(1).write.mode("append").parquet(src)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     S.stream_feed_landing(spark, src, out, ck, max_files=2).awaitTermination()
-    got = S.read_parquet_sink(spark, out, "area string, batch_date date, page int, position int, record string")
+    S.stream_feed_landing(spark, src, out, ck, max_files=2).awaitTermination()
+    got = S.read_feed_landing(spark, out)
     assert sorted((r.area, r.page, r.position, json.loads(r.record)["id"]) for r in got.collect()) == [
         ("a", 1, 0, 1), ("a", 1, 1, 2)]
