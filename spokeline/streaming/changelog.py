@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -26,9 +26,13 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the newest micro-batch (running aggregates in update mode)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
+    """Per key, the row written by the newest micro-batch (running aggregates in update mode).
+
+    A two-phase aggregate: each key has at most one row per micro-batch.
+    """
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    folded = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return folded.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def start_empty(spark: SparkSession, path: str, schema: str) -> None:
