@@ -54,8 +54,7 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
     records = cut_lineage(complete_day_records(asked, status_rows, days_df))
     if landed_days:
         land_lines(records, landing)
-        ledger.mark(days_df, "fetch")
-        ledger.mark(days_df, "land")
+        ledger.mark(days_df, "fetch", "land")
     return records, failed, landed_days
 
 

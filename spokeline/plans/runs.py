@@ -93,8 +93,7 @@ def run_mark_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = read_table(spark, tables_dir, "stage_marks")
     _, rejected = mark_stages(log.read(), marks)
     rejected.select("mark_id", "batch_date", "stage").write.parquet(f"{lake.root}/rejected_marks")
-    for stage in ("fetch", "land", "load"):
-        log.mark(marks.where(F.col("stage") == stage), stage)
+    log.append_marks(marks)
     return log.read().select(*LEDGER_COLUMNS)
 
 

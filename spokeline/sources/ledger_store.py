@@ -46,12 +46,20 @@ class LedgerLog:
         known = F.broadcast(self.read().select("batch_date"))
         self._append(entries.select(*LEDGER_COLUMNS).join(known, "batch_date", "left_anti"))
 
-    def mark(self, days: DataFrame, stage: str) -> None:
-        """Append completions of ``stage`` for ``days`` (``batch_date`` rows) known to the ledger."""
-        flag = dict(STAGES)[stage]
+    def mark(self, days: DataFrame, *stages: str) -> None:
+        """Append completions of ``stages`` for ``days`` (``batch_date`` rows) known to the ledger."""
+        flags = {dict(STAGES)[stage] for stage in stages}
         known = days.select("batch_date").distinct().join(
             F.broadcast(self.read().select("batch_date")), "batch_date", "left_semi")
         self._append(known.select(
             "batch_date", F.lit(None).cast("bigint").alias("window_start"),
             F.lit(None).cast("bigint").alias("window_end"),
-            *[F.lit(f == flag).alias(f) for _, f in STAGES]))
+            *[F.lit(f in flags).alias(f) for _, f in STAGES]))
+
+    def append_marks(self, marks: DataFrame) -> None:
+        """Append logged stage marks (``batch_date, stage`` rows) for days known to the ledger."""
+        known = marks.join(F.broadcast(self.read().select("batch_date")), "batch_date", "left_semi")
+        self._append(known.select(
+            "batch_date", F.lit(None).cast("bigint").alias("window_start"),
+            F.lit(None).cast("bigint").alias("window_end"),
+            *[(F.col("stage") == stage).alias(flag) for stage, flag in STAGES]))
