@@ -312,3 +312,12 @@ SELECT file_id, CAST(k AS DATE) AS batch_date,
 FROM (SELECT file_id, content, unnest(json_keys(content)) AS k FROM ledger_files
       WHERE json_valid(content) AND json_type(content) = 'OBJECT')
 """
+
+MARK_STAGE_SQL = """
+SELECT l.batch_date, l.window_start, l.window_end,
+       l.fetched OR coalesce(bool_or(m.stage = 'fetch'), false) AS fetched,
+       l.landed OR coalesce(bool_or(m.stage = 'land'), false) AS landed,
+       l.loaded OR coalesce(bool_or(m.stage = 'load'), false) AS loaded
+FROM ledger_entries l LEFT JOIN stage_marks m USING (batch_date)
+GROUP BY l.batch_date, l.window_start, l.window_end, l.fetched, l.landed, l.loaded
+"""

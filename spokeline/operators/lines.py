@@ -142,3 +142,17 @@ SELECT file_path, line_no, batch_date, NOT ok AS corrupt,
   CASE WHEN ok AND json_type(j, '$.type_properties') = 'OBJECT' THEN CAST(json_extract(j, '$.type_properties') AS VARCHAR) END AS type_properties
 FROM t
 """
+
+QUARANTINE_BAD_LINES_SQL = """
+WITH l AS (SELECT *, regexp_matches(line, '^\\s*$') AS blank,
+                  CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS obj
+           FROM landed_lines),
+t AS (SELECT *, CASE WHEN obj THEN line END AS j FROM l)
+SELECT file_path, line_no, batch_date,
+       CASE WHEN blank THEN 'blank' WHEN NOT obj THEN 'malformed' ELSE 'bad_type' END AS reason, line
+FROM t
+WHERE blank OR NOT obj
+   OR coalesce(json_type(j, '$.id') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+   OR coalesce(json_type(j, '$.occurred_at') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+   OR coalesce(json_type(j, '$.updated_at') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+"""

@@ -63,3 +63,23 @@ def drain_backlog(spark: SparkSession, lake: Lake, ledger: LedgerLog, responses:
             break
         state = new_state
     return ledger.read()
+
+
+# Reference SQL (DuckDB): the ledger after draining, from per-day feed completeness.
+DRAIN_BACKLOG_SQL = """
+WITH g AS (SELECT *, json_array_length(body, '$.incidents') AS n FROM feed_responses
+           WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                                       AND json_type(body, '$.incidents') = 'ARRAY' ELSE false END),
+p AS (SELECT area, batch_date, page, arg_min(n, (received_at, response_id)) AS n FROM g GROUP BY ALL),
+k AS (SELECT area, batch_date, min(page) FILTER (WHERE n = 0) AS k FROM p GROUP BY ALL),
+u AS (SELECT p.area, p.batch_date, count(*) AS pages FROM p JOIN k USING (area, batch_date)
+      WHERE p.page BETWEEN 1 AND k.k GROUP BY ALL),
+a AS (SELECT DISTINCT area, batch_date FROM feed_responses),
+ac AS (SELECT a.batch_date, coalesce(k.k IS NOT NULL AND u.pages = k.k, false) AS complete
+       FROM a LEFT JOIN k USING (area, batch_date) LEFT JOIN u USING (area, batch_date)),
+days AS (SELECT batch_date FROM ac GROUP BY batch_date HAVING bool_and(complete)),
+f AS (SELECT l.*, l.fetched OR l.batch_date IN (SELECT batch_date FROM days) AS f2 FROM ledger_entries l)
+SELECT batch_date, window_start, window_end, f2 AS fetched, landed OR f2 AS landed,
+       loaded OR (f2 AND (landed OR f2)) AS loaded
+FROM f
+"""

@@ -36,3 +36,10 @@ def read_raw_zone(spark: SparkSession, raw_zone: str, days: list[dt.date] | None
     """Lines in the raw zone, optionally only for ``days``."""
     lines = read_staged(spark, raw_zone)
     return lines if days is None else lines.where(day_filter(days))
+
+
+# Reference SQL (DuckDB): staged lines of days fetched but not yet landed.
+PROMOTE_BATCHES_SQL = """
+SELECT batch_date, file_path, line_no, line FROM landed_lines
+WHERE batch_date IN (SELECT batch_date FROM ledger_entries WHERE fetched AND NOT landed)
+"""

@@ -12,6 +12,8 @@ from spokeline.operators import quality as QA
 from spokeline.operators import reports as RP
 from spokeline.operators import versions as VS
 from spokeline.plans import ingest as IN
+from spokeline.plans import nightly as NI
+from spokeline.plans import promote as PR
 from spokeline.plans import refine as RF
 from spokeline.plans import runs as RU
 from tests.compare import assert_same
@@ -57,6 +59,10 @@ CASES = {
     "daily_report": (RU.run_daily_report, RP.DAILY_REPORT_SQL),
     "latest_records": (RU.run_latest_records, VS.LATEST_RECORDS_SQL),
     "refine_pending": (RU.run_refine_pending, RF.REFINE_PENDING_SQL),
+    "mark_stage": (RU.run_mark_stage, LG.MARK_STAGE_SQL),
+    "promote_batches": (RU.run_promote_batches, PR.PROMOTE_BATCHES_SQL),
+    "drain_backlog": (RU.run_drain_backlog, NI.DRAIN_BACKLOG_SQL),
+    "quarantine_bad_lines": (RU.run_quarantine_bad_lines, LN.QUARANTINE_BAD_LINES_SQL),
 }
 
 # Queries whose text output is JSON: compared as parsed JSON.
