@@ -84,3 +84,26 @@ def test_feed_landing_lands_complete_area_days_once(spark, tmp_path):
     got = S.read_feed_landing(spark, out)
     assert sorted((r.area, r.page, r.position, json.loads(r.record)["id"]) for r in got.collect()) == [
         ("a", 1, 0, 1), ("a", 1, 1, 2)]
+
+
+def test_event_time_windows_drop_rows_later_than_the_allowance(spark, tmp_path):
+    d = dt.date(2025, 3, 1)
+    hour = 3600
+    base = 1740787200
+
+    def rows(times):
+        return version_rows(spark, [(i, "t", 0, d) for i in range(len(times))]).drop("occurred_at").withColumn(
+            "occurred_at", F.element_at(F.array(*[F.lit(t) for t in times]), (F.col("id") + 1).cast("int")))
+
+    # Late rows are judged against the watermark of the batch before, so the late
+    # file comes two micro-batches after the one that moves the watermark.
+    src = str(tmp_path / "src")
+    rows([base + 10, base + 20, base + 10 * hour]).coalesce(1).write.parquet(src + "/a")
+    rows([base + 10 * hour + 100]).coalesce(1).write.parquet(src + "/b")
+    rows([base + 30, base + 9 * hour + 5]).coalesce(1).write.parquet(src + "/c")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    S.stream_event_time_counts(spark, src + "/*", out, ck, lateness="2 hours", max_files=1).awaitTermination()
+    got = {(r.window_start.hour, r["count"]) for r in S.read_parquet_sink(
+        spark, out, "window_start timestamp, window_end timestamp, count bigint").collect()}
+    assert (0, 2) in got
+    assert all(c != 3 for h, c in got if h == 0)
