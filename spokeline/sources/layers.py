@@ -14,6 +14,7 @@ import contextlib
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from spokeline.functions.timefmt import date_from_parts
@@ -210,9 +211,25 @@ def replace_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> s
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=version, source="parquet")
+    (spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{path}/{VERSION_LOG}"))
     return version
 
 
+# Folder (ignored by Parquet readers) listing committed versions of a replaced table.
+VERSION_LOG = "_versions"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a table replaced by :func:`replace_table`."""
+    try:
+        log = spark.read.schema("version string, committed_at timestamp").parquet(f"{path}/{VERSION_LOG}")
+        rows = log.agg(F.max_by("version", "committed_at").alias("v")).collect()
+    except AnalysisException:
+        return None
+    return rows[0]["v"] if rows else None
+
+
 def write_report(spark: SparkSession, lake: Lake, report: DataFrame) -> str:
     """Store daily report rows, replacing the reported days."""
     # Report rows are few per day: gather each day's rows into one task, one file per day.
@@ -220,6 +237,60 @@ def write_report(spark: SparkSession, lake: Lake, report: DataFrame) -> str:
     return write_days(spark, lake.report_table, lake.report_path, rows, replace=True)
 
 
+def _layer_schemas() -> dict[str, T.StructType]:
+    from spokeline.schema import RECORD_SCHEMA
+
+    def strings(names):
+        return [T.StructField(n, T.StringType()) for n in names]
+
+    record = [f for f in RECORD_SCHEMA.fields]
+    raw = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
+                        T.StructField("payload", T.StringType()), T.StructField("corrupt", T.BooleanType()),
+                        *record, *strings(PARTITION_COLUMNS)])
+    by_name = {f.name: f for f in record}
+    initial = T.StructType([by_name[c] for c in ("id", "type", "title", "description", "location_type",
+                                                 "location_description")]
+                           + [T.StructField("image_url", T.StringType()), by_name["occurred_at"],
+                              by_name["updated_at"], by_name["type_properties"], *strings(PARTITION_COLUMNS)])
+    final = T.StructType([T.StructField("id", T.LongType())] + strings(
+        ["type", "title", "description", "location_description", "image_url", "occurred_at",
+         "updated_at", *PARTITION_COLUMNS]))
+    report = T.StructType(strings(["type"]) + [T.StructField("count", T.LongType())] + strings(PARTITION_COLUMNS))
+    return {"raw": raw, "initial": initial, "final": final, "report": report}
+
+
+def attach_tables(spark: SparkSession, lake: Lake) -> list[str]:
+    """Register a lake's tables found on storage in this session's catalog (after a restart).
+
+    Layer and report tables get their declared schemas (partition values as
+    text) and their partitions recovered; the latest table points at its
+    newest committed version. Tables already in the catalog are left alone.
+    Returns the names registered.
+    """
+    create_namespaces(spark, lake)
+    schemas = _layer_schemas()
+    targets = [(lake.table(layer), lake.table_path(layer), schemas[layer]) for layer in LAYERS]
+    targets.append((lake.report_table, lake.report_path, schemas["report"]))
+    attached = []
+    for name, path, schema in targets:
+        if spark.catalog.tableExists(name):
+            continue
+        try:
+            spark.read.schema(schema).parquet(path).limit(0).collect()
+        except AnalysisException:
+            continue
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
+        recover_partitions(spark, name)
+        attached.append(name)
+    version = current_version(spark, lake.latest_path)
+    if version and not spark.catalog.tableExists(lake.latest_table):
+        spark.catalog.createTable(lake.latest_table, path=version, source="parquet")
+        attached.append(lake.latest_table)
+    return attached
+
+
 def create_zones(spark: SparkSession, lake: Lake) -> None:
     """Create the (empty) landing and raw zones so that readers find them."""
     from spokeline.schema import LANDED_LINE_SCHEMA

@@ -79,3 +79,17 @@ def test_days_one_by_one_equal_days_together(spark):
     refine_pending(spark, one, single, lines)
     refine_pending(spark, lake, log, lines)
     assert _state(spark, one) == _state(spark, lake)
+
+
+def test_a_new_session_reattaches_the_lake_and_continues(spark):
+    lake, log, lines = _setup(spark, "t_attach")
+    first = LedgerLog(spark, lake.ledger_path)
+    refine_pending(spark, lake, first, lines)
+    before = _state(spark, lake)
+    for name in (lake.table("raw"), lake.table("initial"), lake.table("final"), lake.report_table,
+                 lake.latest_table):
+        spark.sql(f"DROP TABLE {name}")
+    attached = LY.attach_tables(spark, lake)
+    assert len(attached) == 5
+    assert _state(spark, lake) == before
+    assert spark.table(lake.table("final")).where("day = '13'").count() == 8
