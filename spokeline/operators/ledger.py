@@ -110,12 +110,13 @@ def import_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = parsed.where(~F.col("blank") & F.col("doc").isNull()).select("file_id", "file_name")
     entries = parsed.select("file_id", F.explode("doc").alias("label", "e"))
     def flag(i: int) -> Column:
-        return F.col("e")[i].cast("int") == 1
+        return F.col("e")[i].try_cast("int") == 1
 
+    # Malformed values give nulls instead of failing the whole import.
     rows = entries.select(
-        "file_id", F.to_date("label").alias("batch_date"),
-        F.col("e")[0].cast("bigint").alias("window_start"),
-        F.col("e")[1].cast("bigint").alias("window_end"),
+        "file_id", F.col("label").try_cast("date").alias("batch_date"),
+        F.col("e")[0].try_cast("bigint").alias("window_start"),
+        F.col("e")[1].try_cast("bigint").alias("window_end"),
         flag(3).alias("fetched"), flag(4).alias("landed"), flag(5).alias("loaded"))
     return rows, rejected
 

@@ -40,12 +40,16 @@ def test_registering_an_existing_day_changes_nothing(spark):
 
 def test_empty_documents_give_no_rows_and_torn_ones_are_rejected(spark):
     docs = [(1, "a", "{}"), (2, "b", ""), (3, "c", "  \n "), (4, "d", LEDGER_DOC[:40]),
-            (5, "e", '{"2021-01-01": [5, 1, "2021-01-01", 0, 0, 0]}')]
+            (5, "e", '{"2021-01-01": [5, 1, "2021-01-01", 0, 0, 0]}'),
+            # A made-up document with a key that is not a date and a text bound.
+            (6, "f", '{"someday": ["x", 2, "someday", 1, 0, 0]}')]
     files = spark.createDataFrame(docs, "file_id bigint, file_name string, content string")
     rows, rejected = LG.import_documents(files)
     assert [r.file_id for r in rejected.collect()] == [4]
-    got = rows.collect()
-    assert len(got) == 1 and got[0].window_start == 5 and got[0].window_end == 1
+    got = {r.file_id: r for r in rows.collect()}
+    assert sorted(got) == [5, 6]
+    assert got[5].window_start == 5 and got[5].window_end == 1
+    assert got[6].batch_date is None and got[6].window_start is None and got[6].fetched
 
 
 def test_export_then_import_round_trips(spark):
