@@ -131,14 +131,21 @@ def read_latest(spark: SparkSession, log: str) -> DataFrame:
     return latest_rows(CL.read_log(spark, log, LATEST_LOG_SCHEMA).drop("batch_id")).select(*LATEST_COLUMNS)
 
 
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
+FIRST_INSTANT, LAST_INSTANT = -62135596800, 253402300799
+
+
 def stream_event_time_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                              lateness: str = "6 hours", max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Hourly counts by occurrence time; a window closes once the watermark passes it.
 
-    Rows later than ``lateness`` behind the newest occurrence time seen are dropped.
+    Rows later than ``lateness`` behind the newest occurrence time seen are
+    dropped, as are rows whose time is null or not an instant of years 1 to 9999.
     """
-    rows = _read(spark, source, VERSION_SCHEMA, max_files).where(F.col("occurred_at").isNotNull())
+    occ = F.col("occurred_at")
+    rows = _read(spark, source, VERSION_SCHEMA, max_files).where(
+        occ.between(F.lit(FIRST_INSTANT), F.lit(LAST_INSTANT)))
     timed = rows.select(F.timestamp_seconds("occurred_at").alias("occurred"))
     counts = (timed.withWatermark("occurred", lateness)
               .groupBy(F.window("occurred", "1 hour")).agg(F.count(F.lit(1)).alias("count"))
