@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from spokeline.functions import jsonkinds as J
 from spokeline.session import read_table, spread
 
 ENVELOPE_SCHEMA = "struct<incidents: array<string>>"
@@ -192,3 +193,45 @@ def feed_windows(ledger: DataFrame, areas: list[str]) -> DataFrame:
         F.col("window_end").alias("occurred_before"))
     area = F.explode(F.array(*[F.lit(a) for a in areas])) if areas else F.lit(None).cast("string")
     return days.select(area.alias("area"), "*").where(F.col("area").isNotNull())
+
+
+def report_by_area(responses: DataFrame) -> DataFrame:
+    """Daily counts by type per feed area, over the records of completely fetched area-days.
+
+    A record's type is its ``type`` field when that is a JSON string, else
+    null (one group). Only area-days whose pages ``1..k`` all succeeded
+    count, each page through its earliest good response, as they would land.
+    """
+    status = response_status(responses)
+    last = area_completeness(status).where("complete").select("area", "batch_date", "k")
+    keep = (counted_pages(status).join(last, ["area", "batch_date"])
+            .where(F.col("page") <= F.col("k")).select("response_id"))
+    records = (responses.join(keep, "response_id", "left_semi")
+               .select("area", "batch_date", F.explode(envelope_records("body")).alias("record")))
+    typed = records.select("area", "batch_date",
+                           J.string_field(J.parse("record"), "type").alias("type"))
+    return typed.groupBy("area", "batch_date", "type").agg(F.count(F.lit(1)).alias("count"))
+
+
+def run_report_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts by area, day and type of the fully fetched feed."""
+    return report_by_area(_responses(spark, tables_dir))
+
+
+REPORT_BY_AREA_SQL = f"""
+WITH g AS ({_GOOD_SQL}),
+p AS (SELECT area, batch_date, page, arg_min(response_id, (received_at, response_id)) AS rid,
+             arg_min(n_records, (received_at, response_id)) AS n FROM g GROUP BY ALL),
+k AS (SELECT area, batch_date, min(page) FILTER (WHERE n = 0) AS k FROM p GROUP BY ALL),
+u AS (SELECT p.area, p.batch_date, count(*) AS pages FROM p JOIN k USING (area, batch_date)
+      WHERE p.page BETWEEN 1 AND k.k GROUP BY ALL),
+done AS (SELECT k.area, k.batch_date, k.k FROM k JOIN u USING (area, batch_date) WHERE u.pages = k.k),
+keep AS (SELECT p.rid FROM p JOIN done USING (area, batch_date) WHERE p.page <= done.k),
+rec AS (SELECT r.area, r.batch_date, json_extract(r.body, '$.incidents[' || i || ']') AS j
+        FROM feed_responses r JOIN keep ON r.response_id = keep.rid,
+             range(CAST(json_array_length(r.body, '$.incidents') AS BIGINT)) AS t(i))
+SELECT area, batch_date,
+       CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS type,
+       count(*) AS count
+FROM rec GROUP BY ALL
+"""

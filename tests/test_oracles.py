@@ -55,6 +55,7 @@ CASES = {
     "ledger_import": (LG.run_ledger_import, LG.LEDGER_IMPORT_SQL),
     "split_responses": (FD.run_split_responses, FD.SPLIT_RESPONSES_SQL),
     "fetch_completeness": (FD.run_fetch_completeness, FD.FETCH_COMPLETENESS_SQL),
+    "report_by_area": (FD.run_report_by_area, FD.REPORT_BY_AREA_SQL),
     "schema_drift_report": (LN.run_schema_drift_report, LN.SCHEMA_DRIFT_REPORT_SQL),
     "daily_report": (RU.run_daily_report, RP.DAILY_REPORT_SQL),
     "latest_records": (RU.run_latest_records, VS.LATEST_RECORDS_SQL),
