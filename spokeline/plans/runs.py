@@ -152,3 +152,16 @@ def run_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded = f"{tables_dir.rstrip('/')}/feed_responses.parquet"
     areas = sorted(r["area"] for r in spark.read.parquet(recorded).select("area").distinct().collect())
     return scan_feed(spark, feed_windows(ledger, areas), replay=recorded)
+
+
+# Reference SQL (DuckDB): each incident row as a JSON object keeping null fields.
+ENCODE_JSON_SQL = """
+SELECT batch_date,
+       CAST(to_json({'id': id, 'type': type, 'title': title, 'description': description,
+                     'location_type': location_type, 'location_description': location_description,
+                     'media': media, 'occurred_at': occurred_at, 'updated_at': updated_at,
+                     'type_properties': type_properties}) AS VARCHAR) AS json
+FROM incident_versions
+"""
+
+LAND_JSON_LINES_SQL = ENCODE_JSON_SQL.replace("AS json", "AS line")

@@ -71,6 +71,8 @@ JSON_CASES = {
     "unnest_envelope": (FD.run_unnest_envelope, FD.UNNEST_ENVELOPE_SQL, ("record",)),
     "json_scan": (LN.run_json_scan, LN.JSON_SCAN_SQL, ("type_properties",)),
     "ingest_pending": (RU.run_ingest_pending, IN.INGEST_PENDING_SQL, ("line",)),
+    "encode_json": (RU.run_encode_json, RU.ENCODE_JSON_SQL, ("json",)),
+    "land_json_lines": (RU.run_land_json_lines, RU.LAND_JSON_LINES_SQL, ("line",)),
 }
 
 
