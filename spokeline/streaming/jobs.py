@@ -8,6 +8,9 @@ how a scheduler runs a stream as a resumable batch job.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,9 +129,53 @@ def stream_latest(spark: SparkSession, source: str, log: str, checkpoint: str,
     return _start(writer, checkpoint, available_now).start()
 
 
-def read_latest(spark: SparkSession, log: str) -> DataFrame:
-    """The latest table folded from the latest changelog."""
-    return latest_rows(CL.read_log(spark, log, LATEST_LOG_SCHEMA).drop("batch_id")).select(*LATEST_COLUMNS)
+def _latest_snapshot(spark: SparkSession, log: str, upto: int | None) -> tuple[int, str | None]:
+    """The newest committed compaction of a latest changelog (at most ``upto``): (batch id, folder)."""
+    try:
+        commits = spark.read.schema("upto bigint, folder string").parquet(f"{log}{COMPACTED}/_committed")
+    except AnalysisException:
+        return -1, None
+    if upto is not None:
+        commits = commits.where(F.col("upto") <= upto)
+    row = commits.agg(F.max_by(F.struct("upto", "folder"), "upto").alias("c")).collect()[0]["c"]
+    return (row["upto"], row["folder"]) if row else (-1, None)
+
+
+def read_latest(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
+    """The latest table folded from the latest changelog (micro-batches up to ``upto``).
+
+    Starts from the newest compaction, if any, and folds only later micro-batches.
+    """
+    done, folder = _latest_snapshot(spark, log, upto)
+    rows = CL.read_log(spark, log, LATEST_LOG_SCHEMA).where(F.col("batch_id") > done)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    rows = rows.drop("batch_id")
+    if folder is not None:
+        rows = rows.unionByName(spark.read.schema(LATEST_LOG_SCHEMA).parquet(folder))
+    return latest_rows(rows).select(*LATEST_COLUMNS)
+
+
+# Suffix of the folder holding compacted snapshots of a latest changelog.
+COMPACTED = "_compacted"
+
+
+def compact_latest(spark: SparkSession, log: str) -> int | None:
+    """Fold a latest changelog into a snapshot so later reads skip the folded micro-batches.
+
+    The snapshot is written to a fresh folder and committed by appending one
+    row to a commit log only after the write succeeds; readers use the newest
+    committed snapshot, so a failed compaction changes nothing. Nothing is
+    deleted. Returns the last micro-batch folded, or None for an empty log.
+    """
+    top = CL.read_log(spark, log, LATEST_LOG_SCHEMA).agg(F.max("batch_id")).collect()[0][0]
+    if top is None:
+        return None
+    folder = f"{log}{COMPACTED}/upto={top}-{uuid.uuid4().hex[:8]}"
+    read_latest(spark, log, upto=top).write.parquet(folder)
+    (spark.createDataFrame([(top, folder)], "upto bigint, folder string")
+     .write.mode("append").parquet(f"{log}{COMPACTED}/_committed"))
+    return top
 
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.

@@ -107,3 +107,18 @@ def test_event_time_windows_drop_rows_later_than_the_allowance(spark, tmp_path):
         spark, out, "window_start timestamp, window_end timestamp, count bigint").collect()}
     assert (0, 2) in got
     assert all(c != 3 for h, c in got if h == 0)
+
+
+def test_compacted_latest_reads_the_same_rows(spark, tmp_path):
+    d = dt.date(2025, 3, 1)
+    rows = [(1, "a", 10, d), (1, "b", 20, d), (2, "c", None, d), (3, "d", 5, d), (3, "e", 5, d), (1, "f", 20, d)]
+    df = version_rows(spark, rows).withColumn("line_no", F.monotonically_increasing_id())
+    src, log, ck = str(tmp_path / "src"), str(tmp_path / "log"), str(tmp_path / "ck")
+    _write_files(df.where("line_no % 2 = 0"), src, 2)
+    S.stream_latest(spark, src, log, ck, max_files=1).awaitTermination()
+    before = _rows(S.read_latest(spark, log))
+    assert S.compact_latest(spark, log) is not None
+    assert _rows(S.read_latest(spark, log)) == before
+    _write_files(df.where("line_no % 2 = 1"), src, 2)
+    S.stream_latest(spark, src, log, ck, max_files=1).awaitTermination()
+    assert _rows(S.read_latest(spark, log)) == _rows(latest_records(df.drop("line_no")))
