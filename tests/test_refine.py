@@ -51,7 +51,7 @@ def test_refine_builds_every_output_and_marks_loaded(spark):
     assert refine_pending(spark, lake, log, lines) == []
 
 
-@pytest.mark.parametrize("stop", ["raw", "final", "latest"])
+@pytest.mark.parametrize("stop", WRITES)
 def test_rerun_after_a_stop_equals_one_run(spark, stop):
     lake, log, lines = _setup(spark, f"t_resume_{stop}")
 
@@ -61,7 +61,8 @@ def test_rerun_after_a_stop_equals_one_run(spark, stop):
 
     with pytest.raises(Stop):
         refine_pending(spark, lake, log, lines, on_write=hook)
-    assert not any(r.loaded for r in log.read().collect())
+    # Days are marked loaded only by the last write.
+    assert all(r.loaded for r in log.read().collect()) == (stop == "ledger")
     refine_pending(spark, lake, log, lines)
     ref_lake, ref_log, _ = _setup(spark, "t_resume_ref")
     refine_pending(spark, ref_lake, ref_log, lines)
