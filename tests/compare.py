@@ -47,9 +47,12 @@ def _norm(v, json_cols_value=False):
         return tuple(_norm(x) for x in v)
     if json_cols_value and isinstance(v, str):
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            doc = json.loads(v)
         except ValueError:
             return v
+        if isinstance(doc, dict) and json_cols_value == "drop_nulls":
+            doc = {k: x for k, x in doc.items() if x is not None}
+        return json.dumps(doc, sort_keys=True)
     return v
 
 
@@ -57,11 +60,15 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, tables_dir: str, sql: str, json_cols: tuple[str, ...] = ()) -> int:
+def assert_same(df, tables_dir: str, sql: str, json_cols: tuple[str, ...] = (),
+                missing_is_null: bool = False) -> int:
+    """Compare as multisets; ``json_cols`` hold JSON compared parsed (a missing field
+    equal to null when ``missing_is_null``)."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
-    flags = [c in json_cols for c in s_cols]
+    mode = "drop_nulls" if missing_is_null else True
+    flags = [mode if c in json_cols else False for c in s_cols]
     left = Counter(tuple(_norm(v, f) for v, f in zip(r, flags)) for r in s_rows)
     right = Counter(tuple(_norm(v, f) for v, f in zip(r, flags)) for r in d_rows)
     if left != right:

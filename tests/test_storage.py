@@ -88,3 +88,20 @@ def test_inferred_reading_follows_the_files(spark, tmp_path):
     land_lines(lines, path)
     df = read_landing_inferred(spark, path)
     assert "media" in df.columns and "batch_date" in df.columns
+
+
+def test_snapshot_of_the_final_layer_matches_reference_sql(spark, sf01):
+    from spokeline.operators.projections import run_final_projection
+    from tests.compare import assert_same
+
+    lake = LY.Lake.fresh(spark, "t_snapshot_sql")
+    path = lake.snapshot_path("final")
+    LY.write_snapshot(run_final_projection(spark, sf01), path)
+    sql = """
+    SELECT batch_date, CAST(to_json({'id': id, 'type': type, 'title': title, 'description': description,
+           'location_description': location_description, 'image_url': media.image_url,
+           'occurred_at': strftime(make_timestamp(occurred_at * 1000000), '%Y-%m-%d %H:%M:%S'),
+           'updated_at': strftime(make_timestamp(updated_at * 1000000), '%Y-%m-%d %H:%M:%S')}) AS VARCHAR) AS record
+    FROM incident_versions
+    """
+    assert_same(LY.read_snapshot(spark, path), sf01, sql, ("record",), missing_is_null=True)
