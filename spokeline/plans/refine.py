@@ -52,6 +52,29 @@ def part_filter(days: Sequence[dt.date]):
     return F.concat_ws("-", "year", "month", "day").isin(keys) if days else F.lit(False)
 
 
+def balance_days(lines: DataFrame) -> DataFrame:
+    """Spread a narrow input so each task holds rows of one batch day.
+
+    Only when the scan yields fewer splits than cores (as
+    :func:`spokeline.session.spread`). Each day gets tasks in proportion to
+    its rows, so a day holding most rows still spreads over most tasks,
+    while each task writes one file into one day's partition instead of one
+    file into every day. Counting rows per day reads only the day column.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= target:
+        return lines
+    counts = {r["batch_date"]: r["n"] for r in
+              lines.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    if not total:
+        return lines
+    slots = {d: max(1, round(target * n / total)) for d, n in counts.items()}
+    per_day = F.create_map(*[x for d, k in slots.items() for x in (F.lit(d), F.lit(k))])
+    salt = F.pmod(F.xxhash64(*lines.columns), per_day[F.col("batch_date")])
+    return lines.repartition(sum(slots.values()), F.col("batch_date"), salt)
+
+
 def raw_layer(lines: DataFrame) -> DataFrame:
     """Raw-layer rows: the line kept as ``payload`` with declared-schema fields and partitions."""
     rows = read_records(lines.withColumnRenamed("line", "payload"), line_col="payload",
@@ -104,7 +127,7 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
         set(days) & table_days(spark, lake.table("final")))
     todo = lines.where(day_filter(days))
 
-    LY.write_layer(spark, lake, "raw", raw_layer(todo))
+    LY.write_layer(spark, lake, "raw", raw_layer(balance_days(todo)))
     hook("raw")
     raw = spark.table(lake.table("raw")).where(part_filter(days))
 
