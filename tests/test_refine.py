@@ -94,3 +94,22 @@ def test_a_new_session_reattaches_the_lake_and_continues(spark):
     assert len(attached) == 5
     assert _state(spark, lake) == before
     assert spark.table(lake.table("final")).where("day = '13'").count() == 8
+
+
+def test_balance_days_gives_a_hot_day_more_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from spokeline.plans.refine import balance_days
+
+    hot, cold = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    rows = [(hot, "f", i, f"line {i}") for i in range(900)] + [(cold, "g", i, f"line {i}") for i in range(100)]
+    lines = spark.createDataFrame(rows, "batch_date date, file_path string, line_no bigint, line string").coalesce(1)
+    spread = balance_days(lines)
+    assert spread.count() == 1000
+    per_task = (spread.withColumn("task", F.spark_partition_id())
+                .groupBy("task").agg(F.countDistinct("batch_date").alias("days"), F.min("batch_date").alias("d"))
+                .collect())
+    assert all(r.days == 1 for r in per_task)
+    hot_tasks = sum(1 for r in per_task if r.d == hot)
+    cold_tasks = sum(1 for r in per_task if r.d == cold)
+    assert hot_tasks > cold_tasks >= 1
