@@ -21,6 +21,7 @@ Options:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import time
 import urllib.error
@@ -30,8 +31,15 @@ import urllib.request
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-FEED_SCAN_SCHEMA = ("area string, batch_date date, page int, per_page int, occurred_after bigint, "
-                    "occurred_before bigint, attempt int, status int, body string, received_at timestamp")
+FEED_SCAN_SCHEMA = ("response_id bigint, area string, batch_date date, page int, per_page int, "
+                    "occurred_after bigint, occurred_before bigint, attempt int, status int, body string, "
+                    "received_at timestamp")
+
+
+def answer_id(area: str, batch_date: str, page: int, attempt: int) -> int:
+    """A stable 64-bit id for one answer of the live feed (same request, same id)."""
+    digest = hashlib.blake2b(f"{area}|{batch_date}|{page}|{attempt}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 # Request headers sent with every page request.
 FEED_HEADERS = {"Cache-Control": "max-age=0, private, must-revalidate",
@@ -74,14 +82,15 @@ class HttpTransport:
                                          "occurred_before": window.occurred_before,
                                          "occurred_after": window.occurred_after})
         request = urllib.request.Request(f"{self.url}?{params}", headers=FEED_HEADERS)
+        rid = answer_id(window.area, window.batch_date, page, attempt)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_s) as resp:
                 body = resp.read().decode("utf-8", errors="replace")
-                return resp.status, body, dt.datetime.now(dt.timezone.utc)
+                return resp.status, body, dt.datetime.now(dt.timezone.utc), rid
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace"), dt.datetime.now(dt.timezone.utc)
+            return err.code, err.read().decode("utf-8", errors="replace"), dt.datetime.now(dt.timezone.utc), rid
         except (urllib.error.URLError, TimeoutError, OSError):
-            return None, None, dt.datetime.now(dt.timezone.utc)
+            return None, None, dt.datetime.now(dt.timezone.utc), rid
 
 
 class ReplayTransport:
@@ -108,9 +117,9 @@ class ReplayTransport:
     def get(self, window: FeedWindow, page: int, per_page: int, attempt: int):
         recorded = self.answers.get(page, [])
         if attempt > len(recorded):
-            return None, None, None
+            return None, None, None, None
         row = recorded[attempt - 1]
-        return row["status"], row["body"], row["received_at"]
+        return row["status"], row["body"], row["received_at"], row["response_id"]
 
 
 class FeedReader(DataSourceReader):
@@ -136,10 +145,10 @@ class FeedReader(DataSourceReader):
         for page in range(1, max_pages + 1):
             records = None
             for attempt in range(1, max_attempts + 1):
-                status, body, received = transport.get(partition, page, per_page, attempt)
-                if status is None and body is None and received is None:
+                status, body, received, rid = transport.get(partition, page, per_page, attempt)
+                if rid is None:
                     break
-                yield (partition.area, day, page, per_page, partition.occurred_after,
+                yield (rid, partition.area, day, page, per_page, partition.occurred_after,
                        partition.occurred_before, attempt, status, body, received)
                 records = page_records(status, body)
                 if records is not None:

@@ -80,5 +80,38 @@ def test_data_source_pages_and_retries_from_recorded_answers(spark, tmp_path):
     scanned = scan_feed(spark, windows, replay=path, per_page=2).orderBy("area", "page", "attempt").collect()
     assert [(r.area, r.page, r.attempt, r.status) for r in scanned] == [
         ("a", 1, 1, 429), ("a", 1, 2, 200), ("a", 2, 1, 200), ("a", 3, 1, 200), ("b", 1, 1, 500), ("b", 1, 2, 500)]
-    answers = scan_feed(spark, windows, replay=path).withColumn("response_id", F.monotonically_increasing_id())
+    answers = scan_feed(spark, windows, replay=path)
+    assert sorted(r.response_id for r in answers.collect()) == [1, 2, 3, 4, 5, 6]
     assert FD.complete_day_records(answers).count() == 0
+    only_a = scan_feed(spark, windows.where("area = 'a'"), replay=path)
+    assert sorted(json.loads(r.line)["id"] for r in FD.complete_day_records(only_a).collect()) == [0, 1, 2]
+
+
+def test_live_answer_ids_are_stable():
+    from spokeline.sources.feed_source import answer_id
+
+    assert answer_id("a", "2025-03-01", 1, 1) == answer_id("a", "2025-03-01", 1, 1)
+    assert answer_id("a", "2025-03-01", 1, 1) != answer_id("a", "2025-03-01", 1, 2)
+
+
+def test_scanned_answers_land_like_the_recorded_table(spark, sf01):
+    from collections import Counter
+
+    from spokeline.plans.ingest import ingest_pending
+    from spokeline.plans.runs import open_ledger
+    from spokeline.session import read_table
+    from spokeline.sources import layers as LY
+
+    recorded_path = f"{sf01}/feed_responses.parquet"
+    recorded = read_table(spark, sf01, "feed_responses")
+    areas = sorted(r.area for r in recorded.select("area").distinct().collect())
+
+    def landed(answers_for):
+        lake = LY.fresh_lake(spark, "t_scan_ingest")
+        log = open_ledger(spark, lake, sf01)
+        records, _, days = ingest_pending(spark, log, answers_for(log), lake.landing_path, dt.date(2025, 3, 31))
+        return days, Counter((r.batch_date, r.area, r.page, r.position, r.line) for r in records.collect())
+
+    by_table = landed(lambda log: recorded)
+    by_scan = landed(lambda log: scan_feed(spark, FD.feed_windows(log.read(), areas), replay=recorded_path))
+    assert by_scan == by_table and by_table[0]
