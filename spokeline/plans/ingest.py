@@ -38,9 +38,10 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
     if run_date is not None:
         register_run_day(spark, ledger, run_date)
     todo = collect_days(eligible_days(ledger.read(), "fetch"))
-    asked = responses.where(day_filter(todo))
-    # One narrow row per response, parsed once and kept for the two uses below.
-    status_rows = cut_lineage(response_status(asked))
+    # The feed is read once: answers are materialised in the shared checkpoint
+    # folder, so a live feed is never asked twice and a lost executor never re-asks it.
+    asked = cut_lineage(responses.where(day_filter(todo)))
+    status_rows = response_status(asked)
     status = day_completeness(status_rows)
     todo_df = spark.createDataFrame([(d,) for d in todo], "batch_date date")
     judged = todo_df.join(F.broadcast(status), "batch_date", "left")
@@ -51,7 +52,7 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
          .alias("reason"))
     landed_days = collect_days(judged.where(F.col("complete")))
     days_df = spark.createDataFrame([(d,) for d in landed_days], "batch_date date")
-    records = cut_lineage(complete_day_records(asked, status_rows, days_df))
+    records = complete_day_records(asked, status_rows, days_df)
     if landed_days:
         land_lines(records, landing)
         ledger.mark(days_df, "fetch", "land")

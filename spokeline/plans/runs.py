@@ -16,7 +16,7 @@ from spokeline.operators.ledger import import_documents, mark_stages
 from spokeline.operators.lines import bad_lines, quarantine_counts
 from spokeline.operators.reports import daily_report
 from spokeline.operators.versions import latest_records
-from spokeline.plans.ingest import ingest_pending
+from spokeline.plans.ingest import ingest_pending, register_run_day
 from spokeline.plans.nightly import drain_backlog, nightly_run
 from spokeline.plans.promote import promote_batches, read_raw_zone
 from spokeline.plans.refine import raw_layer, read_final_days, refine_pending
@@ -127,11 +127,16 @@ def run_ingest_pending(spark: SparkSession, tables_dir: str, run_date: dt.date =
 
 
 def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """The daily chain over the replayed feed and staged lines; returns the ledger after it."""
+    """The daily chain: page the feed (answered from the recorded responses), promote staged lines,
+    refine and report; returns the ledger after it."""
     lake = LY.fresh_lake(spark, "nightly", zones=True)
     log = open_ledger(spark, lake, tables_dir)
-    return nightly_run(spark, lake, log, read_table(spark, tables_dir, "feed_responses"),
-                       read_table(spark, tables_dir, "landed_lines"), run_date).select(*LEDGER_COLUMNS)
+    register_run_day(spark, log, run_date)
+    recorded = f"{tables_dir.rstrip('/')}/feed_responses.parquet"
+    areas = sorted(r["area"] for r in spark.read.parquet(recorded).select("area").distinct().collect())
+    answers = scan_feed(spark, feed_windows(log.read(), areas), replay=recorded)
+    return nightly_run(spark, lake, log, answers, read_table(spark, tables_dir, "landed_lines"),
+                       run_date).select(*LEDGER_COLUMNS)
 
 
 def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
