@@ -90,13 +90,26 @@ DEDUPE_LOG_SCHEMA = "batch_date date, line string, first_line_no bigint, copies
 
 
 def stream_dedupe(spark: SparkSession, source: str, log: str, checkpoint: str,
-                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Collapse repeated lines within a batch day: first line number and copy count per text."""
+                  max_files: int | None = None, available_now: bool = True,
+                  day_lateness: str | None = None) -> StreamingQuery:
+    """Collapse repeated lines within a batch day: first line number and copy count per text.
+
+    The streaming aggregate keeps one state entry per distinct day and line.
+    With ``day_lateness`` (e.g. ``"7 days"``) a watermark on the batch day lets
+    Spark drop the state of days older than the allowance, which bounds state
+    when landed days are immutable; lines of such days arriving later are
+    then ignored. Without it the result covers the whole stream.
+    """
     lines = _read(spark, source, LANDED_LINE_SCHEMA, max_files).where(~is_blank("line"))
-    agg = lines.groupBy("batch_date", "line").agg(F.min("line_no").alias("first_line_no"),
-                                                 F.count(F.lit(1)).alias("copies"))
+    keys = ["batch_date", "line"]
+    if day_lateness:
+        lines = lines.withColumn("_day", F.to_timestamp("batch_date")).withWatermark("_day", day_lateness)
+        keys = ["_day", *keys]
+    agg = lines.groupBy(*keys).agg(F.min("line_no").alias("first_line_no"),
+                                   F.count(F.lit(1)).alias("copies"))
     CL.start_empty(spark, log, DEDUPE_LOG_SCHEMA)
-    writer = agg.writeStream.outputMode("update").foreachBatch(CL.batch_writer(log))
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        CL.batch_writer(log, lambda batch: batch.drop("_day")))
     return _start(writer, checkpoint, available_now).start()
 
 

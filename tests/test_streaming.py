@@ -122,3 +122,16 @@ def test_compacted_latest_reads_the_same_rows(spark, tmp_path):
     _write_files(df.where("line_no % 2 = 1"), src, 2)
     S.stream_latest(spark, src, log, ck, max_files=1).awaitTermination()
     assert _rows(S.read_latest(spark, log)) == _rows(latest_records(df.drop("line_no")))
+
+
+def test_dedupe_with_day_lateness_matches_when_days_arrive_in_order(spark, tmp_path):
+    lines = landed_lines(spark)
+    src = str(tmp_path / "src")
+    for day in sorted({r.batch_date for r in lines.select("batch_date").collect()}):
+        lines.where(F.col("batch_date") == day).coalesce(1).write.mode("append").parquet(src)
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    S.stream_dedupe(spark, src, log, ck, max_files=1, day_lateness="2 days").awaitTermination()
+    got = S.read_dedupe(spark, log)
+    batch = (lines.where(~F.col("line").rlike(r"^\\s*$")).groupBy("batch_date", "line")
+             .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies")))
+    assert _rows(got) == _rows(batch)
