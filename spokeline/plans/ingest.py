@@ -27,20 +27,27 @@ def register_run_day(spark: SparkSession, ledger: LedgerLog, run_date: dt.date)
 
 
 def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame, landing: str,
-                   run_date: dt.date | None = None) -> tuple[DataFrame, DataFrame, list[dt.date]]:
+                   run_date: dt.date | None = None,
+                   repeatable: bool = False) -> tuple[DataFrame, DataFrame, list[dt.date]]:
     """Register the run day, then land every unfetched day whose feed is complete.
 
     ``responses`` are the feed's answers (live or replayed). Returns
     ``(records, failed, landed_days)``: the landed records (``batch_date,
     area, page, position, line``), the failed days with a reason, and the
     list of days landed and marked fetched and landed.
+
+    ``repeatable`` says that reading ``responses`` again gives the same rows
+    (a stored table); otherwise (a live feed) the answers are materialised
+    once before they are used twice.
     """
     if run_date is not None:
         register_run_day(spark, ledger, run_date)
     todo = collect_days(eligible_days(ledger.read(), "fetch"))
     # The feed is read once: answers are materialised in the shared checkpoint
     # folder, so a live feed is never asked twice and a lost executor never re-asks it.
-    asked = cut_lineage(responses.where(day_filter(todo)))
+    asked = responses.where(day_filter(todo))
+    if not repeatable:
+        asked = cut_lineage(asked)
     status_rows = response_status(asked)
     status = day_completeness(status_rows)
     todo_df = spark.createDataFrame([(d,) for d in todo], "batch_date date")

@@ -28,9 +28,10 @@ def refine_input(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def run_once(spark: SparkSession, lake: Lake, ledger: LedgerLog, responses: DataFrame,
-             staged: DataFrame, run_date: dt.date | None = None) -> dict[str, list[dt.date]]:
+             staged: DataFrame, run_date: dt.date | None = None,
+             repeatable: bool = False) -> dict[str, list[dt.date]]:
     """One pass of fetch, promotion and refine; returns the days each stage processed."""
-    _, _, fetched = ingest_pending(spark, ledger, responses, lake.landing_path, run_date)
+    _, _, fetched = ingest_pending(spark, ledger, responses, lake.landing_path, run_date, repeatable)
     promoted = promote_batches(spark, ledger, staged, lake.raw_zone_path)
     loaded = refine_pending(spark, lake, ledger, refine_input(spark, lake))
     return {"fetch": fetched, "land": promoted, "load": loaded}
@@ -54,10 +55,12 @@ def drain_backlog(spark: SparkSession, lake: Lake, ledger: LedgerLog, responses:
 
     Each pass can only set flags, and there are three per day, so the loop
     ends; ``max_passes`` guards against a feed that keeps changing.
+    ``responses`` is read on every pass, so it must be repeatable (recorded
+    answers, e.g. the materialised output of a feed scan).
     """
     state = ledger_state(ledger)
     for _ in range(max_passes):
-        run_once(spark, lake, ledger, responses, staged)
+        run_once(spark, lake, ledger, responses, staged, repeatable=True)
         new_state = ledger_state(ledger)
         if new_state == state:
             break

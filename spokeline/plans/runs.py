@@ -121,7 +121,7 @@ def run_ingest_pending(spark: SparkSession, tables_dir: str, run_date: dt.date =
     lake = LY.fresh_lake(spark, "ingest")
     log = open_ledger(spark, lake, tables_dir)
     records, failed, _ = ingest_pending(spark, log, read_table(spark, tables_dir, "feed_responses"),
-                                        lake.landing_path, run_date)
+                                        lake.landing_path, run_date, repeatable=True)
     failed.write.parquet(f"{lake.root}/failed_days")
     return records
 
