@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from spokeline.functions.timefmt import date_from_parts
-from spokeline.schema import PARTITION_COLUMNS
+from spokeline.schema import LANDED_LINE_SCHEMA, PARTITION_COLUMNS, RECORD_SCHEMA
 from spokeline.session import fresh_dir, fresh_prefix
 
 LAYERS = ("raw", "initial", "final")
@@ -206,13 +206,13 @@ def replace_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> s
     """
     version = f"{path}/v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(version)
+    (spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{path}/{VERSION_LOG}"))
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=version, source="parquet")
-    (spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{path}/{VERSION_LOG}"))
     return version
 
 
@@ -238,12 +238,10 @@ def write_report(spark: SparkSession, lake: Lake, report: DataFrame) -> str:
 
 
 def _layer_schemas() -> dict[str, T.StructType]:
-    from spokeline.schema import RECORD_SCHEMA
-
     def strings(names):
         return [T.StructField(n, T.StringType()) for n in names]
 
-    record = [f for f in RECORD_SCHEMA.fields]
+    record = list(RECORD_SCHEMA.fields)
     raw = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
                         T.StructField("payload", T.StringType()), T.StructField("corrupt", T.BooleanType()),
                         *record, *strings(PARTITION_COLUMNS)])
@@ -293,8 +291,6 @@ def attach_tables(spark: SparkSession, lake: Lake) -> list[str]:
 
 def create_zones(spark: SparkSession, lake: Lake) -> None:
     """Create the (empty) landing and raw zones so that readers find them."""
-    from spokeline.schema import LANDED_LINE_SCHEMA
-
     empty_text = spark.createDataFrame([], "value string, batch_date date")
     empty_text.write.mode("append").partitionBy("batch_date").text(lake.landing_path)
     empty_lines = spark.createDataFrame([], LANDED_LINE_SCHEMA)
