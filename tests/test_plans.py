@@ -52,3 +52,23 @@ def test_without_broadcast_the_hot_id_spreads_by_time(spark, sf01):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     big_side = [line for line in exchanges if "updated_at" in line and "coalesce(id" in line]
     assert big_side, exchanges
+
+
+def test_day_filters_prune_layer_partitions_and_push_to_scans(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from spokeline.plans.refine import day_filter, part_filter
+    from spokeline.sources import layers as LY
+
+    days = [dt.date(2025, 3, 2), dt.date(2025, 3, 3)]
+    lines = read_table(spark, sf01, "landed_lines").where(day_filter(days))
+    pushed = _plan(lines).split("PushedFilters: [")[1].split("]")[0]
+    assert "In(batch_date" in pushed
+    lake = LY.fresh_lake(spark, "t_prune")
+    rows = spark.createDataFrame([(1, "2025", "03", "02"), (2, "2025", "03", "05")],
+                                 "id bigint, year string, month string, day string")
+    LY.write_layer(spark, lake, "final", rows)
+    pruned = spark.table(lake.table("final")).where(part_filter(days))
+    plan = _plan(pruned)
+    assert "PartitionFilters: [" in plan and "concat_ws" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.id for r in pruned.collect()] == [1]
