@@ -70,3 +70,38 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    Python code that runs inside tasks (the feed data source) is loaded there
+    by module name; the package is zipped into the shared folder and added
+    with ``addPyFile``, as one would with ``--py-files``. When the shared
+    folder is not on a local file system the package is expected to be
+    installed or shipped with ``--py-files`` already, and nothing is done.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{fresh_dir(spark, 'pyfiles')}/spokeline.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        _SHIPPED.add(sc.applicationId)
+        return
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)

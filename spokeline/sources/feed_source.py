@@ -31,6 +31,8 @@ import urllib.request
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from spokeline.session import ship_package
+
 FEED_SCAN_SCHEMA = ("response_id bigint, area string, batch_date date, page int, per_page int, "
                     "occurred_after bigint, occurred_before bigint, attempt int, status int, body string, "
                     "received_at timestamp")
@@ -178,6 +180,7 @@ def scan_feed(spark: SparkSession, windows: DataFrame, **options) -> DataFrame:
     The window list passes through the Spark driver as an option; it holds
     one row per area and pending day.
     """
+    ship_package(spark)
     spark.dataSource.register(IncidentFeedSource)
     rows = [{"area": r["area"], "batch_date": r["batch_date"].isoformat(),
              "occurred_after": r["occurred_after"], "occurred_before": r["occurred_before"]}
