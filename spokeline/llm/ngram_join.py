@@ -8,10 +8,10 @@ candidates, so its prefix is lengthened and more shared shingles are required
 before a pair is verified on the whole sets.
 
 Only links that can still join two groups are looked for. Documents with equal
-sets are one node. Rounds compare each node with one other document of a
-prefix list, which joins most copies; all remaining pairs across groups are
-then generated, counted and verified, so no link is lost and large groups of
-copies never expand into all their pairs.
+sets are one node. First each node is compared with the one or two documents
+that its prefix lists name most often, which joins most copies; all remaining
+pairs across groups are then generated, counted and verified, so no link is
+lost and large groups of copies don't expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ COMMON_IN_BATCH = 4
 BATCH_SHINGLES = 1 << 21
 CHEAP_CANDIDATES = 64
 MOST_MATCHES = 5
+HUBS = 2
 SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, need int, prefix array<long>"
 
 
@@ -49,7 +50,12 @@ def shingle_set(text: str, size: int = WORDS) -> np.ndarray:
     for i in range(width):
         out = (out ^ hashed[i:len(out) + i]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
-    return np.unique(out)
+    return _distinct(out)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
 def _count_common(size: int) -> Callable:
@@ -57,9 +63,11 @@ def _count_common(size: int) -> Callable:
         held, total = [], 0
 
         def seen() -> pa.RecordBatch:
-            shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+            shingles = np.sort(np.concatenate(held))
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if total else np.zeros(0, np.int64)
+            counts = np.diff(np.append(first, total))
             often = counts >= COMMON_IN_BATCH
-            return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(shingles[first[often]].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
@@ -125,10 +133,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        .where(shared * 100 >= union * percent).select("a", "b"))
 
 
-def _grouped(lists: DataFrame, edges: DataFrame | None) -> DataFrame:
+def _grouped(lists: DataFrame, edges: DataFrame) -> DataFrame:
     """Prefix lists with each node's present group; lists within one group have nothing left to join."""
-    if edges is None:
-        return lists.withColumn("group", F.col("node"))
     groups = connected_components(edges).withColumnRenamed("component", "group")
     rows = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_lists = rows.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("token")
@@ -165,26 +171,23 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts.join(nodes, "doc_id", "left_semi").mapInArrow(_setter(words), "node long, shingles array<long>").write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
 
-    edges, turn, rows = None, 0, lists.withColumn("group", F.col("node"))
-    while True:
-        # Each list names one document, another one every round; each node tries the one it meets most often.
-        named = rows.groupBy("token").agg(F.min_by(F.struct("node", "n", "group"), F.xxhash64("node", F.lit(turn))).alias("hub"))
-        pairs = (rows.join(named, "token").where(F.col("group") != F.col("hub.group"))
-                 .withColumn("hub_n", F.col("hub.n")).where(_may_link("n", "hub_n", percent))
-                 .groupBy("node", F.col("hub.node").alias("a")).count()
-                 .groupBy(F.col("node").alias("b")).agg(F.max_by("a", F.struct("count", "a")).alias("a")))
-        found = _verified(pairs, sets, percent)
-        if found.isEmpty():
-            break
-        edges, turn = found if edges is None else edges.unionAll(found), turn + 1
-        rows = _grouped(lists, edges)
+    # Each list names two of its documents, the first by id and one by chance; each node tries those it meets most often.
+    named = lists.groupBy("token").agg(*(F.min_by(F.struct("node", "n"), by).alias(f"hub{i}")
+                                         for i, by in enumerate(("node", F.xxhash64("node")))))
+    met = (lists.join(named, "token").select("node", "n", F.explode(F.array("hub0", "hub1")).alias("hub"))
+           .select("node", "n", F.col("hub.node").alias("a"), F.col("hub.n").alias("hub_n"))
+           .where(F.col("node") != F.col("a")).where(_may_link("n", "hub_n", percent)).groupBy("node", "a").count())
+    tried = (met.groupBy(F.col("node").alias("b")).agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("hubs"))
+             .select("b", F.explode(F.slice("hubs", 1, HUBS)).alias("hub")).select(F.col("hub.a").alias("a"), "b"))
+    edges = _verified(tried, sets, percent)
+    rows = _grouped(lists, edges)
     left, right = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "need", "group"))) for side in "ab")
     pairs = (left.join(right, "token").where("group_a <> group_b AND node_a < node_b").where(_may_link("n_a", "n_b", percent))
              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
              .agg(F.count("*").alias("matches"), F.first(F.least("need_a", "need_b")).alias("need"))
              .where("matches >= need").select("a", "b"))
     found = _verified(pairs, sets, percent)
-    edges = found if edges is None else edges.unionAll(found)
+    edges = edges.unionAll(found)
     groups = classes.join(connected_components(edges), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (sketches.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -15,7 +15,7 @@ import unicodedata
 
 import numpy as np
 
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 WORDS_PER_CALL = 24
 #: The pattern by which the tokenizer cuts texts.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
