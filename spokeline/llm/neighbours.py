@@ -25,12 +25,14 @@ from spokeline.session import cut_lineage
 
 NEAREST = 20
 DEGREE = 32
-PARTITIONS = 8
-LEAF = 1024
+PARTITIONS = 16
+LEAF = 4096
+BLOCK = 512
 SAMPLE = 5_000
-ROUNDS = 2
-OFFERS = 8
-STEPS = 4
+ROUNDS = 1
+OFFERS = 4
+LEAF_OFFERS = 8
+STEPS = 2
 FRONTIER = 12
 BEAM = 64
 QUERY_EVERY = 20
@@ -54,15 +56,15 @@ def _pairs(node: np.ndarray, near: np.ndarray, score: np.ndarray) -> dict:
 
 
 def _best_within(nodes: np.ndarray, vectors: np.ndarray, count: int) -> dict:
-    """For every node its ``count`` best partners among the others, and itself as a partner of each."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    count = min(count, len(nodes) - 1)
-    if count < 1:
-        return _pairs(nodes[:0], nodes[:0], scores[:0, 0])
-    best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    rows = np.repeat(np.arange(len(nodes)), count)
-    return _pairs(nodes[rows], nodes[best.ravel()], scores[rows, best.ravel()])
+    """For every node its ``count`` best partners among the others."""
+    count, found = min(count, len(nodes) - 1), []
+    for start in range(0, len(nodes) if count > 0 else 0, BLOCK):
+        scores = vectors[start:start + BLOCK] @ vectors.T
+        rows = np.arange(len(scores))
+        scores[rows, start + rows] = -np.inf
+        best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+        found.append((np.repeat(nodes[start + rows], count), nodes[best.ravel()], np.take_along_axis(scores, best, 1).ravel()))
+    return _pairs(*(map(np.concatenate, zip(*found)) if found else (nodes[:0], nodes[:0], nodes[:0])))
 
 
 def _leaves(normals: np.ndarray, middles: np.ndarray) -> Callable:
@@ -79,7 +81,7 @@ def _leaves(normals: np.ndarray, middles: np.ndarray) -> Callable:
 
 def _leaf_pairs(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
-    return pa.table(_best_within(table.column("node").to_numpy(), _matrix(table.column("v").combine_chunks()), DEGREE // 2))
+    return pa.table(_best_within(table.column("node").to_numpy(), _matrix(table.column("v").combine_chunks()), LEAF_OFFERS))
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     middles = np.median(np.einsum("nd,pbd->npb", sample, normals), axis=0)
     placed = level.mapInArrow(_leaves(normals, middles), "node long, v array<double>, leaves array<long>").select("node", "v", F.explode("leaves").alias("leaf"))
     # Crowded leaves are split at random, so that no task compares more than some thousand vectors.
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (4 * LEAF)).alias("parts"))
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
     graph = cut_lineage(_best(placed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
                               .groupBy("leaf", "part").applyInArrow(_leaf_pairs, PAIRS_TYPE), DEGREE))
     vectors = level.withColumnRenamed("node", "near")

@@ -326,17 +326,38 @@ def _cut(text: bytes, spans: list[list[int]] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """All columns and rows of ``docs``, and ``spans``, the list of its span lists, null if nothing repeats."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    return docs.drop("spans").join(spans, "doc_id", "left")
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """All columns and rows of ``docs``, and last ``repeated``, the list of its span lists, null if nothing repeats."""
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("repeated"))
+    columns = [F.col(f"docs.`{name}`") for name in docs.columns]
+    return docs.alias("docs").join(spans.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left").select(*columns, "found.repeated")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, each ``text`` without the bytes that repeat a smaller ``doc_id``'s text.
+
+    Characters of which only a part repeats go too, so texts stay valid. A
+    text that repeats altogether becomes empty; null texts stay null.
+    """
+    schema, place = docs.schema, docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _batches_of_texts(batches):
+            spans = batch.column(batch.num_columns - 1).to_pylist()
+            texts = [text if not found else _cut(text.encode("utf-8", "surrogatepass"), found)[0].decode("utf-8", "ignore")
+                     for text, found in zip(batch.column(place).to_pylist(), spans)]
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, batch.column(place).type)
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return _with_spans(docs).mapInArrow(cut, schema)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _batches_of_texts(batches):
         rows = []
         for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
-                                       batch.column("spans").to_pylist()):
+                                       batch.column("repeated").to_pylist()):
             kept, parts = _cut(text, spans)
             rows.append((doc_id, len(text), len(text) - len(kept), parts, hashlib.sha256(kept).hexdigest()))
         yield _rows(rows, [*[pa.int64()] * 4, pa.string()], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -345,5 +366,5 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses to earlier ones, and a digest of what it keeps."""
     docs = id_and_text(read_table(spark, tables_dir, "documents"))
-    return with_spans(docs).mapInArrow(
+    return _with_spans(docs).mapInArrow(
         _digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
