@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, by suffix arrays over content shards.
 
 Two documents that share a string of 50 bytes also share its *anchor*: the
-16-byte string with the smallest hash among those inside it. Everything is
+24-byte string with the smallest hash among those inside it. Everything is
 dealt out by anchors, so equal strings meet in one shard without comparing
 shards pair by pair:
 
@@ -30,7 +30,7 @@ from spokeline.llm.common import id_and_text, read_table
 from spokeline.session import fresh_dir
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 BATCH_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 #: A slice holds the strings of one anchor, at most this many bytes, and is followed by a byte that no UTF-8 text has.
@@ -59,9 +59,10 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashed = data.astype(np.uint64) + np.uint64(1)
     have = 1
-    while have < ANCHOR:  # the hash of twice as many bytes from two of half
-        hashed = hashed[:-have] * np.uint64(0x9E3779B97F4A7C15) + (hashed[have:] ^ (hashed[have:] >> np.uint64(29)))
-        have *= 2
+    while have < ANCHOR:  # the hash of up to twice as many bytes from two hashes
+        step = min(have, ANCHOR - have)
+        hashed = hashed[:-step] * np.uint64(0x9E3779B97F4A7C15) + (hashed[step:] ^ (hashed[step:] >> np.uint64(29)))
+        have += step
     hashed ^= hashed >> np.uint64(32)
     hashed *= np.uint64(0xD6E8FEB86659FD93)
     # The low bits hold the place, so that minima tell where they stand.
