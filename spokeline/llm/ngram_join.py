@@ -36,7 +36,7 @@ BATCH_SHINGLES = 1 << 21
 CHEAP_CANDIDATES = 64
 MOST_MATCHES = 5
 HUBS = 2
-SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, need int, prefix array<long>"
+SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, rest long, prefix array<long>"
 
 
 def shingle_set(text: str, size: int = WORDS) -> np.ndarray:
@@ -103,10 +103,10 @@ def _sketcher(common, size: int, percent: int) -> Callable:
                 mixed = found * np.uint64(0xC2B2AE3D27D4EB4F)
                 mixed ^= mixed >> np.uint64(31)
                 rows.append((doc_id, n, int(np.bitwise_xor.reduce(mixed).view(np.int64)), int((mixed * mixed).sum().view(np.int64)),
-                             need, found[order[:n - least + need]].view(np.int64)))
+                             least - need, found[order[:n - least + need]].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(),) * 4 + (pa.int32(), pa.list_(pa.int64())))],
-                names=["doc_id", "n_shingles", "low", "high", "need", "prefix"])
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(),) * 5 + (pa.list_(pa.int64()),))],
+                names=["doc_id", "n_shingles", "low", "high", "rest", "prefix"])
 
     return sketch
 
@@ -125,8 +125,25 @@ def _may_link(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _enough(matches: str, percent: int):
+    """Whether sets of ``n_a`` and ``n_b`` shingles that share so many in their prefixes can still be alike enough.
+
+    All shared shingles up to the end of the prefix that ends first are among
+    the matches, so no more than the rest of that set (``rest_a`` or
+    ``rest_b``) can be added. Longer prefixes leave less and so ask for more.
+    """
+    return ((F.col(matches) + F.greatest("rest_a", "rest_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets are alike enough."""
+    pairs = cut_lineage(pairs)
+    if pairs.isEmpty():
+        return pairs
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    path = fresh_dir(texts.sparkSession, "shingle-sets")
+    texts.join(nodes, "doc_id", "left_semi").mapInArrow(_setter(words), "node long, shingles array<long>").write.parquet(path)
+    sets = texts.sparkSession.read.parquet(path)
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
     return cut_lineage(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -163,31 +180,29 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = ["n_shingles", "low", "high"]
     classes = cut_lineage(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("node")))
     entries = (sketches.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "need"))
+               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "rest"))
     repeated = entries.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("token")
     entries.join(repeated, "token").write.parquet(f"{root}/lists")
     lists = spark.read.parquet(f"{root}/lists")
-    nodes = lists.select(F.col("node").alias("doc_id")).distinct()
-    texts.join(nodes, "doc_id", "left_semi").mapInArrow(_setter(words), "node long, shingles array<long>").write.parquet(f"{root}/sets")
-    sets = spark.read.parquet(f"{root}/sets")
 
     # Each list names two of its documents, the first by id and one by chance; each node tries those it meets most often.
-    named = lists.groupBy("token").agg(*(F.min_by(F.struct("node", "n"), by).alias(f"hub{i}")
+    named = lists.groupBy("token").agg(*(F.min_by(F.struct("node", "n", "rest"), by).alias(f"hub{i}")
                                          for i, by in enumerate(("node", F.xxhash64("node")))))
-    met = (lists.join(named, "token").select("node", "n", F.explode(F.array("hub0", "hub1")).alias("hub"))
-           .select("node", "n", F.col("hub.node").alias("a"), F.col("hub.n").alias("hub_n"))
-           .where(F.col("node") != F.col("a")).where(_may_link("n", "hub_n", percent)).groupBy("node", "a").count())
-    tried = (met.groupBy(F.col("node").alias("b")).agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("hubs"))
-             .select("b", F.explode(F.slice("hubs", 1, HUBS)).alias("hub")).select(F.col("hub.a").alias("a"), "b"))
-    edges = _verified(tried, sets, percent)
+    met = (lists.join(named, "token").select("node", "n", "rest", F.explode(F.array_distinct(F.array("hub0", "hub1"))).alias("hub"))
+           .where("node <> hub.node").groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b"))
+           .agg(F.count("*").alias("matches"), *(F.first(c).alias(name) for c, name in (
+               ("n", "n_b"), ("rest", "rest_b"), ("hub.n", "n_a"), ("hub.rest", "rest_a")))))
+    tried = (met.where(_enough("matches", percent)).groupBy("b")
+             .agg(F.sort_array(F.collect_list(F.struct("matches", "a")), False).alias("hubs"))
+             .select(F.explode(F.slice("hubs", 1, HUBS)).alias("hub"), "b").select("hub.a", "b"))
+    edges = _verified(tried, texts, words, percent)
     rows = _grouped(lists, edges)
-    left, right = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "need", "group"))) for side in "ab")
+    left, right = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "rest", "group"))) for side in "ab")
     pairs = (left.join(right, "token").where("group_a <> group_b AND node_a < node_b").where(_may_link("n_a", "n_b", percent))
              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-             .agg(F.count("*").alias("matches"), F.first(F.least("need_a", "need_b")).alias("need"))
-             .where("matches >= need").select("a", "b"))
-    found = _verified(pairs, sets, percent)
-    edges = edges.unionAll(found)
+             .agg(F.count("*").alias("matches"), *(F.first(c).alias(c) for c in ("n_a", "rest_a", "n_b", "rest_b")))
+             .where(_enough("matches", percent)).select("a", "b"))
+    edges = edges.unionAll(_verified(pairs, texts, words, percent))
     groups = classes.join(connected_components(edges), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (sketches.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
