@@ -244,7 +244,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, breaks: np.ndarray, mos
     """
     before = np.full(len(text), -1, np.int64)
     before[order[1:]] = order[:-1]
-    compare = np.append(True, before[1:] != before[:-1] + 1)[:len(text)] | (before < 0)
+    compare = np.append(True, (before[1:] != before[:-1] + 1) | (before[:-1] < 0))[:len(text)] | (before < 0)
     compare[breaks] = True
     places = np.flatnonzero(compare)
     found, active, words = np.zeros(len(places), np.int64), np.flatnonzero(before[places] >= 0), _words_at(text)
