@@ -11,9 +11,24 @@ from pyspark.sql import Column, functions as F
 
 
 def parse(c: Column | str) -> Column:
-    """Text -> variant; null when the text is not valid JSON."""
+    """Text -> variant; null when the text is not one complete JSON value.
+
+    Spark's parser ignores what follows a value. The text is therefore parsed
+    as the first item of an array that ends with a hash of the text.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    end = F.xxhash64(c)
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == end, F.variant_get(both, "$[0]", "variant"))
+
+
+def read_complete(c: Column | str, schema: str) -> Column:
+    """``from_json`` for texts that are one complete JSON value; null for all others."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_parse_json(c)
+    end = F.xxhash64(c).cast("string")
+    whole = F.from_json(F.concat(F.lit('{"value":'), c, F.lit(',"end":"'), end, F.lit('"}')),
+                        f"struct<value: {schema}, end: string>")
+    return F.when(whole["end"] == end, whole["value"])
 
 
 def kind(v: Column) -> Column:

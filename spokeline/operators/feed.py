@@ -21,7 +21,7 @@ ENVELOPE_SCHEMA = "struct<incidents: array<string>>"
 def envelope_records(body: Column | str) -> Column:
     """The ``incidents`` array of a body as JSON texts; null for a bad or missing array."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, ENVELOPE_SCHEMA)["incidents"]
+    return J.read_complete(body, ENVELOPE_SCHEMA)["incidents"]
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from spokeline.functions import jsonkinds as J
 from spokeline.functions.timefmt import day_start
 from spokeline.schema import LEDGER_COLUMNS, SECONDS_PER_DAY, STAGES
 from spokeline.session import read_table
@@ -106,7 +107,7 @@ def import_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     blank = F.col("content").isNull() | F.col("content").rlike(r"^\s*$")
     parsed = files.select("file_id", "file_name", blank.alias("blank"),
-                          F.from_json("content", "map<string,array<string>>").alias("doc"))
+                          J.read_complete("content", "map<string,array<string>>").alias("doc"))
     rejected = parsed.where(~F.col("blank") & F.col("doc").isNull()).select("file_id", "file_name")
     entries = parsed.select("file_id", F.explode("doc").alias("label", "e"))
     def flag(i: int) -> Column:

@@ -50,22 +50,21 @@ def nightly_run(spark: SparkSession, lake: Lake, ledger: LedgerLog, responses: D
 
 
 def drain_backlog(spark: SparkSession, lake: Lake, ledger: LedgerLog, responses: DataFrame,
-                  staged: DataFrame, max_passes: int = 10) -> DataFrame:
+                  staged: DataFrame) -> DataFrame:
     """Repeat passes until a pass changes nothing; returns the final ledger.
 
     Each pass can only set flags, and there are three per day, so the loop
-    ends; ``max_passes`` guards against a feed that keeps changing.
+    ends.
     ``responses`` is read on every pass, so it must be repeatable (recorded
     answers, e.g. the materialised output of a feed scan).
     """
     state = ledger_state(ledger)
-    for _ in range(max_passes):
+    while True:
         run_once(spark, lake, ledger, responses, staged, repeatable=True)
         new_state = ledger_state(ledger)
         if new_state == state:
-            break
+            return ledger.read()
         state = new_state
-    return ledger.read()
 
 
 # Reference SQL (DuckDB): the ledger after draining, from per-day feed completeness.

@@ -24,7 +24,7 @@ from spokeline.schema import LATEST_COLUMNS, LEDGER_COLUMNS, RECORD_FIELDS, REPO
 from spokeline.session import read_table
 from spokeline.sources import layers as LY
 from spokeline.sources.feed_source import scan_feed
-from spokeline.sources.landing import encode_record, land_lines, read_landed
+from spokeline.sources.landing import encode_record, land_lines, read_landed, stage_lines
 from spokeline.sources.ledger_store import LedgerLog
 
 
@@ -132,11 +132,13 @@ def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RU
     lake = LY.fresh_lake(spark, "nightly", zones=True)
     log = open_ledger(spark, lake, tables_dir)
     register_run_day(spark, log, run_date)
+    lines = read_table(spark, tables_dir, "landed_lines")
+    # Days landed before this run are in the raw zone already.
+    stage_lines(lines.join(log.read().where("landed").select("batch_date"), "batch_date", "left_semi"), lake.raw_zone_path)
     recorded = f"{tables_dir.rstrip('/')}/feed_responses.parquet"
     areas = sorted(r["area"] for r in spark.read.parquet(recorded).select("area").distinct().collect())
     answers = scan_feed(spark, feed_windows(log.read(), areas), replay=recorded)
-    return nightly_run(spark, lake, log, answers, read_table(spark, tables_dir, "landed_lines"),
-                       run_date).select(*LEDGER_COLUMNS)
+    return nightly_run(spark, lake, log, answers, lines, run_date).select(*LEDGER_COLUMNS)
 
 
 def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:

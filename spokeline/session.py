@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every time rule here is UTC."""
+    """Pin the session time zone to UTC, and read JSON objects that repeat a key by its last value."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -13,15 +13,18 @@ Options:
   "occurred_after", "occurred_before"}`` objects;
 * ``url``: the feed endpoint for live HTTP requests; or ``replay``: a
   Parquet folder of recorded responses to answer from instead;
-* ``per_page`` (default 100), ``max_pages`` (default 1000; reaching it
-  leaves the day incomplete), ``max_attempts`` (default 4),
-  ``timeout_s`` (default 30), ``retry_wait_s`` (default 2).
+* ``per_page`` (default 100); for live requests also ``max_attempts`` per
+  page (default 4), ``timeout_s`` (default 30), ``retry_wait_s`` (default 2).
+
+Pages are read until the first empty one. A feed that repeats a page, or a page
+without a good answer, leaves the day incomplete, so it stays pending.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import json
 import time
 import urllib.error
@@ -136,17 +139,18 @@ class FeedReader(DataSourceReader):
     def read(self, partition: FeedWindow):
         opts = self.options
         per_page = int(opts.get("per_page", 100))
-        max_pages = int(opts.get("max_pages", 1000))
-        max_attempts = int(opts.get("max_attempts", 4))
         wait = float(opts.get("retry_wait_s", 2))
         if "replay" in opts:
-            transport, wait = ReplayTransport(opts["replay"], partition), 0.0
+            # Every recorded answer counts, up to the first good one.
+            transport, wait, attempts = ReplayTransport(opts["replay"], partition), 0.0, lambda: itertools.count(1)
         else:
             transport = HttpTransport(opts["url"], float(opts.get("timeout_s", 30)))
+            attempts = lambda: range(1, int(opts.get("max_attempts", 4)) + 1)
+        previous = None
         day = dt.date.fromisoformat(partition.batch_date)
-        for page in range(1, max_pages + 1):
+        for page in itertools.count(1):
             records = None
-            for attempt in range(1, max_attempts + 1):
+            for attempt in attempts():
                 status, body, received, rid = transport.get(partition, page, per_page, attempt)
                 if rid is None:
                     break
@@ -156,8 +160,10 @@ class FeedReader(DataSourceReader):
                 if records is not None:
                     break
                 time.sleep(wait * attempt)
-            if records is None or records == 0:
+            # A feed that gives one page again and again would never end: the day stays incomplete.
+            if not records or body == previous:
                 return
+            previous = body
 
 
 class IncidentFeedSource(DataSource):

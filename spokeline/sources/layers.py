@@ -183,9 +183,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_snapshot(layer_rows: DataFrame, path: str) -> None:
     """Write each batch day's rows as JSON under ``batch_date=<day>``, replacing only those days.
 
+    Each record holds the whole row, ``year``, ``month`` and ``day`` included.
     Spark's JSON writer leaves out null-valued fields.
     """
-    (layer_rows.withColumn("batch_date", date_from_parts()).drop(*PARTITION_COLUMNS)
+    (layer_rows.withColumn("batch_date", date_from_parts())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_date").json(path))
 

@@ -57,7 +57,8 @@ def test_snapshots_replace_only_written_days(spark, tmp_path):
     LY.write_snapshot(rows, path)
     LY.write_snapshot(rows.where("day = '02'"), path)
     got = sorted((r.batch_date.day, r.record) for r in LY.read_snapshot(spark, path).collect())
-    assert got == [(1, '{"id":1}'), (2, '{"id":2,"title":"b"}')]
+    assert got == [(1, '{"id":1,"year":"2025","month":"03","day":"01"}'),
+                   (2, '{"id":2,"title":"b","year":"2025","month":"03","day":"02"}')]
 
 
 def test_replace_table_is_whole_and_repeatable(spark):
@@ -101,7 +102,9 @@ def test_snapshot_of_the_final_layer_matches_reference_sql(spark, sf01):
     SELECT batch_date, CAST(to_json({'id': id, 'type': type, 'title': title, 'description': description,
            'location_description': location_description, 'image_url': media.image_url,
            'occurred_at': strftime(make_timestamp(occurred_at * 1000000), '%Y-%m-%d %H:%M:%S'),
-           'updated_at': strftime(make_timestamp(updated_at * 1000000), '%Y-%m-%d %H:%M:%S')}) AS VARCHAR) AS record
+           'updated_at': strftime(make_timestamp(updated_at * 1000000), '%Y-%m-%d %H:%M:%S'),
+           'year': strftime(batch_date, '%Y'), 'month': strftime(batch_date, '%m'),
+           'day': strftime(batch_date, '%d')}) AS VARCHAR) AS record
     FROM incident_versions
     """
     assert_same(LY.read_snapshot(spark, path), sf01, sql, ("record",), missing_is_null=True)
