@@ -8,8 +8,8 @@ candidates, so its prefix is lengthened and more shared shingles are required
 before a pair is verified on the whole sets.
 
 Only links that can still join two groups are looked for. Documents with equal
-sets are one node. First each node is compared with the one or two documents
-that its prefix lists name most often, which joins most copies; all remaining
+sets are one node. First each node is compared with the document that its
+prefix lists name most often, which joins most copies; all remaining
 pairs across groups are then generated, counted and verified, so no link is
 lost and large groups of copies don't expand into all their pairs.
 """
@@ -35,7 +35,7 @@ COMMON_IN_BATCH = 4
 BATCH_SHINGLES = 1 << 21
 CHEAP_CANDIDATES = 64
 MOST_MATCHES = 5
-HUBS = 2
+HUBS = 1
 SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, rest long, prefix array<long>"
 
 

@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, by suffix arrays over content shards.
 
 Two documents that share a string of 50 bytes also share its *anchor*: the
-24-byte string with the smallest hash among those inside it. Everything is
+16-byte string with the smallest hash among those inside it. Everything is
 dealt out by anchors, so equal strings meet in one shard without comparing
 shards pair by pair:
 
@@ -30,7 +30,7 @@ from spokeline.llm.common import id_and_text, read_table
 from spokeline.session import fresh_dir
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
 BATCH_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 #: A slice holds the strings of one anchor, at most this many bytes, and is followed by a byte that no UTF-8 text has.
@@ -154,6 +154,19 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(rows, [pa.int64(), pa.binary()], ["doc_id", "keys"])])
 
 
+def _claim(owner: dict[bytes, tuple[int, int, list[int]]], covered: list[tuple[int, int, int]],
+           text: bytes, doc_id: int, at: int, shard: int = 0) -> None:
+    """Give a slice to the smallest document that has it; what others have of it is covered."""
+    held = owner.get(text)
+    if held is None or held[0] > doc_id:
+        owner[text] = doc_id, shard, [at]
+        covered += ((held[0], start, start + len(text)) for start in (held[2] if held else ()))
+    elif held[0] == doc_id:
+        held[2].append(at)
+    else:
+        covered.append((doc_id, at, at + len(text)))
+
+
 SLICES_TYPE = "shard long, text binary, docs binary, starts binary, ends binary"
 
 
@@ -173,14 +186,7 @@ def _slices(shards: int) -> Callable:
                 shared = np.isin(key, np.frombuffer(b"".join(known), np.uint64))
                 for shard, a, b in zip((key[shared] % np.uint64(shards)).tolist(), first[shared].tolist(),
                                        (last[shared] + LENGTH).tolist()):
-                    held = owner.get(text[a:b])
-                    if held is None or held[0] > doc_id:
-                        owner[text[a:b]] = doc_id, shard, [a]
-                        covered += ((held[0], at, at + b - a) for at in (held[2] if held else ()))
-                    elif held[0] == doc_id:
-                        held[2].append(a)
-                    else:
-                        covered.append((doc_id, a, b))
+                    _claim(owner, covered, text[a:b], doc_id, a, shard)
             parts = sorted(((shard, doc, at, text) for text, (doc, shard, places) in owner.items() for at in places),
                            key=lambda part: part[0])
             rows = []
@@ -269,10 +275,19 @@ def _covered(table: pa.Table) -> pa.Table:
             for row in rows if not row["text"]]
     texts = [row for row in rows if row["text"]]
     if texts:
-        text = np.frombuffer(b"".join(row["text"] for row in texts), np.uint8)
-        docs, starts, ends = (np.frombuffer(b"".join(row[c] for row in texts), kind)
-                              for c, kind in (("docs", np.int64), ("starts", np.int32), ("ends", np.int32)))
-        lengths = (ends - starts).astype(np.int64) + 1
+        # Equal slices of different batches meet here; only the smallest document's needs sorting.
+        owner: dict[bytes, tuple[int, int, list[int]]] = {}
+        covered: list[tuple[int, int, int]] = []
+        for row in texts:
+            for part, doc_id, at in zip(row["text"].split(END), np.frombuffer(row["docs"], np.int64).tolist(),
+                                        np.frombuffer(row["starts"], np.int32).tolist()):
+                _claim(owner, covered, part, doc_id, at)
+        if covered:
+            told.append(tuple(np.array(column, kind) for column, kind in zip(zip(*covered), (np.int64, np.int32, np.int32))))
+        parts = [(part, doc_id, at) for part, (doc_id, _, places) in owner.items() for at in places]
+        text = np.frombuffer(END.join(part for part, _, _ in parts) + END, np.uint8)
+        docs, starts = np.array([doc_id for _, doc_id, _ in parts]), np.array([at for _, _, at in parts], np.int32)
+        lengths = np.array([len(part) + 1 for part, _, _ in parts])
         offsets = np.cumsum(lengths) - lengths
         order = suffix_array(text, LENGTH)
         prefixes = common_prefixes(text, order, offsets, SLICE_BYTES + 1)
