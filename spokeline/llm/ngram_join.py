@@ -111,13 +111,18 @@ def _sketcher(common, size: int, percent: int) -> Callable:
     return sketch
 
 
-def _setter(size: int) -> Callable:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(size: int, percent: int) -> Callable:
+    """Keep the pairs whose texts' whole sets are alike enough."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shingle_set(text, size).view(np.int64) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
+            found = []
+            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
+                one, other = shingle_set(left, size), shingle_set(right, size)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                found.append(shared * 100 >= (len(one) + len(other) - shared) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    return sets
+    return keep
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -140,14 +145,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     pairs = cut_lineage(pairs)
     if pairs.isEmpty():
         return pairs
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = fresh_dir(texts.sparkSession, "shingle-sets")
-    texts.join(nodes, "doc_id", "left_semi").mapInArrow(_setter(words), "node long, shingles array<long>").write.parquet(path)
-    sets = texts.sparkSession.read.parquet(path)
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - shared
-    return cut_lineage(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                       .where(shared * 100 >= union * percent).select("a", "b"))
+    # Texts are smaller on the way than their sets.
+    return cut_lineage(pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
+                       .mapInArrow(_alike(words, percent), "a long, b long"))
 
 
 def _grouped(lists: DataFrame, edges: DataFrame) -> DataFrame:
