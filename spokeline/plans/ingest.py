@@ -61,7 +61,7 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
     days_df = spark.createDataFrame([(d,) for d in landed_days], "batch_date date")
     records = complete_day_records(asked, status_rows, days_df)
     if landed_days:
-        land_lines(records, landing)
+        land_lines(records, landing, days=landed_days)
         ledger.mark(days_df, "fetch", "land")
     return records, failed, landed_days
 

@@ -27,7 +27,7 @@ def promote_batches(spark: SparkSession, ledger: LedgerLog, staged: DataFrame,
     days = collect_days(eligible_days(ledger.read(), "land"))
     if not days:
         return days
-    stage_lines(staged.where(day_filter(days)), raw_zone)
+    stage_lines(staged.where(day_filter(days)), raw_zone, days)
     ledger.mark(spark.createDataFrame([(d,) for d in days], "batch_date date"), "land")
     return days
 

@@ -52,27 +52,9 @@ def part_filter(days: Sequence[dt.date]):
     return F.concat_ws("-", "year", "month", "day").isin(keys) if days else F.lit(False)
 
 
-def balance_days(lines: DataFrame) -> DataFrame:
-    """Spread a narrow input so each task holds rows of one batch day.
-
-    Only when the scan yields fewer splits than cores (as
-    :func:`spokeline.session.spread`). Each day gets tasks in proportion to
-    its rows, so a day holding most rows still spreads over most tasks,
-    while each task writes one file into one day's partition instead of one
-    file into every day. Counting rows per day reads only the day column.
-    """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() >= target:
-        return lines
-    counts = {r["batch_date"]: r["n"] for r in
-              lines.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    if not total:
-        return lines
-    slots = {d: max(1, round(target * n / total)) for d, n in counts.items()}
-    per_day = F.create_map(*[x for d, k in slots.items() for x in (F.lit(d), F.lit(k))])
-    salt = F.pmod(F.xxhash64(*lines.columns), per_day[F.col("batch_date")])
-    return lines.repartition(sum(slots.values()), F.col("batch_date"), salt)
+def gather_days(lines: DataFrame) -> DataFrame:
+    """Bring lines of one day together, so that a task writes into few days; adaptive execution splits large days."""
+    return lines.hint("rebalance", "batch_date")
 
 
 def raw_layer(lines: DataFrame) -> DataFrame:
@@ -95,16 +77,14 @@ def latest_from_final(final: DataFrame) -> DataFrame:
     return latest_records(final_as_versions(final))
 
 
-def table_days(spark: SparkSession, name: str) -> set[dt.date]:
-    """Batch days that have a partition in a day-partitioned table (empty when it does not exist)."""
-    if not spark.catalog.tableExists(name):
-        return set()
-    parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    days = set()
-    for row in parts:
-        kv = dict(p.split("=", 1) for p in row[0].split("/"))
-        days.add(dt.date(int(kv["year"]), int(kv["month"]), int(kv["day"])))
-    return days
+def write_latest(spark: SparkSession, lake: LY.Lake) -> None:
+    """Rebuild the latest table from the whole final layer."""
+    LY.replace_table(spark, lake.latest_table, lake.latest_path, latest_from_final(spark.table(lake.table("final"))))
+
+
+def write_day_reports(spark: SparkSession, lake: LY.Lake, days: Sequence[dt.date]) -> None:
+    """Report the given days from the final layer."""
+    LY.write_report(spark, lake, layer_report(read_final_days(spark, lake, days)), days)
 
 
 def read_final_days(spark: SparkSession, lake: LY.Lake, days: Sequence[dt.date]) -> DataFrame:
@@ -117,43 +97,45 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     """Build every layer, snapshot, report and the latest table for ``days`` of ``lines``.
 
     ``lines`` holds ``batch_date, file_path, line_no, line``; blank lines are
-    dropped, every other line becomes one row in each layer.
+    dropped, every other line becomes one row in each layer. A named day
+    without lines ends empty everywhere, whatever an earlier run wrote, so
+    this also reloads days through the whole chain.
     """
     hook = on_write or (lambda name: None)
     use_utc(spark)
     LY.create_namespaces(spark, lake)
     # New days can be merged into the latest table; replacing a day needs a rebuild.
     merge = spark.catalog.tableExists(lake.latest_table) and not (
-        set(days) & table_days(spark, lake.table("final")))
+        set(days) & LY.table_days(spark, lake.table("final")))
     todo = lines.where(day_filter(days))
 
-    LY.write_layer(spark, lake, "raw", raw_layer(balance_days(todo)))
+    LY.write_layer(spark, lake, "raw", raw_layer(gather_days(todo)), days=days)
     hook("raw")
     raw = spark.table(lake.table("raw")).where(part_filter(days))
 
     initial = initial_projection(raw.select(
         *[c for c in RAW_COLUMNS if c not in ("file_path", "line_no", "payload", "corrupt")])
     ).select(*INITIAL_COLUMNS)
-    LY.write_snapshot(initial, lake.snapshot_path("initial"))
-    hook("initial_snapshot")
-    LY.write_layer(spark, lake, "initial", initial)
+    LY.write_layer(spark, lake, "initial", initial, days=days)
     hook("initial")
+    initial = spark.table(lake.table("initial")).where(part_filter(days))
+    LY.write_snapshot(initial.select(*INITIAL_COLUMNS), lake.snapshot_path("initial"), days)
+    hook("initial_snapshot")
 
-    final = final_projection(spark.table(lake.table("initial")).where(part_filter(days))).select(*FINAL_COLUMNS)
-    LY.write_snapshot(final, lake.snapshot_path("final"))
-    hook("final_snapshot")
-    LY.write_layer(spark, lake, "final", final)
+    LY.write_layer(spark, lake, "final", final_projection(initial).select(*FINAL_COLUMNS), days=days)
     hook("final")
+    LY.write_snapshot(read_final_days(spark, lake, days), lake.snapshot_path("final"), days)
+    hook("final_snapshot")
 
-    LY.write_report(spark, lake, layer_report(read_final_days(spark, lake, days)))
+    write_day_reports(spark, lake, days)
     hook("report")
 
     if merge:
         latest = merge_latest(spark.table(lake.latest_table),
                               final_as_versions(read_final_days(spark, lake, days)))
+        LY.replace_table(spark, lake.latest_table, lake.latest_path, latest)
     else:
-        latest = latest_from_final(spark.table(lake.table("final")))
-    LY.replace_table(spark, lake.latest_table, lake.latest_path, latest)
+        write_latest(spark, lake)
     hook("latest")
 
 

@@ -2,7 +2,10 @@
 
 Reloading replaces each named day's partition with the given rows; a named
 day without rows ends empty, and days not named are left untouched. Running
-it again gives the same table.
+it again gives the same table. What is derived from the final layer, the
+report and the latest table, follows when that layer is reloaded. To reload
+days through every layer from their lines, use
+:func:`spokeline.plans.refine.refine`.
 """
 
 from __future__ import annotations
@@ -12,19 +15,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from spokeline.plans.refine import part_filter
+from spokeline.plans.refine import part_filter, write_day_reports, write_latest
 from spokeline.sources import layers as LY
 
 
 def reload_days(spark: SparkSession, lake: LY.Lake, layer: str, rows: DataFrame,
                 days: Sequence[dt.date]) -> None:
     """Replace the ``days`` partitions of ``layer`` with those days of ``rows`` (``year, month, day`` text)."""
-    todo = rows.where(part_filter(days))
-    present = {(r["year"], r["month"], r["day"]) for r in
-               todo.select("year", "month", "day").distinct().collect()}
-    LY.write_layer(spark, lake, layer, todo, replace=True)
-    missing = [(d.strftime("%Y"), d.strftime("%m"), d.strftime("%d")) for d in days]
-    LY.empty_days(spark, lake.table(layer), [p for p in missing if p not in present])
+    LY.write_layer(spark, lake, layer, rows.where(part_filter(days)), days=days)
+    if layer == "final" and spark.catalog.tableExists(lake.report_table):
+        write_day_reports(spark, lake, days)
+    if layer == "final" and spark.catalog.tableExists(lake.latest_table):
+        write_latest(spark, lake)
 
 
 def partition_days(layer: DataFrame) -> list[dt.date]:

@@ -6,7 +6,10 @@ again gives the same lines, not twice as many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from spokeline.schema import LANDED_LINE_SCHEMA
 from spokeline.session import spread
@@ -17,11 +20,27 @@ def encode_record(df: DataFrame, fields: list[str]) -> DataFrame:
     return spread(df).select("*", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
 
 
-def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Write ``batch_date, line`` rows as text under ``path/batch_date=<day>``, replacing those days."""
-    (lines.select("batch_date", F.col(line_col).alias("value"))
+def replace_days(rows: DataFrame, path: str, source: str, days: Collection[dt.date] = ()) -> None:
+    """Write ``rows`` under ``path/batch_date=<day>``, replacing each of their days whole.
+
+    ``days`` names further days that are replaced: those without rows end
+    empty. The days written are observed during the write, not counted first.
+    """
+    written = Observation()
+    (rows.observe(written, F.collect_set("batch_date").alias("days"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").text(path))
+     .partitionBy("batch_date").format(source).save(path))
+    absent = set(days) - set(written.get["days"])
+    if absent:
+        nothing = rows.sparkSession.createDataFrame(
+            [], T.StructType([f for f in rows.schema.fields if f.name != "batch_date"]))
+        for day in sorted(absent):
+            nothing.write.mode("overwrite").format(source).save(f"{path}/batch_date={day}")
+
+
+def land_lines(lines: DataFrame, path: str, line_col: str = "line", days: Collection[dt.date] = ()) -> None:
+    """Write ``batch_date, line`` rows as text under ``path/batch_date=<day>``, replacing those and the named days."""
+    replace_days(lines.select("batch_date", F.col(line_col).alias("value")), path, "text", days)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -30,11 +49,9 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
             .select("batch_date", F.col("value").alias("line")))
 
 
-def stage_lines(lines: DataFrame, path: str) -> None:
-    """Write staged lines keeping file and line number, replacing the days written."""
-    (lines.select(*[f.name for f in LANDED_LINE_SCHEMA.fields])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(path))
+def stage_lines(lines: DataFrame, path: str, days: Collection[dt.date] = ()) -> None:
+    """Write staged lines keeping file and line number, replacing their days and the named ones."""
+    replace_days(lines.select(*[f.name for f in LANDED_LINE_SCHEMA.fields]), path, "parquet", days)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

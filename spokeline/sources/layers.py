@@ -11,15 +11,18 @@ written to its own folder and the table is then pointed at it.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from spokeline.functions.timefmt import date_from_parts
 from spokeline.schema import LANDED_LINE_SCHEMA, PARTITION_COLUMNS, RECORD_SCHEMA
 from spokeline.session import fresh_dir, fresh_prefix
+from spokeline.sources.landing import replace_days
 
 LAYERS = ("raw", "initial", "final")
 
@@ -112,36 +115,67 @@ def dynamic_overwrite(spark: SparkSession):
         spark.conf.set(key, old)
 
 
+def declare_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Declare an empty day-partitioned table over ``path``.
+
+    The folder may hold files, as after a first load that was stopped; they
+    are not part of the table until their days are written or recovered.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+              f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
+
+
 def create_partitioned_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> bool:
     """Create a day-partitioned table from ``df`` on its first load; False when it already exists."""
     if spark.catalog.tableExists(name):
         return False
-    df.write.partitionBy(*PARTITION_COLUMNS).option("path", path).saveAsTable(name)
+    write_days(spark, name, path, df)
     return True
 
 
-def write_days(spark: SparkSession, name: str, path: str, df: DataFrame, replace: bool = True) -> str:
+def table_days(spark: SparkSession, name: str) -> set[dt.date]:
+    """Batch days that have a partition in a day-partitioned table (empty when it does not exist)."""
+    if not spark.catalog.tableExists(name):
+        return set()
+    days = set()
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        kv = dict(p.split("=", 1) for p in row[0].split("/"))
+        days.add(dt.date(int(kv["year"]), int(kv["month"]), int(kv["day"])))
+    return days
+
+
+def write_days(spark: SparkSession, name: str, path: str, df: DataFrame, replace: bool = True,
+               days: Collection[dt.date] = ()) -> str:
     """Write ``df`` into a day-partitioned table, creating it on first load.
 
     The table is looked up in the catalog first. Existing tables get the
     rows appended, or (``replace``) each day present in ``df`` replaced
-    whole; the catalog learns the new partitions in the same write.
-    Returns ``created``, ``replaced`` or ``appended``.
+    whole; the catalog learns the new partitions in the same write. ``days``
+    names days that are replaced even if ``df`` has no rows for them: they
+    end empty. Returns ``created``, ``replaced`` or ``appended``.
     """
-    if create_partitioned_table(spark, name, path, df):
-        return "created"
+    created = not spark.catalog.tableExists(name)
+    if created:
+        declare_table(spark, name, path, df.schema)
     ordered = df.select(*spark.table(name).columns)
-    if replace:
-        with dynamic_overwrite(spark):
-            ordered.write.insertInto(name, overwrite=True)
-        return "replaced"
-    ordered.write.insertInto(name)
-    return "appended"
-
-
-def write_layer(spark: SparkSession, lake: Lake, layer: str, df: DataFrame, replace: bool = True) -> str:
+    if not (created or replace):
+        ordered.write.insertInto(name)
+        return "appended"
+    written = Observation()
+    with dynamic_overwrite(spark):
+        (ordered.observe(written, F.collect_set(F.concat_ws("-", *PARTITION_COLUMNS)).alias("days"))
+         .write.insertInto(name, overwrite=True))
+    absent = {day for day in days if day.isoformat() not in written.get["days"]}
+    if absent:
+        empty_days(spark, name, [tuple(day.isoformat().split("-")) for day in sorted(absent & table_days(spark, name))])
+    return "created" if created else "replaced"
+
+
+def write_layer(spark: SparkSession, lake: Lake, layer: str, df: DataFrame, replace: bool = True,
+                days: Collection[dt.date] = ()) -> str:
     """Write one layer's rows, replacing (default) or appending their day partitions."""
-    return write_days(spark, lake.table(layer), lake.table_path(layer), df, replace)
+    return write_days(spark, lake.table(layer), lake.table_path(layer), df, replace, days)
 
 
 def empty_days(spark: SparkSession, name: str, days: list[tuple[str, str, str]]) -> None:
@@ -180,15 +214,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path)
 
 
-def write_snapshot(layer_rows: DataFrame, path: str) -> None:
-    """Write each batch day's rows as JSON under ``batch_date=<day>``, replacing only those days.
+def write_snapshot(layer_rows: DataFrame, path: str, days: Collection[dt.date] = ()) -> None:
+    """Write each batch day's rows as JSON under ``batch_date=<day>``, replacing only those and the named days.
 
     Each record holds the whole row, ``year``, ``month`` and ``day`` included.
     Spark's JSON writer leaves out null-valued fields.
     """
-    (layer_rows.withColumn("batch_date", date_from_parts())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").json(path))
+    replace_days(layer_rows.withColumn("batch_date", date_from_parts()), path, "json", days)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -231,11 +263,11 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return rows[0]["v"] if rows else None
 
 
-def write_report(spark: SparkSession, lake: Lake, report: DataFrame) -> str:
-    """Store daily report rows, replacing the reported days."""
+def write_report(spark: SparkSession, lake: Lake, report: DataFrame, days: Collection[dt.date] = ()) -> str:
+    """Store daily report rows, replacing the reported days and the named ones."""
     # Report rows are few per day: gather each day's rows into one task, one file per day.
     rows = report.select("type", "count", *PARTITION_COLUMNS).repartition(*PARTITION_COLUMNS)
-    return write_days(spark, lake.report_table, lake.report_path, rows, replace=True)
+    return write_days(spark, lake.report_table, lake.report_path, rows, days=days)
 
 
 def _layer_schemas() -> dict[str, T.StructType]:
@@ -278,9 +310,7 @@ def attach_tables(spark: SparkSession, lake: Lake) -> list[str]:
             spark.read.schema(schema).parquet(path).limit(0).collect()
         except AnalysisException:
             continue
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
-                  f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
+        declare_table(spark, name, path, schema)
         recover_partitions(spark, name)
         attached.append(name)
     version = current_version(spark, lake.latest_path)

@@ -6,11 +6,15 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeline.operators.ledger import utc_day_entries
-from spokeline.plans.refine import read_final_days, refine_pending
+from spokeline.plans.refine import gather_days, latest_from_final, read_final_days, refine, refine_pending
 from spokeline.plans.reconcile import reconcile_lake
+from spokeline.plans.reload import reload_days
+from spokeline.session import cut_lineage
 from spokeline.sources import layers as LY
+from spokeline.sources.landing import land_lines, read_landed, read_staged, stage_lines
 from spokeline.sources.ledger_store import LedgerLog
 from tests.fixtures import D12, D13, landed_lines
 
@@ -96,20 +100,68 @@ def test_a_new_session_reattaches_the_lake_and_continues(spark):
     assert spark.table(lake.table("final")).where("day = '13'").count() == 8
 
 
-def test_balance_days_gives_a_hot_day_more_tasks(spark):
-    from pyspark.sql import functions as F
+def test_a_large_day_is_written_by_several_tasks(spark):
+    hot, cold = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    lines = spark.range(0, 40_000, 1, 8).select(
+        F.when(F.col("id") % 10 == 0, F.lit(cold)).otherwise(F.lit(hot)).alias("batch_date"),
+        F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        rows = gather_days(lines).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(size)
+    assert len(rows) == 40_000
+    assert len({r.task for r in rows if r.batch_date == hot}) > len({r.task for r in rows if r.batch_date == cold}) >= 1
 
-    from spokeline.plans.refine import balance_days
 
-    hot, cold = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
-    rows = [(hot, "f", i, f"line {i}") for i in range(900)] + [(cold, "g", i, f"line {i}") for i in range(100)]
-    lines = spark.createDataFrame(rows, "batch_date date, file_path string, line_no bigint, line string").coalesce(1)
-    spread = balance_days(lines)
-    assert spread.count() == 1000
-    per_task = (spread.withColumn("task", F.spark_partition_id())
-                .groupBy("task").agg(F.countDistinct("batch_date").alias("days"), F.min("batch_date").alias("d"))
-                .collect())
-    assert all(r.days == 1 for r in per_task)
-    hot_tasks = sum(1 for r in per_task if r.d == hot)
-    cold_tasks = sum(1 for r in per_task if r.d == cold)
-    assert hot_tasks > cold_tasks >= 1
+DAYS = [D12, D13]
+
+
+def test_a_day_refined_again_without_lines_ends_empty_everywhere(spark):
+    lake, log, lines = _setup(spark, "t_emptied")
+    refine_pending(spark, lake, log, lines)
+    assert spark.table(lake.table("final")).where("day = '12'").count() > 0
+    refine(spark, lake, lines.where(F.col("batch_date") != DAYS[0]), DAYS)
+    for name in (*map(lake.table, LY.LAYERS), lake.report_table):
+        assert {r.day for r in spark.table(name).select("day").distinct().collect()} == {"13"}, name
+    for layer in ("initial", "final"):
+        days = LY.read_snapshot(spark, lake.snapshot_path(layer)).select("batch_date").distinct().collect()
+        assert [r.batch_date for r in days] == [DAYS[1]]
+    assert sorted(map(str, spark.table(lake.latest_table).collect())) == sorted(
+        map(str, latest_from_final(spark.table(lake.table("final"))).collect()))
+
+
+def test_landing_and_raw_zone_empty_named_days(spark):
+    lake = LY.fresh_lake(spark, "t_zones", zones=True)
+    lines = spark.createDataFrame([(d, "f", 1, "{}") for d in DAYS], "batch_date date, file_path string, line_no bigint, line string")
+    land_lines(lines, lake.landing_path)
+    stage_lines(lines, lake.raw_zone_path)
+    later = lines.where(F.col("batch_date") == DAYS[1])
+    land_lines(later, lake.landing_path, days=DAYS)
+    stage_lines(later, lake.raw_zone_path, DAYS)
+    assert [r.batch_date for r in read_landed(spark, lake.landing_path).collect()] == [DAYS[1]]
+    assert [r.batch_date for r in read_staged(spark, lake.raw_zone_path).collect()] == [DAYS[1]]
+
+
+def test_latest_follows_a_reload_and_the_next_refine(spark):
+    lake, _, lines = _setup(spark, "t_reload")
+    refine(spark, lake, lines, DAYS[:1])
+    old = spark.table(lake.table("final"))
+    changed = cut_lineage(old.withColumn("id", F.col("id") + 1_000_000))
+    reload_days(spark, lake, "final", changed, DAYS[:1])
+    refine(spark, lake, lines, DAYS[1:])
+    latest = spark.table(lake.latest_table)
+    assert latest.where("id >= 1000000").count() > 0
+    assert sorted(map(str, latest.collect())) == sorted(
+        map(str, latest_from_final(spark.table(lake.table("final"))).collect()))
+
+
+def test_first_load_goes_on_after_a_stop_left_files(spark):
+    lake, log, lines = _setup(spark, "t_leftover")
+    ref_lake, ref_log, _ = _setup(spark, "t_leftover_ref")
+    for layer in LY.LAYERS:
+        spark.range(3).write.parquet(f"{lake.table_path(layer)}/year=2021/month=07/day=12")
+    refine_pending(spark, lake, log, lines)
+    refine_pending(spark, ref_lake, ref_log, lines)
+    assert _state(spark, lake) == _state(spark, ref_lake)
