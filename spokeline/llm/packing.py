@@ -143,7 +143,10 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = SEQUENCE_LE
     ``BLOCK_DOCUMENTS``, enough for bins to fill, so memory is bounded and a
     repeated task packs alike.
     """
-    dealt = lengths.select("doc_id", "n_tokens").repartition("doc_id", "n_tokens").sortWithinPartitions("doc_id", "n_tokens")
+    # A fixed number of tasks: the rows are tiny for the work they take, so by size they would all be merged into a few.
+    tasks = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (lengths.select("doc_id", "n_tokens").repartition(tasks, "doc_id", "n_tokens")
+             .sortWithinPartitions("doc_id", "n_tokens"))
     return dealt.mapInArrow(_packer(tuple(sorted(capacities))), PACKED_TYPE)
 
 
