@@ -36,7 +36,8 @@ class WordEncoder:
         self._words.normalizer = normalizers.Sequence([])
         self._words.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._signs_meet = re.compile(r"[^\w\s][.,]").search
+        # To the tokenizer an underscore is a sign, and so are the separators that Python takes for white space.
+        self._signs_meet = re.compile(r"(?:[^\w\s]|[_\x1c-\x1f])[.,]").search
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -50,10 +51,12 @@ class WordEncoder:
 
     def _chunks(self, text: str) -> list[str]:
         """Split at spaces and, where they stand alone, before commas and full stops."""
-        if "<|" not in text and "İ" not in text and "Σ" not in text and unicodedata.is_normalized("NFC", text):
-            text = text.lower()  # what is excluded here are special tokens and letters that libraries lower in two ways
+        # Excluded are special tokens, letters that libraries lower in two ways, and letters that normalising splits into letter and sign.
+        plain = "<|" not in text and "İ" not in text and "Σ" not in text and unicodedata.is_normalized("NFC", text)
+        if plain:
+            text = text.lower()
         text = text.replace("\n", " ")
-        if not self._signs_meet(text):
+        if plain and not self._signs_meet(text):
             text = text.replace(", ", " , ").replace(". ", " . ")
         return text.split(" ")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.llm import chat, decontaminate, language, licenses, neighbours, ngram_join, packing, pfor, repeats
 from spokeline.llm.token_counts import count_tokens
 from spokeline.llm.token_store import read_token_store, write_token_store
+from spokeline.llm.word_encoder import WordEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, n_tokens string"
@@ -72,6 +73,18 @@ def test_token_store_holds_what_the_library_gives(spark, docs, texts, empty, tmp
     assert read_token_store(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_signs_before_commas_and_stops_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), "rb") as f:
+        data = f.read()
+    texts = ["see _this_. Then", "fill in ____, please", "a snake_case_, b", "_. _, _", "x\x1c, y", "क़. İ, e\u0301. z"]
+    texts += [f"a{chr(c)}, b{chr(c)}. z" for c in range(0x3000)]
+    library = Tokenizer.from_str(data.decode()).encode_batch(texts, add_special_tokens=False)
+    found = WordEncoder(data).encode(texts)
+    assert [text for text, ids, known in zip(texts, found, library) if ids != np.array(known.ids, "<u4").tobytes()] == []
+
+
 def test_token_counts_equal_the_library(docs, texts, empty):
     from sentencepiece import SentencePieceProcessor
 
