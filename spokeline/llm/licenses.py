@@ -1,19 +1,20 @@
-"""Find licence notices in documents: MinHash retrieves templates, exact shingles confirm them.
+"""Find licence notices in documents: MinHash retrieves templates, exact shingles confirm and place them.
 
 Everything runs as DataFrame expressions. A document's words are read in
-windows of eight that start every four words, so any notice lies well inside
-one. A window's set is its pairs of adjacent words. One MinHash value per band
-is compared with those of the templates' own windows; the number of bands
-follows from the least similarity that a window with a whole notice can have.
-A retrieved template is then confirmed by the share of its five-word shingles
-that occurs around the window.
+windows of eight that start every four words. A window's set is its pairs of
+adjacent words, and its MinHash values, one per band, are compared with those
+of the templates' own windows. A notice of twelve words or more holds a whole
+window, which must agree in several bands at once; for a shorter one the
+number of bands follows from the least similarity of a window at its place. A
+retrieved template is confirmed by the share of its five-word shingles that
+occurs there. Where the words of notices overlap, the closest counts.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.llm.common import read_table
@@ -25,6 +26,8 @@ PAIRS = WINDOW_WORDS - 1
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.8
 MISSED = 1e-4
+#: Bands that windows of long notices must share all at once, which common word pairs alone seldom do.
+JOINT_BANDS = 4
 
 #: Notices by which documents state their terms.
 NOTICES = (
@@ -48,10 +51,20 @@ def _words(text: str) -> Column:
     return F.split(F.lower(text), "[^a-z0-9]+")
 
 
-def band_count(templates: list[tuple[str, str]]) -> int:
-    """Bands needed for a window that holds the shortest template to miss it at most once in 10,000 times."""
-    shortest = min(len("".join(c if c.isascii() and c.isalnum() else " " for c in text).split()) for _, text in templates)
-    similarity = min(max(shortest - 1, 1), PAIRS) / PAIRS
+def least_similarity(length: int) -> float:
+    """Least similarity, over all places in a text, of the best window for a whole notice of so many words."""
+    def similarity(start: int, own: int) -> float:
+        known = set(range(own, min(own + PAIRS, length - 1)))
+        shared = len(known.intersection(range(start, start + PAIRS)))
+        return shared / (PAIRS + len(known) - shared)
+
+    return min(max(similarity(start, own) for start in range(first - WINDOW_WORDS, length, STEP)
+                   for own in range(max(length - WINDOW_WORDS, 0) + 1)) for first in range(STEP))
+
+
+def band_count(length: int) -> int:
+    """Bands needed to miss a whole notice of so many words at most once in 10,000 times."""
+    similarity = least_similarity(length)
     return 1 if similarity == 1 else math.ceil(math.log(MISSED) / math.log(1 - similarity))
 
 
@@ -91,48 +104,86 @@ def _shingles(words: Column) -> Column:
         lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " ")))
 
 
+def _placed(found: DataFrame) -> DataFrame:
+    """Where and how far the template of each retrieved window occurs: ``start``, ``end`` and ``share`` are added.
+
+    Every shingle found tells where the notice would start; shingles that
+    agree on it within half the notice's length belong to one occurrence.
+    """
+    size = F.least(F.lit(SHINGLE_WORDS), F.col("length"))
+    first = F.greatest(F.col("at") - F.col("length"), F.lit(0))
+    place = lambda at: F.struct(at.alias("at"), (at + 1 - F.array_position(
+        "shingles", F.array_join(F.slice("around", at + 1, F.col("size")), " "))).cast("int").alias("start"))
+    near = F.filter("places", lambda x: F.abs(x["start"] - F.col("from")) <= F.col("length") / 2)
+    return (found.withColumns({"size": size, "first": first, "around": F.slice("words", first + 1, 2 * F.col("length") + WINDOW_WORDS)})
+            # A shingle that isn't the template's has position 0 there and seems to start behind itself.
+            .withColumn("places", F.filter(F.transform(F.sequence(F.lit(0), F.greatest(F.size("around") - F.col("size"), F.lit(0))), place),
+                                           lambda x: x["start"] <= x["at"]))
+            .withColumn("from", F.explode_outer(F.array_distinct(F.col("places.start"))))
+            .withColumn("near", near)
+            .withColumn("share", F.size(F.array_distinct(F.transform("near", lambda x: F.array_join(
+                F.slice("around", x["at"] + 1, F.col("size")), " ")))) / F.size("shingles"))
+            .where(F.col("share") >= LEAST_SHARE)
+            .withColumns({"start": F.col("origin") + F.col("first") + F.array_min("near.at"),
+                          "end": F.col("origin") + F.col("first") + F.array_max("near.at") + F.col("size")}))
+
+
+def _closest(matches: DataFrame) -> DataFrame:
+    """Drop a match (``doc_id``, ``license``, ``start``, ``end``, ``share``) whose words a closer one of another licence holds in part."""
+    before = Window.partitionBy("doc_id").orderBy("start", "end", "license")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = matches.withColumn("new", (F.col("start") >= F.coalesce(reached, F.lit(0))).cast("int"))
+    rival = F.struct("share", (F.col("end") - F.col("start")).alias("size"), "license", "start", "end")
+    groups = (apart.withColumn("group", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("doc_id", "group").agg(F.sort_array(F.collect_list(rival), asc=False).alias("rivals")))
+    beaten = lambda kept, x: F.exists(kept, lambda k: (k["license"] != x["license"]) & (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    kept = F.aggregate("rivals", F.slice("rivals", 1, 0), lambda kept, x: F.when(beaten(kept, x), kept).otherwise(F.concat(kept, F.array(x))))
+    return groups.select("doc_id", F.explode(kept).alias("match")).select("doc_id", "match.*")
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licences stated in each document: ``doc_id``, ``license``, ``first_word``, ``share``.
 
     One row per document and licence found, with the place of the first
-    notice and the largest share of a template's shingles seen there. Whole
-    texts are scanned; a null or wordless text states none, and repeated
-    document ids count as one document. ``templates`` is a short list of
-    ``(licence, notice)`` of two words or more, since it becomes part of the
-    plan.
+    notice and the largest share of a template's shingles seen. Of notices
+    that share words, such as two versions of a licence, the closest counts;
+    all others are kept. Whole texts are scanned; a null or wordless text
+    states none, and repeated document ids count as one document.
+    ``templates`` is a short list of ``(licence, notice)`` of two words or
+    more, since it becomes part of the plan.
     """
     templates = list(NOTICES if templates is None else templates)
-    spark, bands = docs.sparkSession, band_count(templates)
+    spark = docs.sparkSession
     known = (spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
                                    "template int, license string, text string")
              .select("template", "license", F.array_remove(_words("text"), "").alias("words"))
              .withColumns({"length": F.size("words"), "shingles": _shingles(F.col("words"))}))
-    keys = F.array(*(F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("value")) for i in range(bands)))
+    # A notice is still confirmed when it lacks some words at an end, so it must be retrieved by the rest.
+    needed = {n: band_count(n - max(int((n - SHINGLE_WORDS + 1) * (1 - LEAST_SHARE) + 1e-9), 0))
+              for n, in known.select("length").distinct().collect()}
+    bands = max(JOINT_BANDS, *needed.values())
+    key = lambda band, value: F.struct(F.lit(band).alias("band"), value.alias("value"))
+    # Bands from 0 on count one by one; band -1 stands for the first ones together.
+    values_of = {-1: F.xxhash64(*(F.col(f"band{i}") for i in range(JOINT_BANDS)))} | {i: F.col(f"band{i}") for i in range(bands)}
+    wanted = {band: F.col("length").isin([n for n, count in needed.items() if (count == 1 if band < 0 else 1 < count > band)])
+              for band in values_of}
     index = (_windows(known, F.lit(0), F.size("words") - WINDOW_WORDS, 1, bands)
-             .select("template", "license", "length", "shingles", F.explode(keys).alias("key")).distinct())
+             .select("template", "license", "length", "shingles", F.explode(F.array_compact(F.array(
+                 *(F.when(wanted[band], key(band, value)) for band, value in values_of.items())))).alias("key")).distinct())
     schema = index.schema
     index = index.collect()  # a few values per word of the templates
     values: dict[int, set[int]] = {}
     for row in index:
         values.setdefault(row["key"]["band"], set()).add(row["key"]["value"])
-    hit = [F.when(F.col(f"band{i}").isin(sorted(found)), F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("value")))
-           for i, found in sorted(values.items())]
+    hit = [F.when(values_of[band].isin(sorted(found)), key(band, values_of[band])) for band, found in sorted(values.items())]
     sections = _sections(docs, max(row["length"] for row in index))
     retrieved = (_windows(sections, F.col("lead"), F.least(F.col("lead") + SECTION_WORDS, F.size("words")) - 1, STEP, bands)
                  .withColumn("keys", F.array_compact(F.array(*hit)))
                  .select("doc_id", "origin", "words", "at", F.explode_outer("keys").alias("key")).where("key IS NOT NULL"))
-    around = F.slice("words", F.greatest(F.col("at") - F.col("length"), F.lit(0)) + 1, 2 * F.col("length") + WINDOW_WORDS)
-    seen = F.when(F.col("length") >= SHINGLE_WORDS, F.size(F.array_intersect("shingles", _shingles(around)))
-                  / F.size("shingles")).otherwise(
-        F.contains(F.concat(F.lit(" "), F.array_join(around, " "), F.lit(" ")),
-                   F.concat(F.lit(" "), F.get("shingles", F.lit(0)), F.lit(" "))).cast("double"))
-    templates_by_key = spark.createDataFrame(index, schema)
-    return (retrieved.join(F.broadcast(templates_by_key), "key")
-            .select("doc_id", "license", (F.col("origin") + F.col("at")).cast("long").alias("word"), seen.alias("share"))
-            .where(F.col("share") >= LEAST_SHARE)
-            # Of like notices at one place, such as two versions of a licence, the closest counts.
-            .groupBy("doc_id", "word").agg(F.max_by("license", F.struct("share", "license")).alias("license"), F.max("share").alias("share"))
-            .groupBy("doc_id", "license").agg(F.min("word").alias("first_word"), F.max("share").alias("share")))
+    matches = (_placed(retrieved.join(F.broadcast(spark.createDataFrame(index, schema)), "key"))
+               .groupBy("doc_id", "license", "start", "end").agg(F.max("share").alias("share")))
+    return (_closest(matches).groupBy("doc_id", "license")
+            .agg(F.min("start").cast("long").alias("first_word"), F.max("share").alias("share")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,6 +189,25 @@ def test_licence_notices_are_found(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def _licences_of(spark, texts):
+    """Licences found in each text, whichever word of a line it starts at."""
+    rows = [(100 * shift + i, "so " * shift + text + " and more words follow here") for i, text in enumerate(texts) for shift in range(5)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by_row = {i: tuple(sorted(row.license for row in found if row.doc_id == i)) for i, _ in rows}
+    return [{by_row[100 * shift + i] for shift in range(5)} for i in range(len(texts))]
+
+
+def test_licences_side_by_side_are_all_found(spark):
+    reserved, v2, v3 = "All rights reserved.", *(f"This work is licensed under the GNU General Public License, version {n}." for n in "23")
+    texts = {
+        ("MIT", "proprietary"): f"Released under the MIT License. {reserved}",
+        ("CC-BY-4.0", "proprietary"): f"Licensed under CC BY 4.0. {reserved}",
+        ("GPL-2.0", "GPL-3.0"): f"{v2} {v3}",
+        ("GPL-3.0",): v3,
+    }
+    assert _licences_of(spark, texts.values()) == [{names} for names in texts]
+
+
 def test_neighbours_equal_brute_force_on_few_rows(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.normal(size=8).round(2).tolist() for i in range(120)}
