@@ -208,6 +208,27 @@ def test_licences_side_by_side_are_all_found(spark):
     assert _licences_of(spark, texts.values()) == [{names} for names in texts]
 
 
+def test_usual_licence_headers_are_found(spark):
+    header = """{0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2} as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version."""
+    texts = {
+        ("GPL-3.0",): header.format("Frobnicate", ":", "General Public License", ",", "3"),
+        ("GPL-2.0",): header.format("This program", ";", "General Public License", ";", "2"),
+        ("LGPL-2.1",): header.format("This library", ";", "Lesser General Public\n * License", ";", "2.1"),
+        ("AGPL-3.0",): header.format("This program", ":", "Affero General Public License", ",", "3"),
+        ("ISC",): "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, "
+                  "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        ("Unlicense",): "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        ("CC0-1.0",): "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.",
+        ("EPL-2.0",): "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+        ("Apache-2.0", "MIT"): "Licensed under the Apache License, Version 2.0, or under the MIT license, at your option",
+        (): "The terms of the public library say that you can use it for any purpose with or without a card.",
+    }
+    assert _licences_of(spark, texts.values()) == [{names} for names in texts]
+
+
 def test_neighbours_equal_brute_force_on_few_rows(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.normal(size=8).round(2).tolist() for i in range(120)}
