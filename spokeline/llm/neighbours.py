@@ -3,8 +3,10 @@
 Equal vectors are one node. Nodes first meet others in the leaves of a few
 random partitions of the space. Then, round by round, each node brings its
 neighbours together: Spark joins fetch their vectors, all their pairs are
-compared, and every node keeps the best it has met. Queries walk the finished
-graph, always on to the neighbours of the nearest nodes found so far.
+compared, and every node keeps the best it has met, until hardly any list
+changes. Parts of the graph without a link between them are joined through one
+node each. Queries walk the finished graph, always on to the neighbours of the
+nearest nodes found so far, until they have looked behind all that they keep.
 
 For vectors of unequal length the graph compares them with one coordinate
 added that makes all equally long, so that near in the graph means a large
@@ -20,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeline.llm.common import read_table
+from spokeline.llm.common import read_table, slices
+from spokeline.llm.components import connected_components
 from spokeline.session import cut_lineage
 
 NEAREST = 20
@@ -29,10 +32,12 @@ PARTITIONS = 16
 LEAF = 4096
 BLOCK = 512
 SAMPLE = 5_000
-ROUNDS = 1
+#: The graph is finished when a round changes no more than this share of its entries.
+SETTLED = 0.001
 OFFERS = 4
-LEAF_OFFERS = 8
-STEPS = 2
+#: Enough for a whole answer, so that no group of fewer vectors fills its lists from within.
+LEAF_OFFERS = NEAREST + 1
+ENTRIES = 4096
 FRONTIER = 12
 BEAM = 64
 QUERY_EVERY = 20
@@ -55,15 +60,19 @@ def _pairs(node: np.ndarray, near: np.ndarray, score: np.ndarray) -> dict:
     return {"node": pa.array(node, pa.int64()), "near": pa.array(near, pa.int64()), "score": pa.array(score, pa.float64())}
 
 
-def _best_within(nodes: np.ndarray, vectors: np.ndarray, count: int) -> dict:
-    """For every node its ``count`` best partners among the others."""
+def _best_within(nodes: np.ndarray, vectors: np.ndarray, count: int, fresh: np.ndarray | None = None) -> dict:
+    """For every node its ``count`` best partners among the others; of ``fresh`` nodes, one must be in each pair."""
     count, found = min(count, len(nodes) - 1), []
     for start in range(0, len(nodes) if count > 0 else 0, BLOCK):
         scores = vectors[start:start + BLOCK] @ vectors.T
         rows = np.arange(len(scores))
         scores[rows, start + rows] = -np.inf
+        if fresh is not None:
+            scores[~(fresh[start + rows, None] | fresh)] = -np.inf
         best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-        found.append((np.repeat(nodes[start + rows], count), nodes[best.ravel()], np.take_along_axis(scores, best, 1).ravel()))
+        score = np.take_along_axis(scores, best, 1).ravel()
+        met = score > -np.inf
+        found.append((np.repeat(nodes[start + rows], count)[met], nodes[best.ravel()][met], score[met]))
     return _pairs(*(map(np.concatenate, zip(*found)) if found else (nodes[:0], nodes[:0], nodes[:0])))
 
 
@@ -85,24 +94,28 @@ def _leaf_pairs(table: pa.Table) -> pa.Table:
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the neighbours of each node with one another."""
+    """Compare the neighbours of each node with one another, but for pairs that have met there before."""
     for batch in batches:
         for members in batch.column("members"):
             values = members.values
-            yield pa.RecordBatch.from_pydict(_best_within(values.field("near").to_numpy(), _matrix(values.field("v")), OFFERS))
+            yield pa.RecordBatch.from_pydict(_best_within(values.field("near").to_numpy(), _matrix(values.field("v")), OFFERS,
+                                                             values.field("fresh").to_numpy(zero_copy_only=False)))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best partners of every node; Spark limits groups before it shuffles them."""
+    """The ``count`` best partners of every node, ``fresh`` if all their rows are; Spark limits groups before it shuffles them."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near"))
-    return (pairs.groupBy("node", "near").agg(F.max("score").alias("score")).withColumn("rank", rank)
+    return (pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")).withColumn("rank", rank)
             .where(F.col("rank") <= count).drop("rank"))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """``node``, ``near`` and ``score``: for every node (``node``, ``v``) about ``DEGREE`` near ones, by NN-descent."""
+    """``node``, ``near`` and ``score``: for every node (``node``, ``v``) about ``DEGREE`` near ones, by NN-descent.
+
+    Any two nodes are connected, if links are followed both ways.
+    """
     count, longest = nodes.agg(F.count("*"), F.max(_dot("v", "v"))).first()
-    level = nodes.select("node", F.concat("v", F.array(F.sqrt(F.greatest(F.lit(longest or 0.0) - _dot("v", "v"), F.lit(0.0))))).alias("v"))
+    level = nodes.select("node", F.concat("v", F.array(F.sqrt(F.greatest(F.lit(longest or 0.0) - _dot("v", "v"), F.lit(0.0))))).cast("array<float>").alias("v"))
     level = cut_lineage(level)
     sample = np.array([row["v"] for row in level.orderBy(F.xxhash64("node")).limit(SAMPLE).collect()], float)
     if not len(sample):
@@ -110,18 +123,31 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     bits = max(int(np.ceil(np.log2(count / LEAF))), 0)
     normals = np.random.default_rng(7).normal(size=(PARTITIONS, bits, sample.shape[1]))
     middles = np.median(np.einsum("nd,pbd->npb", sample, normals), axis=0)
-    placed = level.mapInArrow(_leaves(normals, middles), "node long, v array<double>, leaves array<long>").select("node", "v", F.explode("leaves").alias("leaf"))
+    placed = level.mapInArrow(_leaves(normals, middles), "node long, v array<float>, leaves array<long>").select("node", "v", F.explode("leaves").alias("leaf"))
     # Crowded leaves are split at random, so that no task compares more than some thousand vectors.
     parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
     graph = cut_lineage(_best(placed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
-                              .groupBy("leaf", "part").applyInArrow(_leaf_pairs, PAIRS_TYPE), DEGREE))
+                              .groupBy("leaf", "part").applyInArrow(_leaf_pairs, PAIRS_TYPE).withColumn("fresh", F.lit(True)), DEGREE))
     vectors = level.withColumnRenamed("node", "near")
-    for _ in range(ROUNDS):
-        met = (graph.join(vectors, "near").groupBy("node").agg(F.collect_list(F.struct("near", "v")).alias("members"))
-               .select("members").mapInArrow(_introduce, PAIRS_TYPE))
+    changed = entries = graph.count()
+    while changed > SETTLED * entries:
+        met = (graph.join(vectors, "near").groupBy("node").agg(F.collect_list(F.struct("near", "v", "fresh")).alias("members"))
+               .where(F.exists("members", lambda x: x["fresh"])).select("members").mapInArrow(_introduce, PAIRS_TYPE))
         back = graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score")
-        graph = cut_lineage(_best(graph.unionAll(back).unionAll(met), DEGREE))
-    return graph
+        graph = cut_lineage(_best(graph.withColumn("fresh", F.lit(False))
+                                  .unionAll(back.unionAll(met).withColumn("fresh", F.lit(True))), DEGREE))
+        changed, entries = graph.agg(F.count_if("fresh"), F.count("*")).first()
+    graph = graph.select("node", "near", "score")
+    heads = cut_lineage(part_heads(graph))
+    if heads.count() < 2:
+        return graph
+    links = neighbour_graph(nodes.join(heads, "node", "left_semi"))
+    return cut_lineage(graph.unionAll(links).distinct())
+
+
+def part_heads(graph: DataFrame) -> DataFrame:
+    """One ``node`` of every part of the graph that no link leaves."""
+    return connected_components(graph.select(F.col("node").alias("a"), F.col("near").alias("b"))).select(F.col("component").alias("node")).distinct()
 
 
 def _dot(a: str, b: str) -> Column:
@@ -135,20 +161,41 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(_pairs(batch.column("node").to_numpy(), batch.column("near").to_numpy(), scores))
 
 
+def _entries(nodes: np.ndarray, vectors: np.ndarray, count: int) -> Callable:
+    """Give every query the best ``count`` of these nodes."""
+    count = min(count, len(nodes))
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            best = np.argpartition(-(_matrix(batch.column("q")) @ vectors.T), count - 1, axis=1)[:, :count]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), count)), pa.array(nodes[best.ravel()])],
+                                             names=["node", "near"])
+
+    return enter
+
+
 def search_graph(queries: DataFrame, graph: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """The ``count`` nodes of largest inner product found for every query (a ``node`` of the graph), itself included.
 
     Greedy search: in each step a query looks at the neighbours of the nearest
-    nodes that it hasn't looked behind yet, and keeps the ``BEAM`` best.
+    nodes that it hasn't looked behind yet, and keeps the ``BEAM`` best, until
+    it has looked behind all of these. It starts from its own neighbours and
+    from the best of ``ENTRIES`` nodes all over the graph, since a large inner
+    product may lie far from the query.
     """
     vectors = nodes.withColumnRenamed("node", "near")
     own = queries.join(nodes, "node").withColumnRenamed("v", "q")
     scored = lambda pairs: pairs.join(vectors, "near").join(own, "node").mapInArrow(_score, PAIRS_TYPE)
     links = graph.select(F.col("node").alias("near"), F.col("near").alias("next"))
-    start = graph.join(queries, "node", "left_semi").select("node", "near").unionAll(queries.select("node", F.col("node").alias("near")))
+    entries = nodes.orderBy(F.xxhash64("node")).limit(ENTRIES).toArrow().combine_chunks()
+    if not entries.num_rows:
+        return nodes.sparkSession.createDataFrame([], PAIRS_TYPE)
+    enter = _entries(entries.column("node").to_numpy(), _matrix(entries.column("v").combine_chunks()), max(BEAM, count))
+    start = (graph.join(queries, "node", "left_semi").select("node", "near").unionAll(queries.select("node", F.col("node").alias("near")))
+             .unionAll(own.mapInArrow(enter, "node long, near long")).distinct())
     beam = cut_lineage(scored(start).withColumn("done", F.col("node") == F.col("near")))
     order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
-    for _ in range(STEPS):
+    while not beam.where("NOT done").isEmpty():
         ahead = (beam.where("NOT done").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FRONTIER)
                  .select("node", "near"))
         new = (ahead.join(links, "near").select("node", F.col("next").alias("near")).distinct()

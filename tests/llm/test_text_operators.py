@@ -244,6 +244,26 @@ def test_neighbours_equal_brute_force_on_few_rows(spark):
     assert neighbours.nearest_vectors(table.limit(0)).count() == 0
 
 
+def test_every_query_gets_a_whole_list_from_distant_clusters(spark):
+    rng = np.random.default_rng(6)
+    centres = 100 * rng.normal(size=(60, 16))
+    vectors = np.repeat(centres, 10, axis=0) + rng.normal(size=(600, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {q: set(np.argsort(-scores[q])[:20].tolist()) for q in range(0, 600, 20)}
+    assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(best, 20)
+    assert np.mean([len(found[q] & best[q]) / 20 for q in best]) > 0.95
+
+
+def test_separate_parts_of_a_graph_are_joined(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.repeat(1000 * np.eye(4), 60, axis=0) + rng.normal(size=(240, 4))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, v array<double>")
+    assert neighbours.part_heads(neighbours.neighbour_graph(nodes)).count() == 1
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = language.learn_languages(docs.where(~language.held_out()))
