@@ -27,6 +27,7 @@ HASHES = 2
 SLOTS = 1 << 20
 MAX_NGRAMS = 200_000
 SAMPLE_TEXTS = 8_000
+JUDGED_TEXTS = 2_000
 MIN_COUNT = 4
 TYPICAL_SHARE = 0.5
 PIECE = 1 << 20
@@ -179,6 +180,13 @@ def identify_language(docs: DataFrame, model: LanguageFilters, text_column: str
     return docs.select(kept).mapInArrow(judge, schema)
 
 
+def least_score(labelled: DataFrame, model: LanguageFilters) -> float:
+    """The score below which a text is in none of the learned languages: half of what 99 in 100 labelled texts reach."""
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text")
+    judged = identify_language(known.orderBy(F.xxhash64("text")).limit(JUDGED_TEXTS), model).where(F.col("lang_pred") != UNKNOWN)
+    return (judged.agg(F.percentile("score", F.lit(0.01))).first()[0] or 0.0) / 2
+
+
 def held_out(doc_id: str = "doc_id"):
     """One document in four is kept from training, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spokeline.llm import chat, decontaminate, language, licenses, neighbours, ngram_join, packing, pfor, repeats
 from spokeline.llm.token_counts import count_tokens
 from spokeline.llm.token_store import read_token_store, write_token_store
@@ -273,3 +274,14 @@ def test_languages_of_held_out_documents(spark, sf01):
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {row.lang_pred for row in language.identify_language(odd, model).collect()} == {"und"}
     assert language.learn_languages(docs.limit(0)).languages == ()
+
+
+def test_only_texts_in_known_languages_are_kept(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    # Letter noise made up for this test, and a sentence in a language without labelled texts.
+    strange = [(-1, "qzx vkjw ppq xxzr kjq wvbn zzqk tyxq jjkd", None), (-3, "Все люди рождаются свободными и равными", None), (-4, "12 !", None)]
+    mixed = docs.unionAll(spark.createDataFrame(strange, docs.schema))
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, mixed, sf01).select("doc_id").collect()}
+    assert kept == {row.doc_id for row in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+    unlabelled = mixed.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, sf01).count() == len(kept) + 2
