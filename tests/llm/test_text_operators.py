@@ -285,3 +285,10 @@ def test_only_texts_in_known_languages_are_kept(spark, sf01):
     assert kept == {row.doc_id for row in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
     unlabelled = mixed.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, sf01).count() == len(kept) + 2
+
+
+def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
+    passage = "où the quick brown fox jumps over the lazy dog"
+    spark.createDataFrame([(1, "Yes"), (2, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "yes, it rained"), (2, f"Yes: {passage}."), (3, "no")], "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {1, 3}
