@@ -292,3 +292,11 @@ def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
     spark.createDataFrame([(1, "Yes"), (2, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(1, "yes, it rained"), (2, f"Yes: {passage}."), (3, "no")], "doc_id long, text string")
     assert {row.doc_id for row in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_packed_texts_lie_where_the_caller_says(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    packed = corpus_pipeline.run(spark, sf001, str(tmp_path / "stages")).groupBy("doc_id").agg(F.sum("n_tokens").alias("n"))
+    texts = spark.read.parquet(str(tmp_path / "stages" / "benchmark"))
+    counted = count_tokens(texts, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).where("n_tokens > 0")
+    assert {tuple(row) for row in packed.collect()} == {(row.doc_id, row.n_tokens) for row in counted.collect()}
