@@ -10,9 +10,9 @@ those exactly:
   frequent sequence can lose its counter.
 * The surviving hashes go into a table of bits of fixed size. It may let rare
   sequences through, never a frequent one out.
-* Words and pairs of words are searched first, longer sequences among those
-  whose pairs all survived. The last pass counts what passed both tables, as
-  text, and so exactly.
+* Pairs of words are searched first, then longer sequences among those whose
+  pairs all survived, and the single words of such pairs. The last pass counts
+  what passed these tables, as text, and so exactly.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ UNKNOWN = "und"
 FILTER_BITS = 2**27
 LEAST_BUCKETS, MOST_BUCKETS = 2**6, 2**20
 TEXT_PER_BUCKET = 2**28
-BLOCK_BYTES = 2**20
+BLOCK_BYTES, BLOCKS_HELD = 2**20, 16
 HASHES_PER_FLUSH = 4_000_000
 PHRASES_PER_FLUSH = 300_000
 
@@ -79,6 +79,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             if size[lang] > BLOCK_BYTES:
                 yield lang, b"".join(held.pop(lang))
                 del size[lang]
+        if size.total() > BLOCKS_HELD * BLOCK_BYTES:
+            yield from ((lang, b"".join(texts)) for lang, texts in held.items())
+            held, size = {}, Counter()
     for lang, texts in held.items():
         yield lang, b"".join(texts)
 
@@ -109,21 +112,28 @@ def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _possible(lang: str, block: bytes, powers: _Powers, tables: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``_hashes``, with only those sequences marked that the tables found so far let through."""
-    for n, found, whole in _hashes(lang, block, powers):
-        if n <= 2:
-            whole = whole & _holds(tables[0], found) if tables else whole
-            pairs = whole
-        else:
-            # A sequence is as rare as its rarest pair of words.
-            whole = whole & shorter[:len(found)] & pairs[n - 2:]
-            whole = whole & _holds(tables[1], found) if len(tables) > 1 else whole
-        shorter = whole
-        yield n, found, whole
+    found = list(_hashes(lang, block, powers))
+    _, hashes, pairs = found[1]
+    if tables:
+        pairs = pairs & _holds(tables[0], hashes)
+    _, hashes, paired = found[0]
+    if len(tables) > 1:
+        paired = _holds(tables[1], hashes)
+    else:
+        paired = np.append(pairs, False)[:len(hashes)] | np.append(False, pairs)[:len(hashes)]
+    yield 1, hashes, paired
+    yield 2, found[1][1], pairs
+    shorter = pairs
+    for n, hashes, whole in found[2:]:
+        # A sequence is as rare as its rarest pair of words.
+        whole = whole & shorter[:len(hashes)] & pairs[n - 2:]
+        shorter = whole & _holds(tables[1], hashes) if len(tables) > 1 else whole
+        yield n, hashes, shorter
 
 
 def _bucket_counts(buckets: int, tables: list[np.ndarray]) -> Callable:
     """Count the hashes of the next sequences; per flush and bucket a row with the occurrences and one with the counts."""
-    sizes, shift = ((1, 2), (3, 4, LONGEST))[len(tables)], np.uint64(65 - buckets.bit_length())
+    sizes, shift = ((2,), (1, *range(3, LONGEST + 1)))[len(tables)], np.uint64(65 - buckets.bit_length())
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
@@ -146,8 +156,6 @@ def _bucket_counts(buckets: int, tables: list[np.ndarray]) -> Callable:
                 if n in sizes:
                     held.append(found[possible])
                     size += len(held[-1])
-                if n == sizes[-1]:
-                    break
             if size > HASHES_PER_FLUSH:
                 yield flush(held)
                 held, size = [], 0
@@ -259,9 +267,10 @@ def _phrase_counter(tables: list[np.ndarray]) -> Callable:
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
-    """Every sequence of 1 to 5 words within a phrase that occurs ``least`` times in its language: ``lang, words, phrase, n``.
+    """Every sequence of 2 to 5 words that occurs ``least`` times in its language, and all its parts: ``lang, words, phrase, n``.
 
-    The row of no words has the number of all words of the language. Documents
+    Sequences do not cross the signs that end a phrase. The row of no words
+    has the number of all words of the language. Documents
     without a language form one of their own, null texts have no words, and a
     phrase is lower case (A-Z only) with single spaces.
     """
