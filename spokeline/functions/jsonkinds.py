@@ -23,12 +23,12 @@ def parse(c: Column | str) -> Column:
 
 
 def read_complete(c: Column | str, schema: str) -> Column:
-    """``from_json`` for texts that are one complete JSON value; null for all others."""
+    """``from_json`` for texts that are one complete JSON value; null for all others.
+
+    ``from_json`` alone also takes single quotes, ``NaN`` and text after the value.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    end = F.xxhash64(c).cast("string")
-    whole = F.from_json(F.concat(F.lit('{"value":'), c, F.lit(',"end":"'), end, F.lit('"}')),
-                        f"struct<value: {schema}, end: string>")
-    return F.when(whole["end"] == end, whole["value"])
+    return F.when(parse(c).isNotNull(), F.from_json(c, schema))
 
 
 def kind(v: Column) -> Column:
@@ -56,6 +56,16 @@ def is_integer(v: Column) -> Column:
     return F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def is_whole_number(v: Column) -> Column:
+    """True when the variant is a JSON integer of any size."""
+    return is_integer(v) | F.schema_of_variant(v).rlike(r"^DECIMAL\(\d+,0\)$")
+
+
+def array_size(v: Column, name: str) -> Column:
+    """Items of a top-level array field; null when the value has no such array."""
+    return F.size(F.try_variant_get(v, f"$.{name}", "array<variant>"))
+
+
 def field(v: Column, name: str) -> Column:
     """The variant value of a top-level field (SQL null when absent)."""
     return F.variant_get(v, f"$.{name}", "variant")

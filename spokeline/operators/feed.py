@@ -10,7 +10,7 @@ with responses for it is complete.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spokeline.functions import jsonkinds as J
 from spokeline.session import read_table, spread
@@ -26,14 +26,13 @@ def envelope_records(body: Column | str) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``outcome`` (ok, http_error, transport_error, bad_body) and ``n_records``."""
-    records = envelope_records("body")
-    status = F.col("status")
+    status, n = F.col("status"), F.col("n_records")
     outcome = (F.when(status.isNull(), "transport_error")
                .when(status != 200, "http_error")
-               .when(records.isNull(), "bad_body")
+               .when(n.isNull(), "bad_body")
                .otherwise("ok"))
-    return spread(responses).select("*", outcome.alias("outcome"),
-                            F.when(status == 200, F.size(records)).alias("n_records"))
+    counted = spread(responses).select("*", F.when(status == 200, J.array_size(J.parse("body"), "incidents")).alias("n_records"))
+    return counted.select(*responses.columns, outcome.alias("outcome"), "n_records")
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
@@ -59,39 +58,39 @@ def response_status(responses: DataFrame) -> DataFrame:
         "response_id", "area", "batch_date", "page", "received_at", "status", "outcome", "n_records")
 
 
+def judged_pages(status: DataFrame) -> DataFrame:
+    """One row per requested page, with the earliest good response and the state of its area-day.
+
+    ``response_id`` and ``n_records`` are null for a page without a good
+    response; ``k`` is the area-day's first empty page and ``complete`` says
+    whether all pages up to it succeeded.
+    """
+    good = F.col("outcome") == "ok"
+    first = F.min_by(F.when(good, F.struct("response_id", "n_records")), F.when(good, F.struct("received_at", "response_id")))
+    area_day = Window.partitionBy("area", "batch_date")
+    return (status.groupBy("area", "batch_date", "page").agg(F.count(F.lit(1)).alias("attempts"), first.alias("c"))
+            .select("area", "batch_date", "page", "attempts", "c.response_id", "c.n_records")
+            .withColumn("k", F.min(F.when(F.col("n_records") == 0, F.col("page"))).over(area_day))
+            .withColumn("counted", F.col("response_id").isNotNull() & F.col("page").between(F.lit(1), F.col("k")))
+            .withColumn("complete", F.coalesce(F.count(F.when(F.col("counted"), 1)).over(area_day) == F.col("k"), F.lit(False))))
+
+
 def counted_pages(status: DataFrame) -> DataFrame:
-    """Per area, day and page, the earliest good response: its id and record count."""
-    good = status.where(F.col("outcome") == "ok")
-    first = F.min_by(F.struct("response_id", "n_records"), F.struct("received_at", "response_id"))
-    return (good.groupBy("area", "batch_date", "page").agg(first.alias("c"))
-            .select("area", "batch_date", "page", "c.response_id", "c.n_records"))
+    """Per area, day and page that succeeded, its earliest good response: id and record count."""
+    return (judged_pages(status).where(F.col("response_id").isNotNull())
+            .select("area", "batch_date", "page", "response_id", "n_records"))
 
 
 def area_completeness(status: DataFrame) -> DataFrame:
     """Per area and day: attempts, good pages, completeness, last page ``k`` and record total."""
-    pages = counted_pages(status)
-    k = pages.groupBy("area", "batch_date").agg(
-        F.count(F.lit(1)).alias("pages_ok"),
-        F.min(F.when(F.col("n_records") == 0, F.col("page"))).alias("k"))
-    upto = (pages.join(k, ["area", "batch_date"])
-            .where(F.col("page").between(F.lit(1), F.col("k")))
-            .groupBy("area", "batch_date")
-            .agg(F.count(F.lit(1)).alias("pages_upto"), F.sum("n_records").alias("records_upto")))
-    attempts = status.groupBy("area", "batch_date").agg(F.count(F.lit(1)).alias("attempts"))
-    joined = (attempts.join(k, ["area", "batch_date"], "left")
-              .join(upto, ["area", "batch_date"], "left"))
-    complete = F.coalesce(F.col("k").isNotNull() & (F.col("pages_upto") == F.col("k")), F.lit(False))
-    return joined.select(
-        "area", "batch_date", "attempts",
-        F.coalesce(F.col("pages_ok"), F.lit(0)).cast("bigint").alias("pages_ok"),
-        complete.alias("complete"), "k",
-        F.when(complete, F.col("records_upto")).cast("bigint").alias("records"))
+    return judged_pages(status).groupBy("area", "batch_date").agg(
+        F.sum("attempts").alias("attempts"), F.count("response_id").alias("pages_ok"), F.first("complete").alias("complete"),
+        F.first("k").alias("k"), F.sum(F.when(F.col("complete") & F.col("counted"), F.col("n_records"))).alias("records"))
 
 
 def fetch_completeness(responses: DataFrame) -> DataFrame:
     """Per area and batch day: were all pages fetched, and how many records they held."""
-    return area_completeness(response_status(responses)).select(
-        "area", "batch_date", "attempts", "pages_ok", "complete", "records")
+    return area_completeness(response_status(responses)).drop("k")
 
 
 def day_completeness(status: DataFrame) -> DataFrame:
@@ -101,26 +100,25 @@ def day_completeness(status: DataFrame) -> DataFrame:
                  F.count(F.when(~F.col("complete"), True)).alias("incomplete_areas")))
 
 
+def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Records of the named responses (``response_id`` rows): ``batch_date, area, page, position, line``."""
+    return responses.join(pages.select("response_id"), "response_id", "left_semi").select(
+        "batch_date", "area", "page", F.posexplode(envelope_records("body")).alias("position", "line"))
+
+
 def complete_day_records(responses: DataFrame, status: DataFrame | None = None,
                          days: DataFrame | None = None) -> DataFrame:
-    """Records of the counted pages ``1..k`` of complete batch days (optionally only ``days``).
+    """Records of all pages up to the first empty one, of complete batch days.
 
     ``status`` is :func:`response_status` of ``responses`` when already
-    computed. Returns ``batch_date, area, page, position, line``, one row per record.
+    computed; ``days`` names the days when they are known to be complete.
+    Returns one row per record.
     """
-    if days is not None:
-        only = F.broadcast(days.select("batch_date"))
-        responses = responses.join(only, "batch_date", "left_semi")
-        status = status.join(only, "batch_date", "left_semi") if status is not None else None
     status = status if status is not None else response_status(responses)
-    done = day_completeness(status).where("complete").select("batch_date")
-    last = area_completeness(status).join(F.broadcast(done), "batch_date", "left_semi").select(
-        "area", "batch_date", "k")
-    keep = (counted_pages(status).join(last, ["area", "batch_date"])
-            .where(F.col("page") <= F.col("k")).select("response_id"))
-    bodies = responses.join(keep, "response_id", "left_semi")
-    return bodies.select("batch_date", "area", "page",
-                         F.posexplode(envelope_records("body")).alias("position", "line"))
+    days = days if days is not None else day_completeness(status).where("complete")
+    only = F.broadcast(days.select("batch_date"))
+    pages = judged_pages(status.join(only, "batch_date", "left_semi")).where("complete and counted")
+    return page_records(responses.join(only, "batch_date", "left_semi"), pages)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,14 +200,8 @@ def report_by_area(responses: DataFrame) -> DataFrame:
     null (one group). Only area-days whose pages ``1..k`` all succeeded
     count, each page through its earliest good response, as they would land.
     """
-    status = response_status(responses)
-    last = area_completeness(status).where("complete").select("area", "batch_date", "k")
-    keep = (counted_pages(status).join(last, ["area", "batch_date"])
-            .where(F.col("page") <= F.col("k")).select("response_id"))
-    records = (responses.join(keep, "response_id", "left_semi")
-               .select("area", "batch_date", F.explode(envelope_records("body")).alias("record")))
-    typed = records.select("area", "batch_date",
-                           J.string_field(J.parse("record"), "type").alias("type"))
+    pages = judged_pages(response_status(responses)).where("complete and counted")
+    typed = page_records(responses, pages).select("area", "batch_date", J.string_field(J.parse("line"), "type").alias("type"))
     return typed.groupBy("area", "batch_date", "type").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -64,7 +64,7 @@ def json_scan(lines: DataFrame) -> DataFrame:
 
 def _mistyped(v: Column, name: str) -> Column:
     f = J.field(v, name)
-    return f.isNotNull() & ~F.is_variant_null(f) & ~F.coalesce(J.is_integer(f), F.lit(False))
+    return f.isNotNull() & ~F.is_variant_null(f) & ~F.coalesce(J.is_whole_number(f), F.lit(False))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -64,6 +64,21 @@ def merge_latest(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_rows(latest.unionByName(new_rows.select(*latest.columns)))
 
 
+def renew_latest(latest: DataFrame, history: DataFrame, replaced: Column) -> DataFrame:
+    """The latest table after some batch days of ``history`` were replaced; ``replaced`` is true for rows of those days.
+
+    Only ids that had a newest row in those days can fall back to an older
+    one, so only they are looked up in all of history. Every other id keeps
+    its rows unless the replaced days hold newer ones.
+    """
+    lost = latest.where(replaced).select(F.col("id").alias("_k")).distinct()
+    is_lost = F.col("id").eqNullSafe(F.col("_k"))
+    history = history.select(*latest.columns)
+    return latest_rows(latest.join(lost, is_lost, "left_anti")
+                       .unionByName(history.where(replaced).join(lost, is_lost, "left_anti"))
+                       .unionByName(history.join(lost, is_lost, "left_semi")))
+
+
 # Each id's version range is split into at most this many value buckets, so that
 # ordered work (ranks, next versions) runs per (id, bucket), never per whole id.
 VERSION_BUCKETS = 4096

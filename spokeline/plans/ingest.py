@@ -9,6 +9,7 @@ feed's filter, not ours.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,32 +27,26 @@ def register_run_day(spark: SparkSession, ledger: LedgerLog, run_date: dt.date)
     ledger.register(utc_day_entries(day))
 
 
-def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame, landing: str,
-                   run_date: dt.date | None = None,
-                   repeatable: bool = False) -> tuple[DataFrame, DataFrame, list[dt.date]]:
-    """Register the run day, then land every unfetched day whose feed is complete.
+def land_complete_days(spark: SparkSession, responses: DataFrame, landing: str, days: Sequence[dt.date],
+                       repeatable: bool = False) -> tuple[DataFrame, DataFrame, list[dt.date]]:
+    """Land those of ``days`` whose feed is complete, each replacing its earlier landing.
 
-    ``responses`` are the feed's answers (live or replayed). Returns
-    ``(records, failed, landed_days)``: the landed records (``batch_date,
-    area, page, position, line``), the failed days with a reason, and the
-    list of days landed and marked fetched and landed.
+    Returns ``(records, failed, landed_days)``: the landed records
+    (``batch_date, area, page, position, line``), the other days with a
+    reason, and the list of days landed, days without records included.
 
     ``repeatable`` says that reading ``responses`` again gives the same rows
     (a stored table); otherwise (a live feed) the answers are materialised
-    once before they are used twice.
+    once in the shared checkpoint folder, so a live feed is never asked twice
+    and a lost executor never re-asks it.
     """
-    if run_date is not None:
-        register_run_day(spark, ledger, run_date)
-    todo = collect_days(eligible_days(ledger.read(), "fetch"))
-    # The feed is read once: answers are materialised in the shared checkpoint
-    # folder, so a live feed is never asked twice and a lost executor never re-asks it.
-    asked = responses.where(day_filter(todo))
+    asked = responses.where(day_filter(days))
     if not repeatable:
         asked = cut_lineage(asked)
     status_rows = response_status(asked)
     status = day_completeness(status_rows)
-    todo_df = spark.createDataFrame([(d,) for d in todo], "batch_date date")
-    judged = todo_df.join(F.broadcast(status), "batch_date", "left")
+    named = spark.createDataFrame([(d,) for d in days], "batch_date date")
+    judged = named.join(F.broadcast(status), "batch_date", "left")
     failed = judged.where(~F.coalesce(F.col("complete"), F.lit(False))).select(
         "batch_date",
         F.when(F.col("complete").isNull(), F.lit("no_responses"))
@@ -62,7 +57,23 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
     records = complete_day_records(asked, status_rows, days_df)
     if landed_days:
         land_lines(records, landing, days=landed_days)
-        ledger.mark(days_df, "fetch", "land")
+    return records, failed, landed_days
+
+
+def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame, landing: str,
+                   run_date: dt.date | None = None,
+                   repeatable: bool = False) -> tuple[DataFrame, DataFrame, list[dt.date]]:
+    """Register the run day, then land every unfetched day whose feed is complete.
+
+    ``responses`` are the feed's answers (live or replayed). Returns what
+    :func:`land_complete_days` does; the landed days are marked fetched and landed.
+    """
+    if run_date is not None:
+        register_run_day(spark, ledger, run_date)
+    todo = collect_days(eligible_days(ledger.read(), "fetch"))
+    records, failed, landed_days = land_complete_days(spark, responses, landing, todo, repeatable)
+    if landed_days:
+        ledger.mark(spark.createDataFrame([(d,) for d in landed_days], "batch_date date"), "fetch", "land")
     return records, failed, landed_days
 
 

@@ -22,9 +22,12 @@ def promote_batches(spark: SparkSession, ledger: LedgerLog, staged: DataFrame,
     """Copy staged lines of eligible days into ``raw_zone``, then mark them landed.
 
     ``staged`` holds ``batch_date, file_path, line_no, line``; every line is
-    copied as it is, blank and malformed ones included. Returns the days promoted.
+    copied as it is, blank and malformed ones included. A day without any
+    staged line stays pending: its lines may have been lost. Returns the days
+    promoted.
     """
     days = collect_days(eligible_days(ledger.read(), "land"))
+    days = collect_days(staged.where(day_filter(days))) if days else days
     if not days:
         return days
     stage_lines(staged.where(day_filter(days)), raw_zone, days)

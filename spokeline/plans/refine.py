@@ -7,17 +7,17 @@ Every write replaces whole day partitions and the ledger's ``loaded`` flag
 is set last, after the report and the latest table exist, so a job stopped
 after any write can simply be run again.
 
-The latest table is maintained incrementally when a run only adds days:
+The latest table is maintained incrementally. When a run only adds days,
 latest(history + new) == latest(latest(history) + new), so the run reads the
-current latest table and the new days, not all history. When any refined
-day already had a partition (a reload, or a rerun after a stop), the table
-is rebuilt from the whole final layer instead.
+current latest table and the new days, not all history. When a refined day
+already had a partition (a reload, or a rerun after a stop), the ids whose
+newest rows came from it are looked up in history too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,7 +26,7 @@ from spokeline.operators.ledger import eligible_days
 from spokeline.operators.lines import JSON_SCAN_SQL, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.reports import layer_report
-from spokeline.operators.versions import latest_records, merge_latest
+from spokeline.operators.versions import latest_records, merge_latest, renew_latest
 from spokeline.schema import FINAL_COLUMNS, INITIAL_COLUMNS, RAW_COLUMNS
 from spokeline.session import use_utc
 from spokeline.sources import layers as LY
@@ -78,10 +78,23 @@ def latest_from_final(final: DataFrame) -> DataFrame:
 
 
 def write_latest(spark: SparkSession, lake: LY.Lake) -> None:
-    """Rebuild the latest table from the whole final layer."""
+    """Build the latest table from the whole final layer."""
     LY.replace_table(spark, lake.latest_table, lake.latest_path, latest_from_final(spark.table(lake.table("final"))))
 
 
+def update_latest(spark: SparkSession, lake: LY.Lake, days: Sequence[dt.date], added: bool = False) -> None:
+    """Bring the latest table up to date after ``days`` of the final layer were replaced, or only ``added``."""
+    if not spark.catalog.tableExists(lake.latest_table):
+        write_latest(spark, lake)
+        return
+    latest = spark.table(lake.latest_table)
+    if added:
+        latest = merge_latest(latest, final_as_versions(read_final_days(spark, lake, days)))
+    else:
+        latest = renew_latest(latest, final_as_versions(spark.table(lake.table("final"))), day_filter(days))
+    LY.replace_table(spark, lake.latest_table, lake.latest_path, latest)
+
+
 def write_day_reports(spark: SparkSession, lake: LY.Lake, days: Sequence[dt.date]) -> None:
     """Report the given days from the final layer."""
     LY.write_report(spark, lake, layer_report(read_final_days(spark, lake, days)), days)
@@ -104,9 +117,7 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     hook = on_write or (lambda name: None)
     use_utc(spark)
     LY.create_namespaces(spark, lake)
-    # New days can be merged into the latest table; replacing a day needs a rebuild.
-    merge = spark.catalog.tableExists(lake.latest_table) and not (
-        set(days) & LY.table_days(spark, lake.table("final")))
+    added = not set(days) & LY.table_days(spark, lake.table("final"))
     todo = lines.where(day_filter(days))
 
     LY.write_layer(spark, lake, "raw", raw_layer(gather_days(todo)), days=days)
@@ -130,22 +141,20 @@ def refine(spark: SparkSession, lake: LY.Lake, lines: DataFrame, days: Sequence[
     write_day_reports(spark, lake, days)
     hook("report")
 
-    if merge:
-        latest = merge_latest(spark.table(lake.latest_table),
-                              final_as_versions(read_final_days(spark, lake, days)))
-        LY.replace_table(spark, lake.latest_table, lake.latest_path, latest)
-    else:
-        write_latest(spark, lake)
+    update_latest(spark, lake, days, added)
     hook("latest")
 
 
 def refine_pending(spark: SparkSession, lake: LY.Lake, ledger: LedgerLog, lines: DataFrame,
-                   on_write: WriteHook | None = None) -> list[dt.date]:
+                   on_write: WriteHook | None = None, available: Collection[dt.date] | None = None) -> list[dt.date]:
     """Refine every landed but unloaded day, then mark those days loaded.
 
     Returns the days refined. A day with no lines completes with zero rows.
+    ``available`` lists the days whose landing is known to exist; others stay
+    pending, so that a lost landing is not taken for an empty day.
     """
     days = collect_days(eligible_days(ledger.read(), "load"))
+    days = [day for day in days if available is None or day in available]
     if not days:
         return days
     refine(spark, lake, lines, days, on_write)

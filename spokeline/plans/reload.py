@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from spokeline.plans.refine import part_filter, write_day_reports, write_latest
+from spokeline.plans.refine import part_filter, update_latest, write_day_reports
 from spokeline.sources import layers as LY
 
 
@@ -26,7 +26,7 @@ def reload_days(spark: SparkSession, lake: LY.Lake, layer: str, rows: DataFrame,
     if layer == "final" and spark.catalog.tableExists(lake.report_table):
         write_day_reports(spark, lake, days)
     if layer == "final" and spark.catalog.tableExists(lake.latest_table):
-        write_latest(spark, lake)
+        update_latest(spark, lake, days)
 
 
 def partition_days(layer: DataFrame) -> list[dt.date]:

@@ -126,6 +126,12 @@ def run_ingest_pending(spark: SparkSession, tables_dir: str, run_date: dt.date =
     return records
 
 
+def restore_raw_zone(lake: LY.Lake, log: LedgerLog, lines: DataFrame) -> None:
+    """Put the lines of days that the ledger knows as landed into the raw zone, where earlier runs would have left them."""
+    landed = F.broadcast(log.read().where("landed").select("batch_date"))
+    stage_lines(lines.join(landed, "batch_date", "left_semi"), lake.raw_zone_path)
+
+
 def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The daily chain: page the feed (answered from the recorded responses), promote staged lines,
     refine and report; returns the ledger after it."""
@@ -133,8 +139,7 @@ def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RU
     log = open_ledger(spark, lake, tables_dir)
     register_run_day(spark, log, run_date)
     lines = read_table(spark, tables_dir, "landed_lines")
-    # Days landed before this run are in the raw zone already.
-    stage_lines(lines.join(log.read().where("landed").select("batch_date"), "batch_date", "left_semi"), lake.raw_zone_path)
+    restore_raw_zone(lake, log, lines)
     recorded = f"{tables_dir.rstrip('/')}/feed_responses.parquet"
     areas = sorted(r["area"] for r in spark.read.parquet(recorded).select("area").distinct().collect())
     answers = scan_feed(spark, feed_windows(log.read(), areas), replay=recorded)
@@ -142,15 +147,12 @@ def run_nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date = RU
 
 
 def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain every pending day fed by the replayed feed; returns the final ledger.
-
-    Days fetched earlier but never staged land with zero rows.
-    """
+    """Drain every pending day from the replayed feed and the staged lines; returns the final ledger."""
     lake = LY.fresh_lake(spark, "drain", zones=True)
     log = open_ledger(spark, lake, tables_dir)
-    staged = spark.createDataFrame([], "batch_date date, file_path string, line_no bigint, line string")
-    return drain_backlog(spark, lake, log, read_table(spark, tables_dir, "feed_responses"),
-                         staged).select(*LEDGER_COLUMNS)
+    lines = read_table(spark, tables_dir, "landed_lines")
+    restore_raw_zone(lake, log, lines)
+    return drain_backlog(spark, lake, log, read_table(spark, tables_dir, "feed_responses"), lines).select(*LEDGER_COLUMNS)
 
 
 def run_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

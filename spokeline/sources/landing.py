@@ -7,6 +7,7 @@ again gives the same lines, not twice as many.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
@@ -60,6 +61,12 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
         "batch_date", "file_path", "line_no", "line")
 
 
+def stored_days(*zones: DataFrame) -> set[dt.date]:
+    """Batch days that have a folder in the given zones, days landed without lines included."""
+    found = {day for zone in zones for path in zone.inputFiles() for day in re.findall(r"/batch_date=(\d{4}-\d\d-\d\d)/", path)}
+    return set(map(dt.date.fromisoformat, found))
+
+
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Landing text as line rows: ``batch_date, file_path, line_no (null), line``.
 
