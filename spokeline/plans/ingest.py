@@ -77,11 +77,9 @@ def ingest_pending(spark: SparkSession, ledger: LedgerLog, responses: DataFrame,
     return records, failed, landed_days
 
 
-# Reference SQL (DuckDB): records of every unfetched day (the run day 2025-03-30 included when
-# absent) whose areas all completed, from the earliest good response of pages 1..k.
-INGEST_PENDING_SQL = """
-WITH todo AS (SELECT batch_date FROM ledger_entries WHERE NOT fetched
-              UNION SELECT DATE '2025-03-30' WHERE DATE '2025-03-30' NOT IN (SELECT batch_date FROM ledger_entries)),
+# Reference SQL (DuckDB): common tables from the days in ``todo`` to the responses ``keep`` whose records land,
+# and those records. A day lands when all its areas completed, each page through its earliest good response.
+LANDING_CTES_SQL = """
 r AS (SELECT * FROM feed_responses WHERE batch_date IN (SELECT batch_date FROM todo)),
 g AS (SELECT *, json_array_length(body, '$.incidents') AS n FROM r
       WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
@@ -97,8 +95,17 @@ ac AS (SELECT a.area, a.batch_date, coalesce(k.k IS NOT NULL AND u.pages = k.k,
 days AS (SELECT batch_date FROM ac GROUP BY batch_date HAVING bool_and(complete)),
 keep AS (SELECT p.rid FROM p JOIN ac USING (area, batch_date)
          WHERE p.batch_date IN (SELECT batch_date FROM days) AND p.page <= ac.k)
+"""
+LANDED_RECORDS_SQL = """
 SELECT r.batch_date, r.area, r.page, CAST(i AS INTEGER) AS position,
        CAST(json_extract(r.body, '$.incidents[' || i || ']') AS VARCHAR) AS line
 FROM r JOIN keep ON r.response_id = keep.rid,
      range(CAST(json_array_length(r.body, '$.incidents') AS BIGINT)) AS t(i)
 """
+
+# Records of every unfetched day, the run day 2025-03-30 included when absent.
+INGEST_PENDING_SQL = f"""
+WITH todo AS (SELECT batch_date FROM ledger_entries WHERE NOT fetched
+              UNION SELECT DATE '2025-03-30' WHERE DATE '2025-03-30' NOT IN (SELECT batch_date FROM ledger_entries)),
+{LANDING_CTES_SQL} {LANDED_RECORDS_SQL}
+"""

@@ -73,17 +73,41 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
+_MADE: set[str] = set()
+_REMOVED: set[str] = set()
+
+
+def remember_folder(path: str) -> str:
+    """Note that this application is about to make the folder ``path``, which must be new; returns it."""
+    _MADE.add(path)
+    return path
+
+
+def made_folders() -> set[str]:
+    """Folders that this application made and did not remove."""
+    return _MADE - _REMOVED
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this application made it; False for any other folder, which stays."""
+    if path not in _MADE:
+        return False
+    if path not in _REMOVED:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _REMOVED.add(path)
+    return True
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once per application).
 
-    Python code that runs inside tasks (the feed data source) is loaded there
-    by module name; the package is zipped into the shared folder and added
-    with ``addPyFile``, as one would with ``--py-files``. When the shared
-    folder is not on a local file system the package is expected to be
-    installed or shipped with ``--py-files`` already, and nothing is done.
+    Python code that runs inside tasks is loaded there by module name. The
+    package is zipped on the driver and handed out with ``addPyFile``, as one
+    would with ``--py-files``.
     """
     import os
     import zipfile
@@ -92,17 +116,12 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{fresh_dir(spark, 'pyfiles')}/spokeline.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        _SHIPPED.add(sc.applicationId)
-        return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
+    target = os.path.join(tempfile.mkdtemp(prefix="spokeline-"), "spokeline.zip")
+    with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    sc.addPyFile(local)
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

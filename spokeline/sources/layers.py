@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from spokeline.functions.timefmt import date_from_parts
 from spokeline.schema import LANDED_LINE_SCHEMA, PARTITION_COLUMNS, RECORD_SCHEMA
-from spokeline.session import fresh_dir, fresh_prefix
+from spokeline.session import fresh_dir, fresh_prefix, remember_folder
 from spokeline.sources.landing import replace_days
 
 LAYERS = ("raw", "initial", "final")
@@ -237,7 +237,7 @@ def replace_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> s
     or the new content, never a partial one. The table may be read while it
     is replaced. Returns the new version folder.
     """
-    version = f"{path}/v-{uuid.uuid4().hex[:12]}"
+    version = remember_folder(f"{path}/v-{uuid.uuid4().hex[:12]}")
     df.write.parquet(version)
     (spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
      .write.mode("append").parquet(f"{path}/{VERSION_LOG}"))
@@ -253,14 +253,18 @@ def replace_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> s
 VERSION_LOG = "_versions"
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version folder of a table replaced by :func:`replace_table`."""
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """All committed version folders of a table replaced by :func:`replace_table`, oldest first."""
     try:
         log = spark.read.schema("version string, committed_at timestamp").parquet(f"{path}/{VERSION_LOG}")
-        rows = log.agg(F.max_by("version", "committed_at").alias("v")).collect()
+        return [row["version"] for row in log.orderBy("committed_at").collect()]
     except AnalysisException:
-        return None
-    return rows[0]["v"] if rows else None
+        return []
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a table replaced by :func:`replace_table`."""
+    return (committed_versions(spark, path) or [None])[-1]
 
 
 def write_report(spark: SparkSession, lake: Lake, report: DataFrame, days: Collection[dt.date] = ()) -> str:
