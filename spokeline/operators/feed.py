@@ -180,6 +180,12 @@ SELECT a.area, a.batch_date, a.attempts, coalesce(k.pages_ok, 0) AS pages_ok,
 FROM a LEFT JOIN k USING (area, batch_date) LEFT JOIN u USING (area, batch_date)
 """
 
+# Record totals per batch day, null unless all its areas are complete.
+LANDED_DAYS_SQL = f"""
+SELECT batch_date, CASE WHEN bool_and(complete) THEN CAST(sum(records) AS BIGINT) END AS feed_records
+FROM ({FETCH_COMPLETENESS_SQL}) GROUP BY batch_date
+"""
+
 
 def feed_windows(ledger: DataFrame, areas: list[str]) -> DataFrame:
     """Every unfetched ledger day for every area: ``area, batch_date, occurred_after, occurred_before``.

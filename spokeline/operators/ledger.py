@@ -99,29 +99,49 @@ def mark_stages(ledger: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFra
     return folded, rejected
 
 
-def import_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Legacy ledger documents (date -> [start, end, label, fetched, landed, loaded]) as rows.
-
-    Returns ``(rows, rejected)``. An empty or white-space document, or ``{}``,
-    gives no rows; a document that is not a JSON object is rejected.
-    """
+def document_entries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries of legacy ledger documents with their ``position`` in the document, and the rejected documents."""
     blank = F.col("content").isNull() | F.col("content").rlike(r"^\s*$")
     parsed = files.select("file_id", "file_name", blank.alias("blank"),
                           J.read_complete("content", "map<string,array<string>>").alias("doc"))
     rejected = parsed.where(~F.col("blank") & F.col("doc").isNull()).select("file_id", "file_name")
-    entries = parsed.select("file_id", F.explode("doc").alias("label", "e"))
+    entries = parsed.select("file_id", F.posexplode("doc").alias("position", "label", "e"))
     def flag(i: int) -> Column:
         return F.col("e")[i].try_cast("int") == 1
 
     # Malformed values give nulls instead of failing the whole import.
     rows = entries.select(
-        "file_id", F.col("label").try_cast("date").alias("batch_date"),
+        "file_id", "position", F.col("label").try_cast("date").alias("batch_date"),
         F.col("e")[0].try_cast("bigint").alias("window_start"),
         F.col("e")[1].try_cast("bigint").alias("window_end"),
         flag(3).alias("fetched"), flag(4).alias("landed"), flag(5).alias("loaded"))
     return rows, rejected
 
 
+def import_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legacy ledger documents (date -> [start, end, label, fetched, landed, loaded]) as rows.
+
+    Returns ``(rows, rejected)``. An empty or white-space document, or ``{}``,
+    gives no rows; a document that is not a JSON object is rejected.
+    """
+    rows, rejected = document_entries(files)
+    return rows.drop("position"), rejected
+
+
+def merge_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per day that any legacy document names, and the rejected documents.
+
+    Of a day's entries in one document the last counts. The window comes from
+    the document with the highest id; ``fetched`` is true if any document says so.
+    """
+    rows, rejected = document_entries(files)
+    last = (rows.where(F.col("batch_date").isNotNull()).groupBy("file_id", "batch_date")
+            .agg(F.max_by(F.struct("window_start", "window_end", "fetched"), "position").alias("e")))
+    merged = last.groupBy("batch_date").agg(F.max_by("e", "file_id").alias("w"),
+                                            F.coalesce(F.bool_or("e.fetched"), F.lit(False)).alias("fetched"))
+    return merged.select("batch_date", "w.window_start", "w.window_end", "fetched"), rejected
+
+
 def export_entries(ledger: DataFrame) -> DataFrame:
     """The ledger in legacy form: ``label`` and the six-item JSON array ``entry``."""
     label = F.date_format("batch_date", "yyyy-MM-dd")

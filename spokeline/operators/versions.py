@@ -64,6 +64,17 @@ def merge_latest(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_rows(latest.unionByName(new_rows.select(*latest.columns)))
 
 
+def latest_changes(df: DataFrame, from_day: str, to_day: str | None = None) -> DataFrame:
+    """What changed in the latest table between two loads: distinct rows with ``change``, copies to add or (negative) remove.
+
+    ``to_day`` defaults to the last batch day. Applying the changes to the
+    table as of ``from_day`` gives exactly the table as of ``to_day``.
+    """
+    sides = [(latest_as_of(df, from_day), -1), (latest_as_of(df, to_day) if to_day else latest_records(df), 1)]
+    before, after = (side.withColumn("change", F.lit(n)) for side, n in sides)
+    return before.unionByName(after).groupBy(*LATEST_COLUMNS).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
 def renew_latest(latest: DataFrame, history: DataFrame, replaced: Column) -> DataFrame:
     """The latest table after some batch days of ``history`` were replaced; ``replaced`` is true for rows of those days.
 
@@ -211,6 +222,11 @@ def run_latest_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-03
     return latest_as_of(_versions(spark, tables_dir), as_of)
 
 
+def run_latest_changes(spark: SparkSession, tables_dir: str, from_day: str = "2025-03-15") -> DataFrame:
+    """Rows to add to and remove from a copy of the latest table that was taken after ``from_day``."""
+    return latest_changes(_versions(spark, tables_dir), from_day)
+
+
 def run_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of every incident version."""
     return version_history(_versions(spark, tables_dir))
@@ -260,6 +276,12 @@ FROM v JOIN g ON v.id IS NOT DISTINCT FROM g.id
 WHERE v.updated_at IS NOT DISTINCT FROM g.newest
 """
 
+LATEST_CHANGES_SQL = f"""
+SELECT * FROM (SELECT COLUMNS(* EXCLUDE (n)), CAST(sum(n) AS BIGINT) AS change
+               FROM (SELECT *, -1 AS n FROM ({LATEST_AS_OF_SQL}) UNION ALL SELECT *, 1 FROM ({LATEST_RECORDS_SQL})) GROUP BY ALL)
+WHERE change <> 0
+"""
+
 RANK_VERSIONS_SQL = """
 SELECT id, updated_at, batch_date, title,
        CAST(dense_rank() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) AS BIGINT) AS rank

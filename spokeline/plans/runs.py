@@ -17,6 +17,7 @@ from spokeline.operators.lines import bad_lines, quarantine_counts
 from spokeline.operators.reports import daily_report
 from spokeline.operators.versions import latest_records
 from spokeline.plans.ingest import ingest_pending, register_run_day
+from spokeline.plans.migrate import loaded_rows, migrate_history
 from spokeline.plans.nightly import drain_backlog, nightly_run
 from spokeline.plans.promote import promote_batches, read_raw_zone
 from spokeline.plans.refine import raw_layer, read_final_days, refine_pending
@@ -155,6 +156,16 @@ def run_drain_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_backlog(spark, lake, log, read_table(spark, tables_dir, "feed_responses"), lines).select(*LEDGER_COLUMNS)
 
 
+def run_migrate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the legacy ledger documents and the landed lines into a new lake; its ledger with the rows loaded per day."""
+    lake = LY.fresh_lake(spark, "migrate_history")
+    log = LedgerLog(spark, lake.ledger_path)
+    rejected, unnamed = migrate_history(spark, lake, log, *(read_table(spark, tables_dir, name) for name in ("ledger_files", "landed_lines")))
+    rejected.write.parquet(f"{lake.root}/rejected_documents")
+    unnamed.write.parquet(f"{lake.root}/unnamed_days")
+    return loaded_rows(spark, lake, log)
+
+
 def run_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page through the feed for every pending day and area, answered from the recorded responses."""
     ledger = read_table(spark, tables_dir, "ledger_entries")
