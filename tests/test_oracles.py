@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from spokeline.operators import audit as AU
+from spokeline.operators import events as SE
 from spokeline.operators import feed as FD
 from spokeline.operators import ledger as LG
 from spokeline.operators import lines as LN
@@ -12,6 +14,7 @@ from spokeline.operators import quality as QA
 from spokeline.operators import reports as RP
 from spokeline.operators import versions as VS
 from spokeline.plans import ingest as IN
+from spokeline.plans import migrate as MI
 from spokeline.plans import nightly as NI
 from spokeline.plans import promote as PR
 from spokeline.plans import refine as RF
@@ -38,6 +41,10 @@ CASES = {
     "superseded_versions": (VS.run_superseded_versions, VS.SUPERSEDED_VERSIONS_SQL),
     "version_history": (VS.run_version_history, VS.VERSION_HISTORY_SQL),
     "latest_ties": (VS.run_latest_ties, VS.LATEST_TIES_SQL),
+    "latest_changes": (VS.run_latest_changes, VS.LATEST_CHANGES_SQL),
+    "shared_events": (SE.run_shared_events, SE.SHARED_EVENTS_SQL),
+    "landing_audit": (AU.run_landing_audit, AU.LANDING_AUDIT_SQL),
+    "migrate_history": (RU.run_migrate_history, MI.MIGRATE_HISTORY_SQL),
     "hot_incidents": (VS.run_hot_incidents, VS.HOT_INCIDENTS_SQL),
     "hourly_profile": (VS.run_hourly_profile, VS.HOURLY_PROFILE_SQL),
     "update_lag_stats": (VS.run_update_lag_stats, VS.UPDATE_LAG_STATS_SQL),
