@@ -11,8 +11,8 @@ Options:
 
 * ``windows`` (required): JSON list of ``{"area", "batch_date",
   "occurred_after", "occurred_before"}`` objects;
-* ``url``: the feed endpoint for live HTTP requests; or ``replay``: a
-  Parquet folder of recorded responses to answer from instead;
+* ``url``: the feed endpoint for live HTTP requests; or ``replay``: a folder
+  written by :func:`record_by_window`, to answer from recorded responses;
 * ``per_page`` (default 100); for live requests also ``max_attempts`` per
   page (default 4), ``timeout_s`` (default 30), ``retry_wait_s`` (default 2).
 
@@ -31,10 +31,10 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from spokeline.session import ship_package
+from spokeline.session import fresh_dir, ship_package
 
 FEED_SCAN_SCHEMA = ("response_id bigint, area string, batch_date date, page int, per_page int, "
                     "occurred_after bigint, occurred_before bigint, attempt int, status int, body string, "
@@ -98,16 +98,34 @@ class HttpTransport:
             return None, None, dt.datetime.now(dt.timezone.utc), rid
 
 
+def window_folder(batch_date: str, area: str) -> str:
+    """Where a recording keeps the responses of one area and batch day."""
+    return f"batch_date={batch_date}/area_key={area.encode().hex().upper()}"
+
+
+def record_by_window(responses: DataFrame, windows: DataFrame, path: str) -> None:
+    """Write the responses of the given windows to the new folder ``path``, each window's in a folder of its own."""
+    asked = F.broadcast(windows.select("area", "batch_date"))
+    (responses.join(asked, ["area", "batch_date"], "left_semi")
+     .select("batch_date", F.hex("area").alias("area_key"), "page", "status", "body", "received_at", "response_id")
+     .repartition("batch_date", "area_key").write.partitionBy("batch_date", "area_key").parquet(path))
+
+
 class ReplayTransport:
     """Answer page requests from recorded responses, in the order they were received."""
 
     def __init__(self, path: str, window: FeedWindow):
+        import pyarrow as pa
         import pyarrow.dataset as ds
 
-        day = dt.date.fromisoformat(window.batch_date)
-        table = ds.dataset(path, format="parquet").to_table(
-            columns=["page", "status", "body", "received_at", "response_id"],
-            filter=(ds.field("area") == window.area) & (ds.field("batch_date") == day))
+        columns = ["page", "status", "body", "received_at", "response_id"]
+        try:
+            table = ds.dataset(f"{path}/{window_folder(window.batch_date, window.area)}", format="parquet").to_table(columns=columns)
+        except FileNotFoundError:  # nothing was recorded for this window
+            table = pa.table({name: [] for name in columns})
+        at = columns.index("received_at")
+        received = table.column(at)
+        table = table.set_column(at, "received_at", received.cast(pa.timestamp("us", getattr(received.type, "tz", None))))
         rows = table.to_pylist()
         for row in rows:
             # Parquet timestamps without a zone are UTC instants.
@@ -184,9 +202,15 @@ def scan_feed(spark: SparkSession, windows: DataFrame, **options) -> DataFrame:
     """Page through the feed for every ``area, batch_date, occurred_after, occurred_before`` window.
 
     The window list passes through the Spark driver as an option; it holds
-    one row per area and pending day.
+    one row per area and pending day. The option ``replay`` names a Parquet
+    table of recorded responses; it is laid out by window first, so that each
+    task reads only its own window's answers.
     """
     ship_package(spark)
+    if "replay" in options:
+        recording = fresh_dir(spark, "recording")
+        record_by_window(spark.read.parquet(options["replay"]), windows, recording)
+        options["replay"] = recording
     spark.dataSource.register(IncidentFeedSource)
     rows = [{"area": r["area"], "batch_date": r["batch_date"].isoformat(),
              "occurred_after": r["occurred_after"], "occurred_before": r["occurred_before"]}
