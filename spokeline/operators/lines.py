@@ -67,8 +67,8 @@ def _mistyped(v: Column, name: str) -> Column:
     return f.isNotNull() & ~F.is_variant_null(f) & ~F.coalesce(J.is_whole_number(f), F.lit(False))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be read as incident records, with the first reason that applies.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the first ``reason`` why it cannot be read as an incident record, null for a good one.
 
     ``blank`` (empty or white space), ``malformed`` (not a complete JSON
     object) or ``bad_type`` (id, occurred_at or updated_at holding a
@@ -81,8 +81,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
               .when(~J.is_object(pv), "malformed")
               .when(_mistyped(pv, "id") | _mistyped(pv, "occurred_at") | _mistyped(pv, "updated_at"),
                     "bad_type"))
-    return (parsed.select("file_path", "line_no", "batch_date", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull()))
+    return parsed.select("file_path", "line_no", "batch_date", reason.alias("reason"), "line")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Lines that cannot be read as incident records, with the reason."""
+    return judge_lines(lines).where(F.col("reason").isNotNull())
 
 
 def quarantine_counts(bad: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ file behind. One writer at a time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from spokeline.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, STAGES
@@ -25,7 +27,7 @@ class LedgerLog:
 
     def _append(self, rows: DataFrame) -> None:
         (rows.select(*LEDGER_COLUMNS).withColumn("logged_at", F.current_timestamp())
-         .write.mode("append").parquet(self.path))
+         .coalesce(1).write.parquet(f"{self.path}/{uuid.uuid4().hex}"))
 
     def initialise(self, entries: DataFrame) -> None:
         """Start the log from existing ledger rows (an empty frame gives an empty ledger)."""
@@ -33,8 +35,8 @@ class LedgerLog:
 
     def read(self) -> DataFrame:
         """The folded ledger: one row per day."""
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        registered_at = F.when(F.col("window_start").isNotNull(), F.col("logged_at"))
+        log = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        registered_at = F.when(F.col("window_start").isNotNull(), F.struct("logged_at", "window_start", "window_end"))
         return (log.groupBy("batch_date")
                 .agg(F.min_by(F.struct("window_start", "window_end"), registered_at).alias("w"),
                      *[F.bool_or(flag).alias(flag) for _, flag in STAGES])

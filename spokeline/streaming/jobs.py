@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions import jsonkinds as J
 from spokeline.operators.feed import area_completeness, classify_responses, counted_pages, envelope_records
-from spokeline.operators.lines import is_blank, read_records
+from spokeline.operators.lines import is_blank, judge_lines, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.versions import latest_rows, with_image_url
 from spokeline.plans.refine import collect_days, day_filter
@@ -86,6 +86,32 @@ def read_report(spark: SparkSession, log: str) -> DataFrame:
     return CL.latest_per_key(CL.read_log(spark, log, REPORT_LOG_SCHEMA), ["batch_date", "type"])
 
 
+QUARANTINE_LOG_SCHEMA = "file_path string, line_no bigint, batch_date date, reason string, line string, good boolean"
+
+
+def stream_quarantine(spark: SparkSession, source: str, log: str, checkpoint: str,
+                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Set lines aside that cannot be read as incident records, and pass the good ones on.
+
+    Each micro-batch parses its lines once and writes them to its own folder
+    of the log, good and bad ones apart; a replay after a restart replaces
+    that folder.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (judge_lines(batch).withColumn("good", F.col("reason").isNull())
+         .write.mode("overwrite").partitionBy("good").parquet(f"{log}/batch_id={batch_id}"))
+
+    CL.start_empty(spark, log, QUARANTINE_LOG_SCHEMA)
+    writer = _read(spark, source, LANDED_LINE_SCHEMA, max_files).writeStream.foreachBatch(write)
+    return _start(writer, checkpoint, available_now).start()
+
+
+def read_quarantine(spark: SparkSession, log: str, good: bool = False) -> DataFrame:
+    """Lines set aside by :func:`stream_quarantine`, or the ``good`` ones; ``quarantine_counts`` counts them per day."""
+    rows = CL.read_log(spark, log, QUARANTINE_LOG_SCHEMA).where(F.col("good") == good)
+    return rows.select("file_path", "line_no", "batch_date", *([] if good else ["reason"]), "line")
+
+
 DEDUPE_LOG_SCHEMA = "batch_date date, line string, first_line_no bigint, copies bigint"
 
 

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from spokeline.operators import ledger as LG
+from spokeline.schema import LEDGER_SCHEMA
 from spokeline.sources.ledger_store import LedgerLog
 from tests.fixtures import LEDGER_DOC, ledger
 
@@ -103,3 +104,22 @@ def test_validation_and_gaps(spark):
     problems = sorted((r.batch_date.day, r.problem) for r in LG.validate(led).collect())
     assert problems == [(4, "flag_order"), (4, "not_day_bounds"), (5, "bad_window"), (5, "not_day_bounds")]
     assert [r.batch_date.day for r in LG.gaps(led).orderBy("batch_date").collect()] == [2, 3]
+
+
+def test_runs_that_write_at_the_same_time_lose_nothing(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    path, days = str(tmp_path / "ledger"), [dt.date(2025, 3, n) for n in range(1, 7)]
+    LedgerLog(spark, path).initialise(spark.createDataFrame([], LEDGER_SCHEMA))
+
+    def run(n: int) -> None:
+        ledger, own = LedgerLog(spark, path), spark.createDataFrame([(days[n % 6],), (days[(n + 1) % 6],)], "batch_date date")
+        ledger.register(LG.utc_day_entries(own))
+        ledger.mark(own.limit(1), ("fetch", "land", "load")[n // 6])
+        assert ledger.read().where("batch_date IS NULL OR window_end - window_start <> 86400").count() == 0
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, range(18)))
+    found = LedgerLog(spark, path).read().collect()
+    assert sorted(row.batch_date for row in found) == days
+    assert all(row.fetched and row.landed and row.loaded for row in found)

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from spokeline.operators.lines import read_records
+from spokeline.operators.lines import bad_lines, read_records
 from spokeline.operators.projections import final_projection, initial_projection, stamp_partitions
 from spokeline.operators.versions import latest_records
 from spokeline.streaming import jobs as S
@@ -51,6 +51,21 @@ def test_stream_report_and_dedupe_match_batch_counts(spark, tmp_path):
     assert {r.first_line_no for r in dd if r.copies == 2} == {6}
 
 
+def test_stream_quarantine_sets_each_bad_line_aside_once(spark, tmp_path):
+    day = dt.date(2021, 7, 13)
+    # Deliberately bad lines made up for the test.
+    lines = landed_lines(spark, [(day, "x.json", 90, " "), (day, "x.json", 91, '{"id":1} x'), (day, "x.json", 92, '{"id":"1"}'), (day, "x.json", 93, " ")])
+    src, log, ck = (str(tmp_path / name) for name in ("src", "log", "ck"))
+    _write_files(lines.where("line_no <> 92"), src, 3)
+    S.stream_quarantine(spark, src, log, ck, max_files=1).awaitTermination()
+    _write_files(lines.where("line_no = 92"), src, 1)
+    for _ in range(2):
+        S.stream_quarantine(spark, src, log, ck, max_files=1).awaitTermination()
+    assert {r.line_no: r.reason for r in S.read_quarantine(spark, log).collect()} == {90: "blank", 91: "malformed", 92: "bad_type", 93: "blank"}
+    assert _rows(S.read_quarantine(spark, log)) == _rows(bad_lines(lines))
+    assert S.read_quarantine(spark, log, good=True).count() == lines.count() - 4
+
+
 def test_stream_latest_equals_batch_latest(spark, tmp_path):
     d = dt.date(2025, 3, 1)
     rows = [(1, "a", 10, d), (1, "b", 20, d), (1, "c", 20, d), (2, "d", None, d), (2, "e", None, d),
