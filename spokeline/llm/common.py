@@ -8,16 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.session import ship_package
+
 SLICE_ROWS = 256
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``tables_dir``, read through Spark only."""
+    """One Parquet table of ``tables_dir``, read through Spark only; tasks get this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Only the id and the whole text, a null text as the empty one."""
+    """Only the id and the whole text, a null text as the empty one; tasks get this package."""
+    ship_package(docs.sparkSession)
     return docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
