@@ -140,12 +140,15 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
     for lang, size in sizes.items():
         share = int(min(1.0, sample_texts / size) * 1_000_000)
         chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share))
-    counts = (known.where(chosen).mapInArrow(_count_ngrams, "lang string, ngram long, n long")
-              .groupBy("ngram").pivot("lang", list(languages)).agg(F.sum("n")).na.fill(0))
-    total = sum(F.col(f"`{lang}`") for lang in languages)
+    # Columns are named by number: languages may differ in upper and lower case only.
+    columns = [str(i) for i in range(1, len(languages) + 1)]
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("string")
+    counts = (known.where(chosen).mapInArrow(_count_ngrams, "lang string, ngram long, n long").withColumn("number", number)
+              .groupBy("ngram").pivot("number", columns).agg(F.sum("n")).na.fill(0))
+    total = sum(F.col(f"`{column}`") for column in columns)
     rows = counts.where(total >= MIN_COUNT).orderBy(total.desc(), "ngram").limit(MAX_NGRAMS).toArrow()
     hashes = rows.column("ngram").to_numpy().view(np.uint64)
-    seen = np.stack([rows.column(lang).to_numpy() for lang in languages], axis=1).astype(float)
+    seen = np.stack([rows.column(column).to_numpy() for column in columns], axis=1).astype(float)
     rate = seen / np.maximum(seen.sum(axis=0), 1)
     members = (rate > 0) & (rate >= TYPICAL_SHARE * rate.max(axis=1, keepdims=True, initial=0))
     return LanguageFilters.build(languages, hashes, members)

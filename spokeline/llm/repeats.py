@@ -31,6 +31,7 @@ from spokeline.session import fresh_dir
 
 LENGTH = 50
 ANCHOR = 16
+PLACE_BITS = 32
 BATCH_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 #: A slice holds the strings of one anchor, at most this many bytes, and is followed by a byte that no UTF-8 text has.
@@ -65,8 +66,9 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
         have += step
     hashed ^= hashed >> np.uint64(32)
     hashed *= np.uint64(0xD6E8FEB86659FD93)
-    # The low bits hold the place, so that minima tell where they stand.
-    bits = np.uint64(max(int(len(data)).bit_length(), 1))
+    # The low bits hold the place, so that minima tell where they stand. Their number must not depend on the
+    # text, or two texts could choose different anchors for one string when hashes agree in the other bits.
+    bits = np.uint64(PLACE_BITS)
     placed = (hashed >> bits << bits) | np.arange(len(hashed), dtype=np.uint64)
     least = _windows_min(placed, length - ANCHOR + 1)[:starts]
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))

@@ -276,6 +276,28 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert language.learn_languages(docs.limit(0)).languages == ()
 
 
+def test_languages_may_differ_in_case_only(spark):
+    # Texts made up for this test.
+    rows = [("the cat and the dog", "en"), ("der hund und die katze", "EN")] * 5
+    known = spark.createDataFrame(rows, "text string, lang string")
+    model = language.learn_languages(known)
+    assert model.languages == ("EN", "en")
+    assert all(row.lang == row.lang_pred for row in language.identify_language(known, model).collect())
+
+
+def test_a_string_has_one_anchor_in_texts_of_any_length(monkeypatch):
+    # With two bits left of each hash most strings hold several equal least ones.
+    monkeypatch.setattr(repeats, "PLACE_BITS", 62)
+    rng = np.random.default_rng(9)
+    short = rng.integers(97, 123, 400).astype(np.uint8)
+    long = np.concatenate([rng.integers(97, 123, 100_000).astype(np.uint8), short])
+
+    def by_start(data: np.ndarray) -> list[int]:
+        hashes, first, last = repeats.anchors(data)
+        return np.repeat(hashes, last - first + 1).tolist()
+    assert by_start(long)[100_000:] == by_start(short)
+
+
 def test_only_texts_in_known_languages_are_kept(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
     # Letter noise made up for this test, and a sentence in a language without labelled texts.
