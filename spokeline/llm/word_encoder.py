@@ -3,8 +3,8 @@
 That tokenizer lower-cases a text, cuts it into words, digits and runs of
 signs, drops white space and then merges letters within each cut alone. A
 text's ids are therefore the ids of its space-separated chunks, one after
-another. Each Python worker remembers the chunks it has met, so only new ones
-go to the library.
+another. Each Python worker remembers chunks it has met, up to a bound in
+bytes, so only new ones go to the library.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ import unicodedata
 
 import numpy as np
 
-REMEMBERED = 1_500_000
+REMEMBERED_BYTES = 96 << 20
+#: What a remembered chunk takes beside its letters and ids: two objects and its place in the table.
+CHUNK_BYTES = 190
 WORDS_PER_CALL = 24
 #: The pattern by which the tokenizer cuts texts.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,16 +39,19 @@ class WordEncoder:
         self._words.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         # To the tokenizer an underscore is a sign, and so are the separators that Python takes for white space.
-        self._signs_meet = re.compile(r"(?:[^\w\s]|[_\x1c-\x1f])[.,]").search
+        self._signs_meet = re.compile(r"[.,](?<=(?:[^\w\s]|[_\x1c-\x1f])[.,])").search
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, in order."""
-        if len(self._known) > REMEMBERED:
-            self._known = {}
+        if self._held > REMEMBERED_BYTES:
+            self._known, self._held = {}, 0
         known = self._known
         chunks = [self._chunks(text) for text in texts]
-        self._learn({chunk for found in chunks for chunk in found if chunk not in known})
+        new = {chunk for found in chunks for chunk in found if chunk not in known}
+        self._learn(new)
+        self._held += sum(CHUNK_BYTES + len(chunk) + len(known[chunk]) for chunk in new)
         return [b"".join(map(known.__getitem__, found)) for found in chunks]
 
     def _chunks(self, text: str) -> list[str]:
