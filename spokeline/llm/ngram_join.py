@@ -141,13 +141,20 @@ def _enough(matches: str, percent: int):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose whole sets are alike enough."""
-    pairs = cut_lineage(pairs)
+    """Those of the pairs (``a``, ``b``) whose whole sets are alike enough.
+
+    The pairs are written out first, so that Spark knows their size: while
+    they are few, it sends them to the texts, and only the texts of the pairs
+    are shuffled; otherwise both sides are.
+    """
+    spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "pairs")
+    pairs.write.parquet(path)
+    pairs = spark.read.schema("a long, b long").parquet(path)
     if pairs.isEmpty():
         return pairs
     # Texts are smaller on the way than their sets.
-    return cut_lineage(pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
-                       .mapInArrow(_alike(words, percent), "a long, b long"))
+    firsts = texts.toDF("a", "left").join(pairs.select("a"), "a", "left_semi")
+    return cut_lineage(pairs.join(texts.toDF("b", "right"), "b").join(firsts, "a").mapInArrow(_alike(words, percent), "a long, b long"))
 
 
 def _grouped(lists: DataFrame, edges: DataFrame) -> DataFrame:
