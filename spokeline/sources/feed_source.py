@@ -16,7 +16,11 @@ Options:
 * ``per_page`` (default 100); for live requests also ``max_attempts`` per
   page (default 4), ``timeout_s`` (default 30), ``retry_wait_s`` (default 2).
 
-Pages are read until the first empty one. A feed that repeats a page, or a page
+As a stream (``spark.readStream``) the source takes ``areas`` (JSON list) and
+``first_day`` instead of ``windows`` and goes on day by day, up to ``last_day``
+or the last day that has ended in UTC.
+
+Pages are read until the first empty one. A live feed that repeats a page, or a page
 without a good answer, leaves the day incomplete, so it stays pending.
 """
 
@@ -32,7 +36,7 @@ import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from spokeline.session import fresh_dir, ship_package
 
@@ -62,13 +66,17 @@ class FeedWindow(InputPartition):
         self.occurred_before = occurred_before
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def page_records(status, body) -> int | None:
     """Records on a good page (status 200, a JSON object with an ``incidents`` array), else None."""
     if status != 200 or body is None:
         return None
     try:
-        doc = json.loads(body)
-    except ValueError:
+        doc = json.loads(body, parse_constant=_refuse)
+    except (ValueError, RecursionError):
         return None
     if not isinstance(doc, dict) or not isinstance(doc.get("incidents"), list):
         return None
@@ -178,14 +186,42 @@ class FeedReader(DataSourceReader):
                 if records is not None:
                     break
                 time.sleep(wait * attempt)
-            # A feed that gives one page again and again would never end: the day stays incomplete.
-            if not records or body == previous:
+            # A live feed that gives one page again and again would never end: the day stays incomplete.
+            if not records or (body == previous and "replay" not in opts):
                 return
             previous = body
 
 
+class FeedFollower(DataSourceStreamReader):
+    """Follow the feed day by day; the position is the last day whose windows were all read."""
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.before = dt.date.fromisoformat(options["first_day"]) - dt.timedelta(days=1)
+
+    def initialOffset(self) -> dict:
+        return {"day": self.before.isoformat()}
+
+    def latestOffset(self) -> dict:
+        ended = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        last = dt.date.fromisoformat(self.options["last_day"]) if "last_day" in self.options else ended
+        return {"day": max(last, self.before).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[FeedWindow]:
+        after, last = (dt.date.fromisoformat(offset["day"]) for offset in (start, end))
+        if last < after:
+            raise ValueError(f"the feed was already followed up to {after}; last_day must not go back to {last}")
+        days = [after + dt.timedelta(days=i + 1) for i in range((last - after).days)]
+        asked = [(area, day) for day in days for area in json.loads(self.options["areas"])]
+        starts = [int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) for _, day in asked]
+        return [FeedWindow(i, area, day.isoformat(), at, at + 86_400) for i, ((area, day), at) in enumerate(zip(asked, starts))]
+
+    def read(self, partition: FeedWindow):
+        return FeedReader(self.options).read(partition)
+
+
 class IncidentFeedSource(DataSource):
-    """Batch data source ``incident_feed``: one row per HTTP answer of the paged feed."""
+    """Data source ``incident_feed``: one row per HTTP answer of the paged feed."""
 
     @classmethod
     def name(cls) -> str:
@@ -197,6 +233,9 @@ class IncidentFeedSource(DataSource):
     def reader(self, schema) -> FeedReader:
         return FeedReader(self.options)
 
+    def streamReader(self, schema) -> FeedFollower:
+        return FeedFollower(self.options)
+
 
 def scan_feed(spark: SparkSession, windows: DataFrame, **options) -> DataFrame:
     """Page through the feed for every ``area, batch_date, occurred_after, occurred_before`` window.

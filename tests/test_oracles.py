@@ -9,6 +9,7 @@ from spokeline.operators import events as SE
 from spokeline.operators import feed as FD
 from spokeline.operators import ledger as LG
 from spokeline.operators import lines as LN
+from spokeline.operators import maturity as MA
 from spokeline.operators import projections as PJ
 from spokeline.operators import quality as QA
 from spokeline.operators import reports as RP
@@ -27,6 +28,7 @@ CASES = {
     "final_projection": (PJ.run_final_projection, PJ.FINAL_PROJECTION_SQL),
     "occurred_between": (PJ.run_occurred_between, PJ.OCCURRED_BETWEEN_SQL),
     "format_epoch": (PJ.run_format_epoch, PJ.FORMAT_EPOCH_SQL),
+    "report_maturity": (MA.run_report_maturity, MA.REPORT_MATURITY_SQL),
     "count_by_type": (RP.run_count_by_type, RP.COUNT_BY_TYPE_SQL),
     "type_share": (RP.run_type_share, RP.TYPE_SHARE_SQL),
     "report_day_over_day": (RP.run_report_day_over_day, RP.REPORT_DAY_OVER_DAY_SQL),
