@@ -319,6 +319,34 @@ def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
 def test_packed_texts_lie_where_the_caller_says(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
     packed = corpus_pipeline.run(spark, sf001, str(tmp_path / "stages")).groupBy("doc_id").agg(F.sum("n_tokens").alias("n"))
-    texts = spark.read.parquet(str(tmp_path / "stages" / "benchmark"))
+    texts = spark.read.parquet(corpus_pipeline.finished_stage(spark, str(tmp_path / "stages"), "benchmark"))
     counted = count_tokens(texts, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).where("n_tokens > 0")
     assert {tuple(row) for row in packed.collect()} == {(row.doc_id, row.n_tokens) for row in counted.collect()}
+
+
+def test_a_stopped_pipeline_goes_on_in_its_folder(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def first(spark, docs, tables_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, tables_dir):
+        calls.append("second")
+        # The first attempt fails while it writes.
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string") if calls.count("second") == 1 else F.upper("text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
+    for _ in range(2):
+        assert [tuple(row) for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()] == [(2, "TWO")]
+    assert calls == ["first", "second", "second"]
+
+
+def test_cutting_passages_needs_no_length_column(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage} and more")], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert {row.doc_id: row.text for row in cut.collect()} == {1: passage, 2: " and more"}
