@@ -228,10 +228,13 @@ def stream_event_time_counts(spark: SparkSession, source: str, out: str, checkpo
 
     Rows later than ``lateness`` behind the newest occurrence time seen are
     dropped, as are rows whose time is null or not an instant of years 1 to 9999.
+    So are rows dated after the end of the batch day (UTC) that delivered
+    them: one such date would close the windows of all days up to it.
     """
     occ = F.col("occurred_at")
+    delivered_by = F.unix_timestamp(F.date_add("batch_date", 1).cast("timestamp"))
     rows = _read(spark, source, VERSION_SCHEMA, max_files).where(
-        occ.between(F.lit(FIRST_INSTANT), F.lit(LAST_INSTANT)))
+        occ.between(F.lit(FIRST_INSTANT), F.lit(LAST_INSTANT)) & (occ < delivered_by))
     timed = rows.select(F.timestamp_seconds("occurred_at").alias("occurred"))
     counts = (timed.withWatermark("occurred", lateness)
               .groupBy(F.window("occurred", "1 hour")).agg(F.count(F.lit(1)).alias("count"))

@@ -124,6 +124,19 @@ def test_event_time_windows_drop_rows_later_than_the_allowance(spark, tmp_path):
     assert all(c != 3 for h, c in got if h == 0)
 
 
+def test_a_date_after_delivery_closes_no_windows(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    start = 1740787200  # 2025-03-01
+    for day, hours in enumerate(([1, 24 * 3000], [25], [49], [73], [97])):
+        rows = version_rows(spark, [(i, "t", 0, dt.date(2025, 3, 1 + day)) for i in range(len(hours))]).drop("occurred_at")
+        at = F.array(*[F.lit(start + 3600 * hour) for hour in hours])
+        rows.withColumn("occurred_at", F.element_at(at, (F.col("id") + 1).cast("int"))).coalesce(1).write.mode("append").parquet(src)
+    S.stream_event_time_counts(spark, src, out, ck, max_files=1).awaitTermination()
+    got = S.read_parquet_sink(spark, out, "window_start timestamp, window_end timestamp, count bigint")
+    hours = got.select((F.unix_timestamp("window_start") - start) / 3600, "count").collect()
+    assert sorted(map(tuple, hours)) == [(1, 1), (25, 1), (49, 1), (73, 1)]
+
+
 def test_compacted_latest_reads_the_same_rows(spark, tmp_path):
     d = dt.date(2025, 3, 1)
     rows = [(1, "a", 10, d), (1, "b", 20, d), (2, "c", None, d), (3, "d", 5, d), (3, "e", 5, d), (1, "f", 20, d)]
