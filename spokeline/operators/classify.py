@@ -18,8 +18,6 @@ from spokeline.session import read_table, spread
 
 # Tokens are runs of letters or digits (any script), lower-cased.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
-# A token-probability table up to this many rows is broadcast when scoring.
-BROADCAST_MODEL_ROWS = 2_000_000
 
 
 def tokens(title: Column, description: Column) -> Column:
@@ -76,35 +74,30 @@ def suggest(texts: DataFrame, priors: list[dict], token_log_probs: DataFrame) ->
 
     Score = log prior + sum over the text's tokens of log P(token | label),
     with ``log_unseen`` for tokens the label never had. ``margin`` is the
-    gap to the runner-up in log space.
+    gap to the runner-up in log space. Both are null if no label was learned.
     """
     distinct = texts.select("title", "description").distinct()
+    if not priors:
+        return distinct.select("*", F.lit(None).cast("string").alias("suggested_type"), F.lit(None).cast("double").alias("margin"))
     toks = distinct.select("title", "description",
                            F.explode_outer(tokens(F.col("title"), F.col("description"))).alias("token"))
-    model_rows = token_log_probs.count()
-    model = F.broadcast(token_log_probs) if model_rows <= BROADCAST_MODEL_ROWS else token_log_probs
     unseen = _lookup(priors, "log_unseen")
-    # Each text starts from every label's prior plus the unseen score per token.
     n_tokens = toks.groupBy("title", "description").agg(F.count("token").alias("n_tok"))
-    labels = F.array(*[F.lit(p["label"]) for p in priors])
-    base = n_tokens.select("title", "description", "n_tok", F.explode(labels).alias("label")).select(
-        "title", "description", "label",
-        (_lookup(priors, "log_prior")[F.col("label")] + F.col("n_tok") * unseen[F.col("label")]).alias("base"))
-    gains = (toks.join(model, "token")
-             .select(F.col("title").alias("_t"), F.col("description").alias("_d"), F.col("label").alias("_l"),
-                     (F.col("log_prob") - unseen[F.col("label")]).alias("g"))
-             .groupBy("_t", "_d", "_l").agg(F.sum("g").alias("gain")))
-    same_text = (F.col("title").eqNullSafe(F.col("_t")) & F.col("description").eqNullSafe(F.col("_d"))
-                 & (F.col("label") == F.col("_l")))
-    scores = base.join(gains, same_text, "left").select(
-        "title", "description", _lookup(priors, "spelling")[F.col("label")].alias("spelling"),
-        (F.col("base") + F.coalesce(F.col("gain"), F.lit(0.0))).alias("score"))
-    best = scores.groupBy("title", "description").agg(
-        F.max_by("spelling", F.struct("score", "spelling")).alias("suggested_type"),
-        F.sort_array(F.collect_list("score"), asc=False).alias("ranked"))
-    runner_up = F.coalesce(F.col("ranked")[1], F.col("ranked")[0])
-    return best.select("title", "description", "suggested_type",
-                       (F.col("ranked")[0] - runner_up).alias("margin"))
+    gains = (toks.join(token_log_probs, "token")
+             .select("title", "description", "label", (F.col("log_prob") - unseen[F.col("label")]).alias("g"))
+             .groupBy("title", "description", "label").agg(F.sum("g").alias("gain"))
+             .groupBy(F.col("title").alias("_t"), F.col("description").alias("_d"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("label", "gain"))).alias("gains")))
+    same_text = F.col("title").eqNullSafe(F.col("_t")) & F.col("description").eqNullSafe(F.col("_d"))
+    # Each text starts from every label's prior plus the unseen score per token.
+    scores = F.array(*[F.struct(
+        (F.lit(p["log_prior"]) + F.col("n_tok") * F.lit(p["log_unseen"])
+         + F.coalesce(F.col("gains")[F.lit(p["label"])], F.lit(0.0))).alias("score"),
+        F.lit(p["spelling"]).alias("spelling")) for p in priors])
+    ranked = n_tokens.join(gains, same_text, "left").select("title", "description", F.sort_array(scores, asc=False).alias("ranked"))
+    best, second = F.get("ranked", F.lit(0)), F.get("ranked", F.lit(1))
+    return ranked.select("title", "description", best["spelling"].alias("suggested_type"),
+                         (best["score"] - F.coalesce(second["score"], best["score"])).alias("margin"))
 
 
 def suggest_missing_types(df: DataFrame) -> DataFrame:

@@ -30,3 +30,10 @@ def test_every_untyped_row_gets_a_suggestion(spark, sf01):
     missing = rows.where(normalize_type("type").isNull()).count()
     assert out.count() == missing
     assert out.where(F.col("suggested_type").isNull()).count() == 0
+
+
+def test_without_any_typed_row_nothing_is_suggested(spark, sf001):
+    untyped = read_table(spark, sf001, "incident_versions").withColumn("type", F.lit(None).cast("string"))
+    out = suggest_missing_types(untyped)
+    assert out.count() == untyped.count()
+    assert out.where("suggested_type IS NOT NULL").isEmpty()
