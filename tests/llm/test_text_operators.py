@@ -110,6 +110,18 @@ def test_repeats_are_those_of_smaller_documents(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(spark, texts, tmp_path):
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        assert len(out.collect()) == len(texts)
+        assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_suffixes_are_sorted_and_prefixes_measured():
     text = np.frombuffer(b"banana banana bandana\xff", np.uint8)
     order = repeats.suffix_array(text, 32)
