@@ -26,11 +26,11 @@ NGRAM_SIZES = (2, 3, 4)
 HASHES = 2
 SLOTS = 1 << 20
 MAX_NGRAMS = 200_000
-SAMPLE_TEXTS = 8_000
-JUDGED_TEXTS = 2_000
 MIN_COUNT = 4
 TYPICAL_SHARE = 0.5
 PIECE = 1 << 20
+#: A task adds up counts of n-grams until it holds this many.
+HELD_NGRAMS = 1 << 20
 
 
 @cache
@@ -110,40 +110,53 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [(hashes >> np.uint64(22 * i)) & np.uint64(SLOTS - 1) for i in range(HASHES)]
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, with the sum of its counts."""
+    hashes, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def told() -> Iterator[pa.RecordBatch]:
+        for lang, parts in held.items():
+            hashes, counts = _added_up(parts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(hashes.view(np.int64)),
+                                              pa.array(counts)], names=["lang", "ngram", "n"])
+        held.clear()
+
     for batch in slices(batches):
         by_language: dict[str, list[np.ndarray]] = {}
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
             by_language.setdefault(lang, []).extend(ngram_hashes(text))
         for lang, found in by_language.items():
-            hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(hashes.view(np.int64)),
-                                              pa.array(counts)], names=["lang", "ngram", "n"])
+            held.setdefault(lang, []).append(np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True))
+        if sum(len(hashes) for parts in held.values() for hashes, _ in parts) > HELD_NGRAMS:
+            held.update({lang: [_added_up(parts)] for lang, parts in held.items()})
+            if sum(len(parts[0][0]) for parts in held.values()) > HELD_NGRAMS // 2:
+                yield from told()
+    yield from told()
 
 
-def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageFilters:
+def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Fit the filters on labelled texts (columns ``text`` and ``lang``).
 
-    Of each language about ``sample_texts`` texts are used, or all if there
-    are fewer, chosen by a hash of the text; rows with a null text or label
-    teach nothing. An n-gram belongs to every language where it is at least
+    Every text counts; rows with a null text or label teach nothing. An n-gram belongs to every language where it is at least
     half as frequent as in the language it is most frequent in; the
     ``MAX_NGRAMS`` most frequent are kept, which bounds the model.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    # One row per language.
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
-    languages = tuple(sorted(sizes))
+    languages = tuple(sorted(row["lang"] for row in known.select("lang").distinct().collect()))
     if not languages:
         return LanguageFilters((), np.zeros((SLOTS, 1), np.uint8), np.zeros(0))
-    chosen = F.lit(False)
-    for lang, size in sizes.items():
-        share = int(min(1.0, sample_texts / size) * 1_000_000)
-        chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share))
     # Columns are named by number: languages may differ in upper and lower case only.
     columns = [str(i) for i in range(1, len(languages) + 1)]
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("string")
-    counts = (known.where(chosen).mapInArrow(_count_ngrams, "lang string, ngram long, n long").withColumn("number", number)
+    counts = (known.mapInArrow(_count_ngrams, "lang string, ngram long, n long").withColumn("number", number)
               .groupBy("ngram").pivot("number", columns).agg(F.sum("n")).na.fill(0))
     total = sum(F.col(f"`{column}`") for column in columns)
     rows = counts.where(total >= MIN_COUNT).orderBy(total.desc(), "ngram").limit(MAX_NGRAMS).toArrow()
@@ -183,11 +196,14 @@ def identify_language(docs: DataFrame, model: LanguageFilters, text_column: str
     return docs.select(kept).mapInArrow(judge, schema)
 
 
-def least_score(labelled: DataFrame, model: LanguageFilters) -> float:
-    """The score below which a text is in none of the learned languages: half of what 99 in 100 labelled texts reach."""
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text")
-    judged = identify_language(known.orderBy(F.xxhash64("text")).limit(JUDGED_TEXTS), model).where(F.col("lang_pred") != UNKNOWN)
-    return (judged.agg(F.percentile("score", F.lit(0.01))).first()[0] or 0.0) / 2
+def least_score(judged: DataFrame) -> float:
+    """The score below which a text is in none of the learned languages: half of what 99 in 100 labelled texts reach.
+
+    ``judged`` holds the labelled texts as ``identify_language`` returns them.
+    Scores count to four digits, so that any number of texts has few values.
+    """
+    known = judged.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang_pred") != UNKNOWN))
+    return (known.agg(F.percentile(F.round("score", 4), F.lit(0.01))).first()[0] or 0.0) / 2
 
 
 def held_out(doc_id: str = "doc_id"):

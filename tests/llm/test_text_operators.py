@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,6 +298,29 @@ def test_languages_may_differ_in_case_only(spark):
     assert all(row.lang == row.lang_pred for row in language.identify_language(known, model).collect())
 
 
+def test_the_least_score_counts_every_labelled_text(spark):
+    # Scores made up for this test: a little more than one in 100 texts is low.
+    judged = spark.range(50_000).selectExpr("'aa' AS lang", "concat('text ', id) AS text", "'aa' AS lang_pred",
+                                            "if(id < 501, 0.2, 0.8) AS score")
+    assert language.least_score(judged) == pytest.approx(0.1)
+    assert language.least_score(judged.limit(0)) == 0
+
+
+def test_every_labelled_text_teaches(spark):
+    # Texts made up for this test: four in 20,000 hold a rare word, and n-grams count from four times on.
+    known = spark.range(20_000).selectExpr("concat('common words ', if(id % 5000 = 7, 'zqj', 'here'), ' ', id) AS text", "'aa' AS lang")
+    assert language.learn_languages(known).score("zqj")[0] > 0.9
+
+
+def test_counts_of_ngrams_are_added_up(monkeypatch):
+    # Texts made up for this test; counts are passed on several times.
+    monkeypatch.setattr(language, "HELD_NGRAMS", 50)
+    texts = pa.RecordBatch.from_pydict({"text": [f"{'ab' * (i % 5)} cd" for i in range(9_000)], "lang": ["aa"] * 9_000})
+    rows = pa.Table.from_batches(language._count_ngrams(iter([texts])))
+    expected = sum(len(found) for text in texts.column("text").to_pylist() for found in language.ngram_hashes(text))
+    assert sum(rows.column("n").to_pylist()) == expected
+
+
 def test_a_string_has_one_anchor_in_texts_of_any_length(monkeypatch):
     # With two bits left of each hash most strings hold several equal least ones.
     monkeypatch.setattr(repeats, "PLACE_BITS", 62)
