@@ -25,14 +25,12 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in none of the languages learned from the labelled documents, or without letters if there are none."""
-    model = learn_languages(docs.where(~held_out()))
+    labelled = docs.where(~held_out())
+    model = learn_languages(labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    path = fresh_dir(spark, "judged")  # every text is judged once, for the least score and for the choice
-    identify_language(docs, model).write.parquet(path)
-    judged = spark.read.parquet(path)
-    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(judged.where(~held_out())))
-    return judged.where(known).select(docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(identify_language(labelled, model)))
+    return identify_language(docs, model).where(known).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
