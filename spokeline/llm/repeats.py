@@ -216,9 +216,15 @@ def _answers(groups: int) -> Callable:
         anchor = slices["anchor"][order]
         new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
         slices, new, covered = _compared(slices[order[~(new & np.append(new[1:], True)[:len(new)])]])
-        _, of, different = np.unique(slices["anchor"][new], return_inverse=True, return_counts=True)
-        still_open = slices[~covered & (different[of] > 1)[np.cumsum(new) - 1]]
         slices["digest"] = 0  # not needed any more
+        # Text is needed only for anchors whose different slices stand in two documents or more.
+        anchors_found, of = np.unique(slices["anchor"][new], return_inverse=True)
+        owner, least = slices["doc"][new], np.full(len(anchors_found), np.iinfo(np.int64).max)
+        np.minimum.at(least, of, owner)
+        several = np.zeros(len(anchors_found), bool)
+        several[of[owner > least[of]]] = True
+        still_open = slices[~covered & several[of][np.cumsum(new) - 1]]
+        slices["anchor"] = 0
         known = np.concatenate([slices[covered], _unpacked([data for kind, data in zip(kinds, packed) if kind == COVERED])])
         return pa.Table.from_batches([_packed_rows(_dealt(known, _group_of(known["doc"], groups), COVERED)
                                                    + _dealt(still_open, _group_of(still_open["doc"], groups), OPEN))])
@@ -268,6 +274,7 @@ def _cut_slices(shards: int, place: int) -> Callable:
             every = np.concatenate(slices)
             shard = (every["anchor"] % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
+            every["anchor"] = 0
             rows = [(int(shard[order[a]]), END.join([texts[i] for i in order[a:b].tolist()]) + END, _packed(every[order[a:b]]), None, None)
                     for a, b in _cuts(shard[order])]
             rows += [(doc % shards, None, None, doc, found) for doc, found in zip(batch.column("doc_id").to_pylist(), spans.to_pylist())
