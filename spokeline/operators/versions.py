@@ -42,6 +42,28 @@ def latest_rows(df: DataFrame, key: str = "id", version: str = "updated_at") ->
     return df.join(newest, _pair_match(key, version, "_k", "_newest"), "left_semi")
 
 
+# Keys are hashed into this many slots, and one bit tells whether any key fell into a slot: 16 MB for any number of keys.
+KEY_SLOTS = 2**27
+
+
+def mark_possible(df: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame:
+    """``df`` with ``_possible``: false only for rows whose ``columns`` equal no row of ``keys`` (nulls are equal).
+
+    The keys reach every task as a bitmap of bounded size, so that rows that
+    need no comparison can be told apart before a join shuffles the others.
+    ``keys`` has columns of the same types in the same order.
+    """
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(KEY_SLOTS))
+    bits = (keys.select(slot.alias("_slot")).groupBy(F.bitmap_bucket_number("_slot").alias("_block"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
+    placed = df.withColumn("_slot", F.pmod(F.xxhash64(*columns), F.lit(KEY_SLOTS)))
+    at = F.bitmap_bit_position("_slot")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return (placed.join(F.broadcast(bits), F.bitmap_bucket_number("_slot") == F.col("_block"), "left")
+            .select(*df.columns, is_set.alias("_possible")))
+
+
 def with_image_url(df: DataFrame) -> DataFrame:
     """Lift ``media.image_url`` to a top-level ``image_url`` when rows still carry ``media``."""
     if "image_url" in df.columns:
@@ -60,8 +82,16 @@ def latest_as_of(df: DataFrame, as_of: str) -> DataFrame:
 
 
 def merge_latest(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fold new rows into a latest table: latest(A + B) == latest(latest(A) + B)."""
-    return latest_rows(latest.unionByName(new_rows.select(*latest.columns)))
+    """Fold new rows into a latest table: latest(A + B) == latest(latest(A) + B).
+
+    Only ids that occur among the new rows are compared; the rows of all
+    other ids pass on without a shuffle.
+    """
+    new_rows = new_rows.select(*latest.columns)
+    new_ids = new_rows.select(F.col("id").cast(latest.schema["id"].dataType))
+    marked = mark_possible(latest, ["id"], new_ids)
+    compared = marked.where("_possible").drop("_possible").unionByName(new_rows)
+    return marked.where("not _possible").drop("_possible").unionByName(latest_rows(compared))
 
 
 def latest_changes(df: DataFrame, from_day: str, to_day: str | None = None) -> DataFrame:

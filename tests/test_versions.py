@@ -114,3 +114,26 @@ def test_version_index_with_few_buckets_matches_brute_force(spark):
             assert (r["rank"], r.rows, r.newest) == (want_rank, counts[(r.id, r.updated_at)],
                                                      known[0] if known else None)
             assert r.next_version == (min(greater) if greater else None)
+
+
+def test_rows_that_need_no_comparison_are_told_apart_without_a_shuffle(spark):
+    from spokeline.operators.versions import mark_possible
+
+    rows = version_rows(spark, [(n, "t", n, D) for n in range(3000)] + [(None, "t", None, D)])
+    keys = spark.createDataFrame([(5,), (None,), (2999,), (10**12,)], "k bigint")
+    marked = mark_possible(rows, ["id"], keys)
+    possible = {r.id for r in marked.where("_possible").collect()}
+    assert {5, None, 2999} <= possible and len(possible) < 30
+    assert marked.count() == 3001
+    assert "hashpartitioning(id" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_a_day_compares_only_its_ids(spark, monkeypatch):
+    from spokeline.operators import versions as VS
+
+    compared, find = [], VS.latest_rows
+    monkeypatch.setattr(VS, "latest_rows", lambda df: compared.append(df.count()) or find(df))
+    latest = version_rows(spark, [(n, "old", 10, D) for n in range(3000)])
+    merged = merge_latest(latest, version_rows(spark, [(7, "new", 20, D), (8, "late", 5, D)]))
+    assert _tuples(merged) == Counter([(n, "old", 10, D) for n in range(3000) if n != 7] + [(7, "new", 20, D)])
+    assert compared[0] < 30
