@@ -72,8 +72,15 @@ def with_image_url(df: DataFrame) -> DataFrame:
 
 
 def latest_records(df: DataFrame) -> DataFrame:
-    """The latest table: newest rows per id over all history, in the latest-table columns."""
-    return latest_rows(with_image_url(df)).select(*LATEST_COLUMNS)
+    """The latest table: newest rows per id over all history, in the latest-table columns.
+
+    Most of history is superseded; those rows are left out before the join
+    that finds the newest ones, so that they are not shuffled.
+    """
+    rows = with_image_url(df).select(*LATEST_COLUMNS)
+    newest = newest_per_key(rows)
+    possible = mark_possible(rows, ["id", "updated_at"], newest).where("_possible").drop("_possible")
+    return possible.join(newest, _pair_match("id", "updated_at", "_k", "_newest"), "left_semi")
 
 
 def latest_as_of(df: DataFrame, as_of: str) -> DataFrame:

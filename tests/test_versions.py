@@ -137,3 +137,15 @@ def test_merging_a_day_compares_only_its_ids(spark, monkeypatch):
     merged = merge_latest(latest, version_rows(spark, [(7, "new", 20, D), (8, "late", 5, D)]))
     assert _tuples(merged) == Counter([(n, "old", 10, D) for n in range(3000) if n != 7] + [(7, "new", 20, D)])
     assert compared[0] < 30
+
+
+def test_latest_records_leaves_superseded_rows_out_before_the_join(spark):
+    from spokeline.operators.versions import latest_records
+
+    rows = _random_rows(8)
+    df = version_rows(spark, rows).selectExpr("*", *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in (
+        ("type", "string"), ("description", "string"), ("location_description", "string"), ("image_url", "string"),
+        ("occurred_at", "bigint")) if name not in version_rows(spark, rows).columns])
+    latest = latest_records(df)
+    assert _tuples(latest) == _brute_latest(rows)
+    assert "bitmap_construct_agg" in latest._jdf.queryExecution().optimizedPlan().toString()
