@@ -6,6 +6,7 @@ again gives the same lines, not twice as many.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import re
 from collections.abc import Collection
@@ -21,6 +22,27 @@ def encode_record(df: DataFrame, fields: list[str]) -> DataFrame:
     return spread(df).select("*", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
 
 
+# Files that one task keeps open at a time when it writes by day.
+OPEN_DAYS = 400
+
+
+@contextlib.contextmanager
+def open_days(spark: SparkSession):
+    """Within the block, a task keeps a file open per day that it writes instead of sorting its rows by day.
+
+    Sorting holds all of a task's rows in memory, while an open text file
+    needs only a small buffer. An open Parquet file buffers encoded rows,
+    which suits tasks that read one split each.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_DAYS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def replace_days(rows: DataFrame, path: str, source: str, days: Collection[dt.date] = ()) -> None:
     """Write ``rows`` under ``path/batch_date=<day>``, replacing each of their days whole.
 
@@ -28,9 +50,10 @@ def replace_days(rows: DataFrame, path: str, source: str, days: Collection[dt.da
     empty. The days written are observed during the write, not counted first.
     """
     written = Observation()
-    (rows.observe(written, F.collect_set("batch_date").alias("days"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").format(source).save(path))
+    with contextlib.nullcontext() if source == "parquet" else open_days(rows.sparkSession):
+        (rows.observe(written, F.collect_set("batch_date").alias("days"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").format(source).save(path))
     absent = set(days) - set(written.get["days"])
     if absent:
         nothing = rows.sparkSession.createDataFrame(

@@ -108,3 +108,14 @@ def test_snapshot_of_the_final_layer_matches_reference_sql(spark, sf01):
     FROM incident_versions
     """
     assert_same(LY.read_snapshot(spark, path), sf01, sql, ("record",), missing_is_null=True)
+
+
+def test_landing_does_not_sort_lines_by_day(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(key)
+    lines = spark.range(2000).selectExpr("date_add(DATE '2025-03-01', CAST(id % 40 AS int)) AS batch_date", "CAST(id AS string) AS line")
+    write = type(lines.write).save
+    monkeypatch.setattr(type(lines.write), "save", lambda self, path: seen.append(int(spark.conf.get(key))) or write(self, path))
+    land_lines(lines, str(tmp_path / "landing"))
+    assert seen[0] >= 40 and spark.conf.get(key) == before
+    assert sorted(int(r.line) for r in read_landed(spark, str(tmp_path / "landing")).collect()) == list(range(2000))
