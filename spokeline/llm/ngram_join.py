@@ -8,10 +8,14 @@ candidates, so its prefix is lengthened and more shared shingles are required
 before a pair is verified on the whole sets.
 
 Only links that can still join two groups are looked for. Documents with equal
-sets are one node. First each node is compared with the document that its
-prefix lists name most often, which joins most copies; all remaining
-pairs across groups are then generated, counted and verified, so no link is
-lost and large groups of copies don't expand into all their pairs.
+sets are one node. First each node is compared with its hub, the document
+that its prefix lists name most often, which joins most copies. The others
+around a hub are often near misses that share most shingles, so their prefixes
+would pair them all. They are compared by their differences from the hub
+instead: two sets that are alike, but not both like the hub, must differ from
+it in common ways, and prefixes of the differences find those pairs alone.
+Pairs around different hubs are generated from the first prefixes. All pairs
+found are verified, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,8 +39,10 @@ COMMON_IN_BATCH = 4
 BATCH_SHINGLES = 1 << 21
 CHEAP_CANDIDATES = 64
 MOST_MATCHES = 5
-HUBS = 1
-SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, rest long, prefix array<long>"
+#: Largest part of two sets' joint size in which a near miss differs from its hub.
+NEAR_SHARE = 0.25
+SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, rest long, known long, prefix array<long>"
+COMPARED_TYPE = "a long, b long, alike boolean, near boolean, n long, size long, prefix array<long>"
 
 
 def shingle_set(text: str, size: int = WORDS) -> np.ndarray:
@@ -82,19 +88,26 @@ def _count_common(size: int) -> Callable:
     return count
 
 
+def _often(common: tuple[np.ndarray, np.ndarray], found: np.ndarray) -> np.ndarray:
+    """How often each shingle was counted; 0 for those that are not among the common ones."""
+    tokens, counts = common
+    if not len(tokens):
+        return np.zeros(len(found), np.int64)
+    at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
+    return np.where(tokens[at] == found, counts[at], 0)
+
+
 def _sketcher(common, size: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = common.value
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 found = shingle_set(text, size)
                 n = len(found)
                 if not n:
-                    rows.append((doc_id, 0, 0, 0, 0, []))
+                    rows.append((doc_id, 0, 0, 0, 0, 0, []))
                     continue
-                at = np.minimum(np.searchsorted(tokens, found), max(len(tokens) - 1, 0))
-                often = np.where(tokens[at] == found, counts[at], 0) if len(tokens) else np.zeros(n, np.int64)
+                often = _often(common.value, found)
                 order = np.lexsort((found, often))
                 least = -(-percent * n // 100)  # shingles that any partner must share
                 need, most = 1, min(MOST_MATCHES, least)
@@ -103,10 +116,10 @@ def _sketcher(common, size: int, percent: int) -> Callable:
                 mixed = found * np.uint64(0xC2B2AE3D27D4EB4F)
                 mixed ^= mixed >> np.uint64(31)
                 rows.append((doc_id, n, int(np.bitwise_xor.reduce(mixed).view(np.int64)), int((mixed * mixed).sum().view(np.int64)),
-                             least - need, found[order[:n - least + need]].view(np.int64)))
+                             least - need, int(np.count_nonzero(often[order[:n - least + need]])), found[order[:n - least + need]].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(),) * 5 + (pa.list_(pa.int64()),))],
-                names=["doc_id", "n_shingles", "low", "high", "rest", "prefix"])
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(),) * 6 + (pa.list_(pa.int64()),))],
+                names=["doc_id", "n_shingles", "low", "high", "rest", "known", "prefix"])
 
     return sketch
 
@@ -125,23 +138,71 @@ def _alike(size: int, percent: int) -> Callable:
     return keep
 
 
+def _compare(common, size: int, percent: int) -> Callable:
+    """Compare each text (``right``) with its hub's (``left``): are they alike, and in which shingles do they differ?
+
+    Sets that differ in more than half of their shingles are not ``near`` and
+    have no prefix here: the differences would tell no more than the shingles.
+    ``size`` counts the differences and ``prefix`` lists the first of them,
+    those that few others around the hub should have. Sets that are alike
+    differ from each other in at most ``most`` shingles, so of their
+    differences from the hub they share at least half of what exceeds that.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub_text, hub, digest, usual = None, None, None, 0
+        for batch in slices(batches):
+            rows = []
+            for a, b, left, right in zip(*(batch.column(name).to_pylist() for name in ("a", "b", "left", "right"))):
+                if left != hub_text:
+                    hub_text, hub = left, shingle_set(left, size)
+                    digest, usual = np.uint64(xxh3_64_intdigest(hub.tobytes())), np.median(_often(common.value, hub))
+                own = shingle_set(right, size)
+                n, lost, added = len(own), np.setdiff1d(hub, own, True), np.setdiff1d(own, hub, True)
+                differ = np.concatenate([added, lost])
+                alike = len(differ) * (100 + percent) <= (n + len(hub)) * (100 - percent)
+                if not alike and len(differ) > NEAR_SHARE * (n + len(hub)):
+                    rows.append((a, b, False, False, n, len(differ), []))
+                    continue
+                often = _often(common.value, differ)
+                often[len(added):] = np.maximum(usual - often[len(added):], 0)  # many hold it, so few lack it
+                order = np.lexsort((differ, np.arange(len(differ)) >= len(added), often))
+                if alike:  # the partners sought are not like the hub, so they have more differences
+                    shared = (len(differ) * (100 + percent) + (len(hub) - n) * (100 - percent)) // (2 * (100 + percent)) + 1
+                else:
+                    most = (n + n * 100 // percent) * (100 - percent) // (100 + percent)
+                    shared = max(len(differ) - most, 1)
+                first = differ[order[:len(differ) - shared + 1]]
+                rows.append((a, b, alike, True, n, len(differ), ((first ^ digest) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(),) * 2 + (pa.bool_(),) * 2 + (pa.int64(),) * 2 + (pa.list_(pa.int64()),))],
+                names=["a", "b", "alike", "near", "n", "size", "prefix"])
+
+    return compare
+
+
 def _may_link(a: str, b: str, percent: int):
     """Whether two set sizes allow the similarity."""
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
-def _enough(matches: str, percent: int):
-    """Whether sets of ``n_a`` and ``n_b`` shingles that share so many in their prefixes can still be alike enough.
+def _enough(percent: int):
+    """Whether sets of together ``n`` shingles that share ``matches`` in their prefixes can still be alike enough.
 
     All shared shingles up to the end of the prefix that ends first are among
-    the matches, so no more than the rest of that set (``rest_a`` or
-    ``rest_b``) can be added. Longer prefixes leave less and so ask for more.
+    the matches, so no more than the rest of that set can be added; ``rest``
+    is the larger one. Longer prefixes leave less and so ask for more.
     """
-    return ((F.col(matches) + F.greatest("rest_a", "rest_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    return (F.col("matches") + F.col("rest")) * (100 + percent) >= F.col("n") * percent
+
 
+def _enough_differences(percent: int):
+    """Whether sets can be alike whose first common difference from their hub stands at ``at_a`` and ``at_b`` in its order."""
+    left = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    return ((F.col("size_a") + F.col("size_b") - 2 * left) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose whole sets are alike enough.
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with their texts ``left`` and ``right``.
 
     The pairs are written out first, so that Spark knows their size: while
     they are few, it sends them to the texts, and only the texts of the pairs
@@ -150,21 +211,45 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "pairs")
     pairs.write.parquet(path)
     pairs = spark.read.schema("a long, b long").parquet(path)
-    if pairs.isEmpty():
-        return pairs
     # Texts are smaller on the way than their sets.
     firsts = texts.toDF("a", "left").join(pairs.select("a"), "a", "left_semi")
-    return cut_lineage(pairs.join(texts.toDF("b", "right"), "b").join(firsts, "a").mapInArrow(_alike(words, percent), "a long, b long"))
+    return pairs.join(texts.toDF("b", "right"), "b").join(firsts, "a")
 
 
-def _grouped(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """Prefix lists with each node's present group; lists within one group have nothing left to join."""
-    groups = connected_components(edges).withColumnRenamed("component", "group")
-    rows = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _open_lists(rows: DataFrame) -> DataFrame:
+    """The lists that hold nodes of several groups; others have nothing left to join. Rows are shuffled once."""
+    rows = rows.repartition("token")
     open_lists = rows.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("token")
     return cut_lineage(rows.join(open_lists, "token"))
 
 
+def _sides(rows: DataFrame) -> list[DataFrame]:
+    """The lists twice, to be joined on ``token``, with columns that end in ``_a`` and ``_b``."""
+    return [rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "token")) for side in "ab"]
+
+
+def _near_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one hub, from lists of differences."""
+    left, right = _sides(lists)
+    return (left.join(right, "token").where("group_a <> group_b AND node_a < node_b")
+            .where(_may_link("n_a", "n_b", percent) & _enough_differences(percent))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
+def _far_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs around different hubs, from lists of shingles.
+
+    Most of a long list stands around the list's own hub (``inside``), so only
+    the others are joined with the whole list.
+    """
+    left, right = _sides(lists)
+    return (left.where("NOT inside_a").join(right, "token").where("group_a <> group_b AND (inside_b OR node_a < node_b)")
+            .where("hub_a <> hub_b AND node_a <> hub_b AND node_b <> hub_a").where(_may_link("n_a", "n_b", percent))
+            .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+            .agg(F.count("*").alias("matches"), F.min(F.col("n_a") + F.col("n_b")).alias("n"), F.max(F.greatest("rest_a", "rest_b")).alias("rest"))
+            .where(_enough(percent)).select("a", "b"))
+
+
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -187,29 +272,33 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = ["n_shingles", "low", "high"]
     classes = cut_lineage(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("node")))
     entries = (sketches.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "rest"))
-    repeated = entries.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("token")
-    entries.join(repeated, "token").write.parquet(f"{root}/lists")
+               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "rest", "known")
+               .repartition("token"))
+    # Each list names the document with most common shingles in its prefix: those around it have changed some of them.
+    most = F.max(F.struct("known", (-F.col("node")).alias("minus"))).alias("most")
+    repeated = entries.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), most).where("a < b").select("token", "most")
+    (entries.join(repeated, "token").select("token", "node", "n", "rest", F.col("most.known").alias("known"), (-F.col("most.minus")).alias("own_hub"))
+     .write.parquet(f"{root}/lists"))
     lists = spark.read.parquet(f"{root}/lists")
 
-    # Each list names two of its documents, the first by id and one by chance; each node tries those it meets most often.
-    named = lists.groupBy("token").agg(*(F.min_by(F.struct("node", "n", "rest"), by).alias(f"hub{i}")
-                                         for i, by in enumerate(("node", F.xxhash64("node")))))
-    met = (lists.join(named, "token").select("node", "n", "rest", F.explode(F.array_distinct(F.array("hub0", "hub1"))).alias("hub"))
-           .where("node <> hub.node").groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-           .agg(F.count("*").alias("matches"), *(F.first(c).alias(name) for c, name in (
-               ("n", "n_b"), ("rest", "rest_b"), ("hub.n", "n_a"), ("hub.rest", "rest_a")))))
-    tried = (met.where(_enough("matches", percent)).groupBy("b")
-             .agg(F.sort_array(F.collect_list(F.struct("matches", "a")), False).alias("hubs"))
-             .select(F.explode(F.slice("hubs", 1, HUBS)).alias("hub"), "b").select("hub.a", "b"))
-    edges = _verified(tried, texts, words, percent)
-    rows = _grouped(lists, edges)
-    left, right = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "rest", "group"))) for side in "ab")
-    pairs = (left.join(right, "token").where("group_a <> group_b AND node_a < node_b").where(_may_link("n_a", "n_b", percent))
-             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-             .agg(F.count("*").alias("matches"), *(F.first(c).alias(c) for c in ("n_a", "rest_a", "n_b", "rest_b")))
-             .where(_enough("matches", percent)).select("a", "b"))
-    edges = edges.unionAll(_verified(pairs, texts, words, percent))
+    # Each node is compared with the hub it meets most often.
+    hubs = (lists.where("node <> own_hub").groupBy("node", "own_hub").agg(F.count("*").alias("matches"), F.max("known").alias("known"))
+            .groupBy("node").agg(F.max_by("own_hub", F.struct("matches", "known", -F.col("own_hub"))).alias("hub")))
+    compared = cut_lineage(_with_texts(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts)
+                           .mapInArrow(_compare(shared, words, percent), COMPARED_TYPE))
+    edges = compared.where("alike").select("a", "b")
+    groups = connected_components(edges).withColumnRenamed("component", "group")
+    in_group = lambda rows: rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+    # Around a hub that all are like, or that has one document only, no pair is left.
+    missed = compared.where("near").groupBy("a").agg(F.count("*").alias("members"), F.bool_and("alike").alias("all")).where("members > 1 AND NOT all")
+    differences = (in_group(compared.where("near").join(missed.select("a"), "a", "left_semi").withColumnRenamed("b", "node"))
+                   .select("node", "group", "n", "size", F.posexplode("prefix").alias("at", "token")))
+    hubs = compared.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("hub"), F.bool_and("near").alias("near")).where("near").drop("near")
+    with_hubs = (in_group(lists.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node")))
+                 .withColumn("inside", F.col("hub") == F.col("own_hub")).drop("known", "own_hub"))
+    pairs = _near_pairs(_open_lists(differences), percent).unionAll(_far_pairs(_open_lists(with_hubs), percent))
+    edges = edges.unionAll(cut_lineage(_with_texts(pairs, texts).mapInArrow(_alike(words, percent), "a long, b long")))
     groups = classes.join(connected_components(edges), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (sketches.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -149,6 +149,25 @@ def test_alike_documents_are_linked(docs, texts, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_copies_and_near_misses_of_one_text_are_told_apart(spark):
+    # Made-up words: copies of one text with 1 to 9 words replaced, some at the same places by the same words.
+    chance, words = random.Random(3), [f"w{i}" for i in range(150)]
+    texts = {0: words}
+    for i in range(1, 120):
+        texts[i] = list(texts[chance.randrange(i)] if i % 4 == 0 else words)
+        for at in chance.sample(range(150), 1 + i % 9):
+            texts[i][at] = f"x{i}-{at}"
+    sets = {i: {tuple(text[j:j + 4]) for j in range(147)} for i, text in texts.items()}
+    component = {i: i for i in sets}
+    alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in alike:
+            component[a] = component[b] = min(component[a], component[b])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in ngram_join.link_documents(docs).collect()} == component
+    assert len(set(component.values())) > 20
+
+
 def test_benchmark_passages_are_found(spark, docs, texts, empty):
     items = [(1, texts[33][:150]), (2, "one two"), (3, None), (4, "!?"), (5, "not in any document")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
