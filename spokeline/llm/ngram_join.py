@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,6 +41,10 @@ CHEAP_CANDIDATES = 64
 MOST_MATCHES = 5
 #: Largest part of two sets' joint size in which a near miss differs from its hub.
 NEAR_SHARE = 0.25
+#: Least part of a document's prefix that must lead to its hub; chance alone makes unlike documents share less.
+HUB_SHARE = 0.1
+#: The ids whose texts are needed are marked in this many words of 64 bits, however many they are.
+MARKED_WORDS = 1 << 18
 SKETCH_TYPE = "doc_id long, n_shingles long, low long, high long, rest long, known long, prefix array<long>"
 COMPARED_TYPE = "a long, b long, alike boolean, near boolean, n long, size long, prefix array<long>"
 
@@ -201,26 +205,37 @@ def _enough_differences(percent: int):
     return ((F.col("size_a") + F.col("size_b") - 2 * left) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) with their texts ``left`` and ``right``.
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the ids (column ``id``) and a few others, picked out before any text is shuffled.
 
-    The pairs are written out first, so that Spark knows their size: while
-    they are few, it sends them to the texts, and only the texts of the pairs
-    are shuffled; otherwise both sides are.
+    Each id sets one bit of a table of fixed size, which is sent to the texts.
     """
+    hashed = lambda name: F.xxhash64(name)
+    word, bit = lambda name: F.pmod(hashed(name), F.lit(MARKED_WORDS)), lambda name: F.shiftrightunsigned(hashed(name), 58).cast("int")
+    marks = ids.groupBy(word("id").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("id"))).alias("bits"))
+    return (texts.join(F.broadcast(marks), word("doc_id") == F.col("word"))
+            .where(F.getbit("bits", bit("doc_id")) == 1).select(texts.columns))
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with their texts ``left`` and ``right``; hardly any other text is shuffled."""
     spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "pairs")
     pairs.write.parquet(path)
     pairs = spark.read.schema("a long, b long").parquet(path)
     # Texts are smaller on the way than their sets.
-    firsts = texts.toDF("a", "left").join(pairs.select("a"), "a", "left_semi")
-    return pairs.join(texts.toDF("b", "right"), "b").join(firsts, "a")
+    firsts, seconds = (_marked(texts, pairs.select(F.col(side).alias("id"))) for side in "ab")
+    return pairs.join(seconds.toDF("b", "right"), "b").join(firsts.toDF("a", "left"), "a")
+
+
+def _of_list(value: Column) -> Column:
+    """An aggregate over all rows of a list, which takes one shuffle by ``token``."""
+    return value.over(Window.partitionBy("token"))
 
 
 def _open_lists(rows: DataFrame) -> DataFrame:
-    """The lists that hold nodes of several groups; others have nothing left to join. Rows are shuffled once."""
-    rows = rows.repartition("token")
-    open_lists = rows.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("token")
-    return cut_lineage(rows.join(open_lists, "token"))
+    """The lists that hold nodes of several groups; others have nothing left to join."""
+    several = rows.withColumns({"least": _of_list(F.min("group")), "largest": _of_list(F.max("group"))}).where("least < largest")
+    return cut_lineage(several.drop("least", "largest"))
 
 
 def _sides(rows: DataFrame) -> list[DataFrame]:
@@ -272,17 +287,21 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = ["n_shingles", "low", "high"]
     classes = cut_lineage(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("node")))
     entries = (sketches.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "rest", "known")
-               .repartition("token"))
+               .select(F.explode("prefix").alias("token"), F.col("doc_id").alias("node"), "known"))
+    # Most shingles stand in one document only, so what else is needed joins the lists that are left.
+    sizes = sketches.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "rest").distinct()
     # Each list names the document with most common shingles in its prefix: those around it have changed some of them.
-    most = F.max(F.struct("known", (-F.col("node")).alias("minus"))).alias("most")
-    repeated = entries.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), most).where("a < b").select("token", "most")
-    (entries.join(repeated, "token").select("token", "node", "n", "rest", F.col("most.known").alias("known"), (-F.col("most.minus")).alias("own_hub"))
+    most = F.max(F.struct("known", (-F.col("node")).alias("minus")))
+    (entries.withColumns({"least": _of_list(F.min("node")), "largest": _of_list(F.max("node")), "most": _of_list(most)}).where("least < largest")
+     .select("token", "node", F.col("most.known").alias("known"), (-F.col("most.minus")).alias("own_hub"))
      .write.parquet(f"{root}/lists"))
     lists = spark.read.parquet(f"{root}/lists")
 
-    # Each node is compared with the hub it meets most often.
-    hubs = (lists.where("node <> own_hub").groupBy("node", "own_hub").agg(F.count("*").alias("matches"), F.max("known").alias("known"))
+    # Each node is compared with the hub it meets most often, unless they meet so seldom that they are hardly alike:
+    # such a node stands alone, and its pairs are found among those around different hubs.
+    hubs = (lists.where("node <> own_hub").groupBy("node", "own_hub")
+            .agg(F.count("*").alias("matches"), F.max("known").alias("known"))
+            .join(sizes, "node").where(F.col("matches") >= HUB_SHARE * (F.col("n") - F.col("rest")))
             .groupBy("node").agg(F.max_by("own_hub", F.struct("matches", "known", -F.col("own_hub"))).alias("hub")))
     compared = cut_lineage(_with_texts(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts)
                            .mapInArrow(_compare(shared, words, percent), COMPARED_TYPE))
@@ -295,7 +314,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     differences = (in_group(compared.where("near").join(missed.select("a"), "a", "left_semi").withColumnRenamed("b", "node"))
                    .select("node", "group", "n", "size", F.posexplode("prefix").alias("at", "token")))
     hubs = compared.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("hub"), F.bool_and("near").alias("near")).where("near").drop("near")
-    with_hubs = (in_group(lists.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node")))
+    with_hubs = (in_group(lists.join(sizes, "node").join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node")))
                  .withColumn("inside", F.col("hub") == F.col("own_hub")).drop("known", "own_hub"))
     pairs = _near_pairs(_open_lists(differences), percent).unionAll(_far_pairs(_open_lists(with_hubs), percent))
     edges = edges.unionAll(cut_lineage(_with_texts(pairs, texts).mapInArrow(_alike(words, percent), "a long, b long")))

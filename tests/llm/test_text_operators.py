@@ -168,6 +168,14 @@ def test_copies_and_near_misses_of_one_text_are_told_apart(spark):
     assert len(set(component.values())) > 20
 
 
+def test_few_texts_are_picked_out_beside_those_asked_for(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    asked = spark.range(-5000, 5000, 50).unionAll(spark.range(0, 50, 10))
+    found = {row.doc_id: row.text for row in ngram_join._marked(texts, asked).collect()}
+    assert found.keys() >= {row.id for row in asked.collect()} and len(found) < 220
+    assert all(text == f"text {i}" for i, text in found.items())
+
+
 def test_benchmark_passages_are_found(spark, docs, texts, empty):
     items = [(1, texts[33][:150]), (2, "one two"), (3, None), (4, "!?"), (5, "not in any document")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
