@@ -3,7 +3,8 @@
 Everything runs as DataFrame expressions. A document's words are read in
 windows of eight that start every four words. A window's set is its pairs of
 adjacent words, and its MinHash values, one per band, are compared with those
-of the templates' own windows. A notice of twelve words or more holds a whole
+of the templates' own windows. Each value comes from one of the pairs, so a
+window without any pair of the templates is passed over. A notice of twelve words or more holds a whole
 window, which must agree in several bands at once; for a shorter one the
 number of bands follows from the least similarity of a window at its place. A
 retrieved template is confirmed by the share of its five-word shingles that
@@ -21,7 +22,6 @@ from spokeline.llm.common import read_table
 
 WINDOW_WORDS = 8
 STEP = 4
-SECTION_WORDS = 64
 PAIRS = WINDOW_WORDS - 1
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.8
@@ -110,33 +110,38 @@ def band_count(length: int) -> int:
     return 1 if similarity == 1 else math.ceil(math.log(MISSED) / math.log(1 - similarity))
 
 
-def _windows(rows: DataFrame, first: Column, last: Column, step: int, bands: int) -> DataFrame:
-    """Explode ``words`` into windows that start from ``first`` to ``last``: ``at`` and a MinHash value per band.
+def _pairs(words: str) -> Column:
+    """A hash for each pair of adjacent words."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+
+
+def _banded(windows: DataFrame, bands: int) -> DataFrame:
+    """Add a MinHash value per band for the window of ``words`` that starts ``at`` a place.
 
     Words beyond the end of the text add nothing to a window.
     """
-    pairs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))),
-                        lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    # explode_outer, here and below, keeps Spark from filtering first by a second copy of costly expressions.
-    windows = (rows.withColumns({"pairs": pairs, "first": first, "last": F.greatest(first, last)})
-               .withColumn("at", F.explode_outer(F.sequence("first", "last", F.lit(step))))
-               .withColumns({f"pair{i}": F.coalesce(F.get("pairs", F.col("at") + i), F.get("pairs", "at")) for i in range(PAIRS)}))
-    return windows.withColumns({f"band{band}": F.least(*(F.xxhash64(f"pair{i}", F.lit(band)) for i in range(PAIRS)))
-                                for band in range(bands)})
+    return (windows.withColumn("window", F.slice("words", F.col("at") + 1, WINDOW_WORDS)).withColumn("pairs", _pairs("window"))
+            .withColumns({f"pair{i}": F.coalesce(F.get("pairs", F.lit(i)), F.get("pairs", F.lit(0))) for i in range(PAIRS)})
+            .withColumns({f"band{band}": F.least(*(F.xxhash64(f"pair{i}", F.lit(band)) for i in range(PAIRS))) for band in range(bands)}))
 
 
-def _sections(docs: DataFrame, margin: int) -> DataFrame:
-    """Cut documents into sections of ``SECTION_WORDS``, each with ``margin`` more words on both sides.
+def _likely_windows(docs: DataFrame, pairs: list[int], margin: int) -> DataFrame:
+    """The windows, one every ``STEP`` words, that hold one of the word ``pairs``.
 
-    A section's own words start at ``lead``, and its first word is the text's word ``origin``.
+    Each comes with the ``words`` around it, ``margin`` more on both sides;
+    the first of them is the text's word ``origin``, and the window starts
+    ``at`` a place among them.
     """
+    places = F.array_compact(F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda word, i: F.when(
+        F.xxhash64(word, F.get("words", i + 1)).isin(pairs), i)))
+    down = lambda place: F.greatest(place - F.pmod(place, F.lit(STEP)), F.lit(0))
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(down(i - PAIRS + STEP), down(i), F.lit(STEP)))))
     origin = lambda start: F.greatest(start - margin, F.lit(0))
-    section = lambda start: F.struct(origin(start).alias("origin"), (start - origin(start)).alias("lead"), F.slice(
-        "words", origin(start) + 1, start - origin(start) + SECTION_WORDS + WINDOW_WORDS + margin).alias("words"))
-    return (docs.select("doc_id", _words("text").alias("words"))
-            .select("doc_id", F.explode_outer(F.transform(
-                F.sequence(F.lit(0), F.size("words") - 1, F.lit(SECTION_WORDS)), section)).alias("section"))
-            .select("doc_id", "section.*"))
+    window = lambda start: F.struct(origin(start).alias("origin"), (start - origin(start)).alias("at"), F.slice(
+        "words", origin(start) + 1, start - origin(start) + WINDOW_WORDS + margin).alias("words"))
+    # explode_outer, here and below, keeps Spark from filtering first by a second copy of costly expressions.
+    return (docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode_outer(F.transform(starts, window)).alias("found"))
+            .where("found IS NOT NULL").select("doc_id", "found.*"))
 
 
 def _shingles(words: Column) -> Column:
@@ -209,7 +214,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     values_of = {-1: F.xxhash64(*(F.col(f"band{i}") for i in range(JOINT_BANDS)))} | {i: F.col(f"band{i}") for i in range(bands)}
     wanted = {band: F.col("length").isin([n for n, count in needed.items() if (count == 1 if band < 0 else 1 < count > band)])
               for band in values_of}
-    index = (_windows(known, F.lit(0), F.size("words") - WINDOW_WORDS, 1, bands)
+    own = known.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW_WORDS, F.lit(0)))))
+    index = (_banded(own, bands)
              .select("template", "license", "length", "shingles", F.explode(F.array_compact(F.array(
                  *(F.when(wanted[band], key(band, value)) for band, value in values_of.items())))).alias("key")).distinct())
     schema = index.schema
@@ -218,8 +224,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     for row in index:
         values.setdefault(row["key"]["band"], set()).add(row["key"]["value"])
     hit = [F.when(values_of[band].isin(sorted(found)), key(band, values_of[band])) for band, found in sorted(values.items())]
-    sections = _sections(docs, max(row["length"] for row in index))
-    retrieved = (_windows(sections, F.col("lead"), F.least(F.col("lead") + SECTION_WORDS, F.size("words")) - 1, STEP, bands)
+    pairs = [row["pair"] for row in known.select(F.explode(_pairs("words")).alias("pair")).distinct().collect()]
+    retrieved = (_banded(_likely_windows(docs, pairs, max(row["length"] for row in index)), bands)
                  .withColumn("keys", F.array_compact(F.array(*hit)))
                  .select("doc_id", "origin", "words", "at", F.explode_outer("keys").alias("key")).where("key IS NOT NULL"))
     matches = (_placed(retrieved.join(F.broadcast(spark.createDataFrame(index, schema)), "key"))

@@ -230,6 +230,17 @@ def test_licence_notices_are_found(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_only_windows_with_a_known_word_pair_are_hashed(spark):
+    words = [f"word{i}" for i in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "word7 word8"), (3, "word8"), (4, None)], "doc_id long, text string")
+    known = [(7, 8), (93, 94), (198, 199)]
+    pairs = [row[0] for row in spark.createDataFrame([(f"word{a}", f"word{b}") for a, b in known]).select(F.xxhash64("_1", "_2")).collect()]
+    found = licenses._likely_windows(docs, pairs, 20).collect()
+    windows = {start for start in range(0, 200, licenses.STEP) for first, _ in known if start <= first < start + licenses.PAIRS}
+    assert sorted((row.doc_id, row.origin + row.at) for row in found) == [(1, start) for start in sorted(windows)] + [(2, 0)]
+    assert all(row.words == words[row.origin:row.origin + row.at + licenses.WINDOW_WORDS + 20] for row in found if row.doc_id == 1)
+
+
 def _licences_of(spark, texts):
     """Licences found in each text, whichever word of a line it starts at."""
     rows = [(100 * shift + i, "so " * shift + text + " and more words follow here") for i, text in enumerate(texts) for shift in range(5)]
