quarantine_bad_lines: parse each landed line once to judge it

Symptom: judging landed lines took most of the query's CPU time, far more than reading and parsing them needs.
Evidence: the filter on the reason was moved below the parser, so the plan parsed a line again for every look at one of its fields; that stage used 90 CPU seconds for 387,600 lines.
Fix: bad_lines makes a row per reason found instead of filtering, and lines are parsed in one step and their fields read in one pass, also for the raw layer and the other readers of landed lines.
Effect: at 1 GB of input CPU 1372 -> 490 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 26 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 7596 -> 1815 s, shuffle 8.55 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 224 -> 19 s, peak JVM execution memory of a task 722 -> 722 MB; with hot keys, at 1 GB of input CPU 1496 -> 444 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 106 -> 22 s, peak JVM execution memory of a task 447 -> 447 MB.

@@ -10,16 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
-def parse(c: Column | str) -> Column:
-    """Text -> variant; null when the text is not one complete JSON value.
+def enclose(c: Column | str) -> Column:
+    """Text -> variant array of the text's JSON value and a hash of the text; see :func:`enclosed_value`.
 
-    Spark's parser ignores what follows a value. The text is therefore parsed
-    as the first item of an array that ends with a hash of the text.
+    Spark's parser ignores what follows a value. The hash at the array's end
+    is only found there when the text is one complete value.
     """
     c = F.col(c) if isinstance(c, str) else c
-    end = F.xxhash64(c)
-    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), end.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == end, F.variant_get(both, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c).cast("string"), F.lit("]")))
+
+
+def enclosed_value(enclosed: Column | str, c: Column | str) -> Column:
+    """The JSON value of the text ``c`` from its :func:`enclose` array; null when the text is not one complete JSON value."""
+    return F.when(F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(c), F.variant_get(enclosed, "$[0]", "variant"))
+
+
+def parse(c: Column | str) -> Column:
+    """Text -> variant; null when the text is not one complete JSON value."""
+    return enclosed_value(enclose(c), c)
 
 
 def read_complete(c: Column | str, schema: str) -> Column:
@@ -71,19 +79,31 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
+def fields(v: Column | str, names: list[str]) -> Column:
+    """A struct of the named top-level fields as variants, read in one pass; null when the value is no JSON object."""
+    return F.try_variant_get(v, "$", f"struct<{','.join(f'{name}:variant' for name in names)}>")
+
+
+def string_value(v: Column) -> Column:
+    """The variant as text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def bigint_value(v: Column) -> Column:
+    """The variant as bigint when it is a JSON integer, else null."""
+    return F.when(is_integer(v), F.variant_get(v, "$", "bigint"))
+
+
+def object_text(v: Column) -> Column:
+    """The variant as JSON text when it is an object, else null."""
+    return F.when(is_object(v), F.to_json(v))
+
+
 def string_field(v: Column, name: str) -> Column:
     """A top-level field as text when it is a JSON string, else null."""
-    f = field(v, name)
-    return F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
+    return string_value(field(v, name))
 
 
 def bigint_field(v: Column, name: str) -> Column:
     """A top-level field as bigint when it is a JSON integer, else null."""
-    f = field(v, name)
-    return F.when(is_integer(f), F.variant_get(f, "$", "bigint"))
-
-
-def object_text_field(v: Column, name: str) -> Column:
-    """A top-level field as JSON text when it is an object, else null."""
-    f = field(v, name)
-    return F.when(is_object(f), F.to_json(f))
+    return bigint_value(field(v, name))

@@ -8,9 +8,13 @@ object gives a row whose fields are all null (``corrupt``).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokeline.functions import jsonkinds as J
+from spokeline.schema import RECORD_FIELDS
 from spokeline.session import read_table, spread
 
 # A line of nothing but (Unicode) white space carries no record.
@@ -26,18 +30,28 @@ def is_blank(line: Column | str) -> Column:
     return line.rlike(BLANK_LINE)
 
 
-def record_columns(v: Column) -> list[Column]:
-    """Declared-schema incident fields read from a parsed line ``v`` (variant)."""
-    obj = J.is_object(v)
-    media = J.field(v, "media")
-    media_col = F.when(obj & J.is_object(media), F.struct(
-        J.string_field(media, "image_url").alias("image_url")))
+def parse_fields(lines: DataFrame, line_col: str, keep: list[str], names: list[str]) -> DataFrame:
+    """``keep`` columns and ``_record``, a struct of the named top-level fields as variants; null unless the line is a complete JSON object.
+
+    Each step is a selection of its own: what one expression uses twice would otherwise be computed twice.
+    """
+    enclosed = lines.select("*", J.enclose(line_col).alias("_enclosed"))
+    values = enclosed.select(*keep, J.enclosed_value("_enclosed", line_col).alias("_value"))
+    return values.select(*keep, J.fields("_value", names).alias("_record"))
+
+
+def record_columns(record: str) -> list[Column]:
+    """Declared-schema incident fields read from a struct of variants."""
+    def of(name: str) -> Column:
+        return F.col(f"{record}.{name}")
+
     return [
-        F.when(obj, J.bigint_field(v, "id")).alias("id"),
-        *[F.when(obj, J.string_field(v, f)).alias(f) for f in _STRING_FIELDS],
-        media_col.alias("media"),
-        *[F.when(obj, J.bigint_field(v, f)).alias(f) for f in _TIME_FIELDS],
-        F.when(obj, J.object_text_field(v, "type_properties")).alias("type_properties"),
+        J.bigint_value(of("id")).alias("id"),
+        *[J.string_value(of(f)).alias(f) for f in _STRING_FIELDS],
+        F.when(J.is_object(of("media")), F.struct(
+            J.string_field(of("media"), "image_url").alias("image_url"))).alias("media"),
+        *[J.bigint_value(of(f)).alias(f) for f in _TIME_FIELDS],
+        J.object_text(of("type_properties")).alias("type_properties"),
     ]
 
 
@@ -48,9 +62,8 @@ def read_records(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     (``media`` as a struct). ``keep`` defaults to every other input column.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parsed = spread(lines.where(~is_blank(line_col))).select(*keep, J.parse(line_col).alias("_v"))
-    v = F.col("_v")
-    return parsed.select(*keep, (~J.is_object(v)).alias("corrupt"), *record_columns(v))
+    parsed = parse_fields(spread(lines.where(~is_blank(line_col))), line_col, keep, RECORD_FIELDS)
+    return parsed.select(*keep, F.col("_record").isNull().alias("corrupt"), *record_columns("_record"))
 
 
 def json_scan(lines: DataFrame) -> DataFrame:
@@ -62,8 +75,7 @@ def json_scan(lines: DataFrame) -> DataFrame:
                        "type_properties")
 
 
-def _mistyped(v: Column, name: str) -> Column:
-    f = J.field(v, name)
+def _mistyped(f: Column) -> Column:
     return f.isNotNull() & ~F.is_variant_null(f) & ~F.coalesce(J.is_whole_number(f), F.lit(False))
 
 
@@ -74,19 +86,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     object) or ``bad_type`` (id, occurred_at or updated_at holding a
     non-null value that is not a JSON integer).
     """
-    v = J.parse("line")
-    parsed = spread(lines).select("file_path", "line_no", "batch_date", "line", v.alias("_v"))
-    pv = F.col("_v")
+    numbers = ["id", *_TIME_FIELDS]
+    parsed = parse_fields(spread(lines), "line", ["file_path", "line_no", "batch_date", "line"], numbers)
     reason = (F.when(is_blank("line"), "blank")
-              .when(~J.is_object(pv), "malformed")
-              .when(_mistyped(pv, "id") | _mistyped(pv, "occurred_at") | _mistyped(pv, "updated_at"),
-                    "bad_type"))
+              .when(F.col("_record").isNull(), "malformed")
+              .when(reduce(or_, [_mistyped(F.col(f"_record.{name}")) for name in numbers]), "bad_type"))
     return parsed.select("file_path", "line_no", "batch_date", reason.alias("reason"), "line")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be read as incident records, with the reason."""
-    return judge_lines(lines).where(F.col("reason").isNotNull())
+    """Lines that cannot be read as incident records, with the reason.
+
+    A line gives one row for each reason found, that is one or none. A filter
+    on the reason would be moved below the parser, and would then parse a line
+    again for every look at one of its fields.
+    """
+    judged = judge_lines(lines)
+    return judged.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
 
 
 def quarantine_counts(bad: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ def test_quarantine_reasons(spark):
     assert got == {2: "bad_type", 3: "bad_type", 4: "malformed", 5: "blank", 6: "blank", 7: "malformed"}
 
 
+def test_each_line_is_parsed_once_to_judge_it(spark):
+    plan = bad_lines(_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_judging_keeps_missing_texts_and_repeated_lines(spark):
+    # Made-up lines: without text, file or number, and delivered twice.
+    rows = [(DAY, "f", 1, None), (DAY, None, 2, '{"id": "2"}'), (DAY, "f", None, "{"), (DAY, "f", 4, "{"), (DAY, "f", 4, "{"),
+            (DAY, "f", 5, '{"id": 5} {"id": 6}'), (DAY, "f", 6, '{"ID": "6"}'), (DAY, "f", 7, "{}"), (DAY, "f", 8, "null")]
+    lines = spark.createDataFrame(rows, "batch_date date, file_path string, line_no bigint, line string")
+    found = sorted((str(row.file_path), str(row.line_no), row.reason) for row in bad_lines(lines).collect())
+    assert found == [("None", "2", "bad_type"), ("f", "1", "malformed"), ("f", "4", "malformed"), ("f", "4", "malformed"),
+                     ("f", "5", "malformed"), ("f", "8", "malformed"), ("f", "None", "malformed")]
+    assert {row.line_no: row.corrupt for row in json_scan(lines.where("file_path = 'f' AND line_no > 4")).collect()} == {5: True, 6: False, 7: False, 8: True}
+
+
 def test_schema_drift_kinds(spark):
     got = {(r.field, r.kind): r.lines for r in schema_drift(_lines(spark)).collect()}
     assert got[("id", "number")] == 2 and got[("id", "string")] == 1 and got[("id", "null")] == 1
