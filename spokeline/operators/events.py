@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spokeline.functions.text import normalize_type
 from spokeline.operators.versions import LATEST_RECORDS_SQL, latest_records
-from spokeline.session import read_table
+from spokeline.session import cut_lineage, read_table
 
 # A time range spans this many gaps.
 GAPS_PER_RANGE = 16
@@ -49,8 +49,11 @@ def shared_events(latest: DataFrame, max_gap: int = 86_400, range_seconds: int |
     Type and place are compared without regard to case and white space. Rows
     without id, type, place or time of occurrence are left out.
     """
-    reports = (latest.select(normalize_type("type").alias("type"), normalize_type("location_description").alias("place"),
-                             F.col("occurred_at").alias("time"), "id").dropna().distinct())
+    located = latest.dropna(subset=["id", "type", "location_description", "occurred_at"])
+    folded = located.select(normalize_type("type").alias("type"), normalize_type("location_description").alias("place"),
+                            F.col("occurred_at").alias("time"), "id").distinct()
+    # The reports are read for their times and again for their ids; without a stored copy, each reading would find the latest rows anew.
+    reports = cut_lineage(folded).dropna()
     keys = ["type", "place"]
     numbered = number_events(reports.select(*keys, "time").distinct(), keys, max_gap, range_seconds)
     return (reports.join(numbered, [*keys, "time"]).groupBy(*keys, "event")

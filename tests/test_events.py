@@ -8,6 +8,7 @@ import pytest
 
 from spokeline.operators.events import shared_events
 from spokeline.operators.properties import property_counts, read_properties
+from spokeline.operators.versions import latest_records
 
 SCHEMA = "id long, type string, location_description string, occurred_at long"
 
@@ -40,6 +41,15 @@ def test_events_do_not_depend_on_how_a_busy_place_is_split(spark, gap, range_sec
     assert sorted(tuple(row) for row in found.collect()) == sorted(_expected(rows, gap))
 
 
+def test_latest_rows_are_found_once(spark):
+    rows = [(1, "Theft", "Rack 1", 5, 1), (1, "Theft", "Rack 1", 7, 2), (2, "theft ", "rack  1", 9, 1), (3, "Theft", "", 9, 1), (None, "Theft", "Rack 1", 9, 1)]
+    history = spark.createDataFrame(rows, SCHEMA + ", updated_at long").selectExpr(
+        "*", "'' AS title", "'' AS description", "'' AS image_url", "DATE '2025-03-01' AS batch_date")
+    found = shared_events(latest_records(history))
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(row) for row in found.collect()] == [("theft", "rack 1", 7, 9, 2, 1)]
+
+
 def test_properties_are_read_at_any_depth_and_as_written():
     deep = "7"
     for _ in range(300):
