@@ -12,6 +12,8 @@ else is superseded is returned by name for the storage's owner to remove.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -47,6 +49,19 @@ def crowded_days(table: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     return files.where(F.col("n") > needed).select(*PARTITION_COLUMNS, needed.cast("int").alias("files"))
 
 
+def _in_several_files(table: DataFrame) -> bool:
+    """Whether any folder of the table holds more than one file, told from the files' names without reading rows."""
+    files = table.inputFiles()
+    return len(set(map(os.path.dirname, files))) < len(files)
+
+
+def _written_days(merged: DataFrame) -> list[dict[str, str]]:
+    """The days that have files in a folder written by day, told from the files' names."""
+    keys = "/".join(f"{column}=([^/]+)" for column in PARTITION_COLUMNS)
+    found = {re.search(f"/{keys}/[^/]+$", path).groups() for path in merged.inputFiles()}
+    return [dict(zip(PARTITION_COLUMNS, day)) for day in sorted(found)]
+
+
 def _point_days(spark: SparkSession, name: str, days: list, folder: str) -> None:
     for day in days:
         keys = [(column, day[column]) for column in PARTITION_COLUMNS]
@@ -65,7 +80,7 @@ def _move_in(spark: SparkSession, lake: LY.Lake, layer: str, folder: str, hook:
     """Replace the files of the days in ``folder`` by the merged ones, then note that it is done."""
     name, path = lake.table(layer), lake.table_path(layer)
     merged = LY.read_partitioned(spark, folder, spark.table(name).schema)
-    days = merged.select(*PARTITION_COLUMNS).distinct().collect()
+    days = _written_days(merged)
     _point_days(spark, name, days, folder)
     hook("pointed")
     _write(merged.withColumn("_file", F.col("_metadata.file_path")), path, "_file")
@@ -87,12 +102,15 @@ def merge_small_files(spark: SparkSession, lake: LY.Lake, layer: str, file_bytes
         _move_in(spark, lake, earlier, folder, hook)
         left += [] if remove_made_folder(spark, folder) else [folder]
     table = spark.table(name)
-    crowded = crowded_days(table, file_bytes)
-    if crowded.isEmpty():
+    days = crowded_days(table, file_bytes).dropna().collect() if _in_several_files(table) else []
+    if not days:
         return left
+    crowded = spark.createDataFrame(days, "year string, month string, day string, files int")
+    # Named days let the scan leave out the files of all others.
+    rows = table.where(F.concat_ws("-", *PARTITION_COLUMNS).isin(["-".join(day[:3]) for day in days]))
     folder = remember_folder(f"{lake.root}/compaction/{layer}-{uuid.uuid4().hex[:12]}")
     part = F.pmod(F.xxhash64(*table.columns), F.col("files"))
-    _write(table.join(F.broadcast(crowded), PARTITION_COLUMNS).withColumn("_file", part).drop("files"), folder, "_file")
+    _write(rows.join(F.broadcast(crowded), PARTITION_COLUMNS).withColumn("_file", part).drop("files"), folder, "_file")
     hook("merged")
     _log(spark, lake, layer, folder, False)
     hook("logged")

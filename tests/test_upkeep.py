@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeline import session
 from spokeline.operators.versions import latest_changes, latest_records, renew_latest
+from spokeline.plans import compact
 from spokeline.plans.compact import crowded_days, merge_small_files, remove_superseded
 from spokeline.plans.migrate import loaded_rows, migrate_history
 from spokeline.plans.refetch import refetch_days
@@ -155,6 +156,22 @@ def test_merging_files_keeps_every_row_whenever_it_stops(spark, stop):
     assert spark.read.parquet(lake.table_path("final")).inputFiles() == left
 
 
+def test_only_rows_of_crowded_days_are_read_to_merge_files(spark, monkeypatch):
+    lake = _crowded_lake(spark)
+    name, looked, written = lake.table("final"), [], []
+    look, write = compact.crowded_days, compact._write
+    monkeypatch.setattr(compact, "crowded_days", lambda *a: looked.append(1) or look(*a))
+    monkeypatch.setattr(compact, "_write", lambda rows, *a: written.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows, *a))
+    merge_small_files(spark, lake, "final")
+    merge_small_files(spark, lake, "final")
+    assert len(looked) == 1
+    LY.write_layer(spark, lake, "final", spark.table(name).where("day = '01'").limit(1), replace=False)
+    before = _rows(spark.table(name))
+    merge_small_files(spark, lake, "final")
+    assert "IN (2025-03-01)" in written[2] or "= 2025-03-01" in written[2]
+    assert _rows(spark.table(name)) == before and _files(spark, lake) == 2
+
+
 def test_only_copies_made_by_this_application_are_removed(spark, monkeypatch):
     lake = LY.fresh_lake(spark, "t_superseded")
     versions = [LY.replace_table(spark, lake.latest_table, lake.latest_path, spark.range(n)) for n in (1, 2, 3)]
